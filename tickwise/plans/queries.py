@@ -157,3 +157,178 @@ def chart_series(
 def preview_indicators(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The first ``n`` indicator rows in key order: the manual spot check (a top-k, so the limit is the feature)."""
     return indicators(spark, data_dir).orderBy("coin_id", "date").limit(n)
+
+
+# --- alerts -----------------------------------------------------------------------
+
+
+class EmptyInputError(RuntimeError):
+    """Raised when a job finds nothing to work on and must stop instead of writing nothing."""
+
+
+def alert_inputs(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """The six indicator columns the alert rules read; fails when no row qualifies."""
+    from tickwise.operators.alerts import alert_inputs as select_inputs
+
+    out = select_inputs(indicators(spark, data_dir), coins)
+    if out.isEmpty():
+        raise EmptyInputError("no indicator rows to score")
+    return out
+
+
+def _rule(spark: SparkSession, data_dir: str, rule: str, coins: list[str] | None) -> DataFrame:
+    from tickwise.operators.alerts import alert_inputs as select_inputs
+    from tickwise.operators.alerts import apply_rules
+
+    return apply_rules(select_inputs(indicators(spark, data_dir), coins), [rule])
+
+
+def alert_rsi_overbought(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """Days whose RSI is above 70."""
+    return _rule(spark, data_dir, "RSI_OVERBOUGHT", coins)
+
+
+def alert_rsi_oversold(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """Days whose RSI is below 30."""
+    return _rule(spark, data_dir, "RSI_OVERSOLD", coins)
+
+
+def alert_bullish(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """Days whose 7-row mean price is above the 30-row mean."""
+    return _rule(spark, data_dir, "BULLISH_TREND", coins)
+
+
+def alert_bearish(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """Days whose 7-row mean price is below the 30-row mean."""
+    return _rule(spark, data_dir, "BEARISH_TREND", coins)
+
+
+def alert_volatility(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """Days whose intraday range exceeds 5% of the open."""
+    return _rule(spark, data_dir, "HIGH_VOLATILITY", coins)
+
+
+def alerts(spark: SparkSession, data_dir: str, coins: list[str] | None = None, run_ts=None) -> DataFrame:
+    """All five rules over every coin and day, stamped with the run time (fails on empty input)."""
+    from tickwise.functions.columns import stamp_run, utc_now
+    from tickwise.operators.alerts import apply_rules, stamp_alerts
+
+    inputs = alert_inputs(spark, data_dir, coins)
+    return stamp_alerts(apply_rules(inputs), stamp_run(run_ts or utc_now()))
+
+
+def ma_crossovers(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """Trend alerts only on the days the 7-row mean crosses the 30-row mean."""
+    from tickwise.operators.alerts import alert_inputs as select_inputs
+    from tickwise.operators.alerts import ma_crossovers as crossings
+
+    return crossings(select_inputs(indicators(spark, data_dir), coins))
+
+
+# --- data tests -------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, data_dir: str, column: str = "date") -> DataFrame:
+    """Indicator rows whose ``column`` is null."""
+    from tickwise.operators.quality import check_not_null as test
+
+    return test(indicators(spark, data_dir), column)
+
+
+def check_price_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator rows whose price is null or NaN."""
+    return check_not_null(spark, data_dir, "price")
+
+
+def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coin and date pairs occurring more than once in the indicator table."""
+    from tickwise.operators.quality import check_unique_key as test
+
+    return test(indicators(spark, data_dir))
+
+
+def check_unique_column(spark: SparkSession, data_dir: str, column: str = "date") -> DataFrame:
+    """Non-null values of ``column`` occurring more than once in the indicator table."""
+    from tickwise.operators.quality import check_unique_column as test
+
+    return test(indicators(spark, data_dir), column)
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the two live data tests on the indicator table."""
+    from tickwise.operators.quality import quality_report
+
+    return quality_report(indicators(spark, data_dir))
+
+
+# --- logs and monitoring ----------------------------------------------------------
+
+
+def alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and latest date per coin, type and level of the newest alert run."""
+    from tickwise.operators import monitoring
+
+    return monitoring.alert_monitor(read_table(spark, data_dir, "alert_runs"))
+
+
+def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that appeared, disappeared or changed between the two newest runs."""
+    from tickwise.operators import monitoring
+
+    return monitoring.alert_changes(read_table(spark, data_dir, "alert_runs"))
+
+
+def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's newest forecast run."""
+    from tickwise.operators import monitoring
+
+    return monitoring.latest_forecast(read_table(spark, data_dir, "forecast_runs"))
+
+
+def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual prices of forecast coins beside their newest forecast."""
+    from tickwise.operators import monitoring
+
+    return monitoring.forecast_overlay(read_table(spark, data_dir, "forecast_runs"), _market(spark, data_dir))
+
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past forecasts scored against the prices that came true."""
+    from tickwise.operators import monitoring
+
+    return monitoring.forecast_errors(read_table(spark, data_dir, "forecast_runs"), _market(spark, data_dir))
+
+
+def intraday_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per coin and hour out of the repeated hourly log."""
+    from tickwise.operators import monitoring
+
+    return monitoring.intraday_tracking(read_table(spark, data_dir, "market_hourly"))
+
+
+def hourly_log_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each coin hour was appended to the hourly log, and how many copies differ."""
+    from tickwise.operators import monitoring
+
+    return monitoring.hourly_log_copies(read_table(spark, data_dir, "market_hourly"))
+
+
+def raw_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw market keys loaded more than once, with their number of distinct versions."""
+    from tickwise.operators import monitoring
+
+    return monitoring.raw_key_conflicts(_market(spark, data_dir))
+
+
+def market_ohlc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin: market days, candle days and days with both."""
+    from tickwise.operators import monitoring
+
+    return monitoring.market_ohlc_coverage(_market(spark, data_dir), _ohlc(spark, data_dir))
+
+
+def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct points per coin and day of the tick feed."""
+    from tickwise.operators import monitoring
+
+    return monitoring.approx_distinct_ticks(read_table(spark, data_dir, "market_ticks"))
