@@ -76,7 +76,7 @@ def join_market_ohlc(market: DataFrame, ohlc: DataFrame, how: str = "left") -> D
     )
 
 
-def hourly_bars(points: DataFrame, run: str = "poll_id") -> DataFrame:
+def hourly_bars(points: DataFrame, run: str = "poll_id", dedupe: bool = True) -> DataFrame:
     """Hourly bars of each run's points, one row per run and UTC hour.
 
     A run is one poll of one coin: a bounded set of points, so the data is
@@ -84,10 +84,12 @@ def hourly_bars(points: DataFrame, run: str = "poll_id") -> DataFrame:
     partitions with no second shuffle. Exact repeated rows count once. Per
     hour: the latest non-null price and cap, the sum of non-null volumes (0
     when there are none), the hour's greatest timestamp, the hour start and
-    its day.
+    its day. ``dedupe=False`` keeps repeated rows (each counts its volume).
     """
     ts = F.col("timestamp")
-    deduped = points.repartition(run).dropDuplicates()
+    deduped = points.repartition(run)
+    if dedupe:
+        deduped = deduped.dropDuplicates()
     return (
         deduped.withColumn("hour_ts", floor_to_hour(ts))
         .groupBy(run, "coin_id", "hour_ts")

@@ -332,3 +332,92 @@ def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwise.operators import monitoring
 
     return monitoring.approx_distinct_ticks(read_table(spark, data_dir, "market_ticks"))
+
+
+# --- landed payloads and loads ----------------------------------------------------
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_payloads")
+
+
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per API request: attempts, final status and loaded / skipped / failed."""
+    from tickwise.sources import payloads
+
+    return payloads.fetch_outcomes(_landed(spark, data_dir))
+
+
+def malformed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful responses whose body is not valid JSON of the expected shape."""
+    from tickwise.sources import payloads
+
+    return payloads.malformed_payloads(_landed(spark, data_dir))
+
+
+def decode_market_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long ``(series, timestamp, value)`` rows of every well-formed market chart body."""
+    from tickwise.sources import payloads
+
+    return payloads.decode_market_chart(payloads.well_formed_bodies(_landed(spark, data_dir), "market_chart"))
+
+
+def decode_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed candles of every well-formed candle body."""
+    from tickwise.sources import payloads
+
+    return payloads.decode_ohlc(payloads.well_formed_bodies(_landed(spark, data_dir), "ohlc"))
+
+
+def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, cap and volume of each market chart body joined on timestamp."""
+    from tickwise.sources import payloads
+
+    return payloads.align_series(decode_market_chart(spark, data_dir))
+
+
+def retain_last_n(spark: SparkSession, data_dir: str, table: str = "market_daily", n: int = 730) -> DataFrame:
+    """Each coin's newest ``n`` rows of a raw table."""
+    from tickwise.operators.ingest import retain_last_n as keep_newest
+
+    rows = read_table(spark, data_dir, table)
+    return keep_newest(rows, n).select(*rows.columns)
+
+
+def ingest_market_daily(spark: SparkSession, data_dir: str, n: int = 730) -> DataFrame:
+    """The raw market table after the daily load of the landed chart bodies."""
+    from tickwise.operators.ingest import ingest_market_daily as load
+
+    return load(_landed(spark, data_dir), _market(spark, data_dir), n).table
+
+
+def ingest_ohlc(spark: SparkSession, data_dir: str, n: int = 730) -> DataFrame:
+    """The raw candle table after the daily load of the landed candle bodies."""
+    from tickwise.operators.ingest import ingest_ohlc as load
+
+    return load(_landed(spark, data_dir), _ohlc(spark, data_dir), n).table
+
+
+def ingest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars of each loaded one-day poll, as appended to the hourly log."""
+    from tickwise.operators.ingest import hourly_runs
+
+    return hourly_runs(_landed(spark, data_dir))[0]
+
+
+def refresh_market_per_coin(spark: SparkSession, data_dir: str, n: int = 730) -> DataFrame:
+    """The market table after replacing only the coins that loaded."""
+    from tickwise.operators.bars import MARKET_COLUMNS
+    from tickwise.operators.ingest import market_rows, replace_loaded_coins
+
+    rows, _ = market_rows(_landed(spark, data_dir), n)
+    return replace_loaded_coins(rows, _market(spark, data_dir), MARKET_COLUMNS)
+
+
+def refresh_ohlc_per_coin(spark: SparkSession, data_dir: str, n: int = 730) -> DataFrame:
+    """The candle table after replacing only the coins whose candles loaded."""
+    from tickwise.operators.bars import CANDLE_COLUMNS
+    from tickwise.operators.ingest import candle_rows, replace_loaded_coins
+
+    rows, _ = candle_rows(_landed(spark, data_dir), n)
+    return replace_loaded_coins(rows, _ohlc(spark, data_dir), CANDLE_COLUMNS)
