@@ -421,3 +421,104 @@ def refresh_ohlc_per_coin(spark: SparkSession, data_dir: str, n: int = 730) -> D
 
     rows, _ = candle_rows(_landed(spark, data_dir), n)
     return replace_loaded_coins(rows, _ohlc(spark, data_dir), CANDLE_COLUMNS)
+
+
+# --- change history ---------------------------------------------------------------
+
+import datetime as _dt
+
+#: Default snapshot time: the daily snapshot after the last stored load.
+DEFAULT_SNAPSHOT_TS = _dt.datetime(2024, 12, 31, 2, 30)
+#: Default instant for time travel over the market history.
+DEFAULT_AS_OF = _dt.datetime(2024, 12, 25, 12, 0)
+#: First cut of the replayed daily loads, and how many loads are replayed.
+REPLAY_FIRST_CUT = _dt.datetime(2024, 12, 22, 2, 30)
+REPLAY_LOADS = 10
+
+
+def snapshot_market(spark: SparkSession, data_dir: str, snapshot_ts: _dt.datetime = DEFAULT_SNAPSHOT_TS) -> DataFrame:
+    """The market history after merging the raw market table at ``snapshot_ts``."""
+    from tickwise.operators import history
+
+    return history.snapshot_market(read_table(spark, data_dir, "market_history"), _market(spark, data_dir), snapshot_ts)
+
+
+def snapshot_ohlc(spark: SparkSession, data_dir: str, snapshot_ts: _dt.datetime = DEFAULT_SNAPSHOT_TS) -> DataFrame:
+    """The candle history after merging the raw candle table at ``snapshot_ts``."""
+    from tickwise.operators import history
+
+    return history.snapshot_ohlc(read_table(spark, data_dir, "ohlc_history"), _ohlc(spark, data_dir), snapshot_ts)
+
+
+def snapshot_hard_deletes(
+    spark: SparkSession, data_dir: str, snapshot_ts: _dt.datetime = DEFAULT_SNAPSHOT_TS
+) -> DataFrame:
+    """Open market versions the next snapshot closes because their key left the raw table."""
+    from tickwise.operators import history
+
+    return history.hard_deletes(read_table(spark, data_dir, "market_history"), _market(spark, data_dir), snapshot_ts)
+
+
+def history_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open version of the market history."""
+    from tickwise.operators import history
+
+    return history.current(read_table(spark, data_dir, "market_history"))
+
+
+def history_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The market rows as the history says they were at ``as_of``."""
+    from tickwise.operators import history
+
+    return history.as_of(read_table(spark, data_dir, "market_history"), as_of)
+
+
+def history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value change recorded by the market history."""
+    from tickwise.operators import history
+
+    return history.changes(read_table(spark, data_dir, "market_history"))
+
+
+def history_integrity(spark: SparkSession, data_dir: str, table: str = "market_history") -> DataFrame:
+    """Keys of a stored history with several open, overlapping or empty versions."""
+    from tickwise.operators import history
+
+    return history.integrity(read_table(spark, data_dir, table))
+
+
+def snapshot_replay(
+    spark: SparkSession,
+    data_dir: str,
+    first_cut: _dt.datetime = REPLAY_FIRST_CUT,
+    loads: int = REPLAY_LOADS,
+    retention: int = 730,
+) -> DataFrame:
+    """Rebuild a market history from nothing as if daily loads cut from the raw table were merged in order."""
+    from tickwise.operators import history
+
+    return history.replay_history(_market(spark, data_dir), first_cut, loads, retention)
+
+
+def snapshot_replay_by_merging(
+    spark: SparkSession,
+    data_dir: str,
+    first_cut: _dt.datetime = REPLAY_FIRST_CUT,
+    loads: int = REPLAY_LOADS,
+    retention: int = 730,
+) -> DataFrame:
+    """The same history built by running the snapshot merge once per load.
+
+    Each merge's result is checkpointed to the shared checkpoint folder so the
+    plan of load ``k`` does not carry the lineage of the loads before it.
+    """
+    from tickwise import schemas
+    from tickwise.operators import history
+    from tickwise.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    market = _market(spark, data_dir)
+    hist = spark.createDataFrame([], schemas.MARKET_HISTORY)
+    for cut in history.replay_cuts(first_cut, loads):
+        hist = history.snapshot_market(hist, history.replay_load(market, cut, retention), cut).checkpoint()
+    return hist
