@@ -522,3 +522,35 @@ def snapshot_replay_by_merging(
     for cut in history.replay_cuts(first_cut, loads):
         hist = history.snapshot_market(hist, history.replay_load(market, cut, retention), cut).checkpoint()
     return hist
+
+
+# --- forecast ---------------------------------------------------------------------
+
+
+def price_history(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """The date-ordered daily price series of the listed coins, as the forecast reads it."""
+    from tickwise.operators.forecast import price_history as series
+
+    return series(indicators(spark, data_dir), coins)
+
+
+def training_set(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
+    """Rows each coin's forecast is fitted on: non-null prices of coins with enough history."""
+    from tickwise.operators.forecast import training_set as rows
+
+    return rows(price_history(spark, data_dir, coins))
+
+
+def forecast_dates(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """The calendar days each coin's forecast covers."""
+    from tickwise.operators.forecast import forecast_dates as dates
+
+    return dates(training_set(spark, data_dir), horizon)
+
+
+def forecast(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = None, horizon: int = 14) -> DataFrame:
+    """Per-coin price predictions for the horizon with an 80% interval, stamped with the run time."""
+    from tickwise.functions.columns import utc_now
+    from tickwise.operators.forecast import forecast as predict
+
+    return predict(training_set(spark, data_dir), run_ts or utc_now(), horizon)
