@@ -76,23 +76,16 @@ def join_market_ohlc(market: DataFrame, ohlc: DataFrame, how: str = "left") -> D
     )
 
 
-def hourly_bars(points: DataFrame, run: str = "poll_id", dedupe: bool = True) -> DataFrame:
-    """Hourly bars of each run's points, one row per run and UTC hour.
+def bar_aggregates(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Hourly bar values per ``keys`` and UTC hour of ``timestamp``.
 
-    A run is one poll of one coin: a bounded set of points, so the data is
-    hash-partitioned by run once and deduplicated and aggregated inside those
-    partitions with no second shuffle. Exact repeated rows count once. Per
-    hour: the latest non-null price and cap, the sum of non-null volumes (0
-    when there are none), the hour's greatest timestamp, the hour start and
-    its day. ``dedupe=False`` keeps repeated rows (each counts its volume).
+    The latest non-null price and cap, the sum of non-null volumes (0 when
+    there are none), the hour's greatest timestamp, the hour start and its day.
     """
     ts = F.col("timestamp")
-    deduped = points.repartition(run)
-    if dedupe:
-        deduped = deduped.dropDuplicates()
     return (
-        deduped.withColumn("hour_ts", floor_to_hour(ts))
-        .groupBy(run, "coin_id", "hour_ts")
+        points.withColumn("hour_ts", floor_to_hour(ts))
+        .groupBy(*keys, "hour_ts")
         .agg(
             F.max("timestamp").alias("timestamp"),
             F.max_by("price", F.when(F.col("price").isNotNull(), ts)).alias("price"),
@@ -103,6 +96,20 @@ def hourly_bars(points: DataFrame, run: str = "poll_id", dedupe: bool = True) ->
     )
 
 
+def hourly_bars(points: DataFrame, run: str = "poll_id", dedupe: bool = True) -> DataFrame:
+    """Hourly bars of each run's points, one row per run and UTC hour.
+
+    A run is one poll of one coin: a bounded set of points, so the data is
+    hash-partitioned by run once and deduplicated and aggregated inside those
+    partitions with no second shuffle. Exact repeated rows count once;
+    ``dedupe=False`` keeps repeated rows (each counts its volume).
+    """
+    deduped = points.repartition(run)
+    if dedupe:
+        deduped = deduped.dropDuplicates()
+    return bar_aggregates(deduped, [run, "coin_id"])
+
+
 def with_epoch_date(df: DataFrame, ts: str = "timestamp", out: str = "date") -> DataFrame:
     """Add the UTC day of an epoch-millisecond column."""
     return df.withColumn(out, epoch_to_date(ts))
