@@ -596,3 +596,42 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwise.streaming.ticks import late_ticks as late
 
     return late(spark, _run_tick_stream(spark, data_dir))
+
+
+# --- end-to-end daily run ---------------------------------------------------------
+
+
+def daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    snapshot_ts: _dt.datetime | None = None,
+    run_ts: _dt.datetime | None = None,
+) -> DataFrame:
+    """Run the whole daily chain on the landed responses and return one row per stage.
+
+    The raw tables and histories of ``data_dir`` seed a warehouse (by default
+    a new folder under the shared checkpoint folder); the snapshot is taken at
+    02:30 on the day of the latest landed request unless ``snapshot_ts`` is given.
+    """
+    from tickwise.functions.columns import utc_now
+    from tickwise.plans.jobs import Warehouse
+    from tickwise.plans.jobs import daily_run as run
+    from tickwise.session import work_dir
+
+    landed = _landed(spark, data_dir)
+    if snapshot_ts is None:
+        day = landed.agg(F.max(F.to_date("requested_at"))).first()[0]
+        snapshot_ts = _dt.datetime.combine(day, _dt.time(2, 30))
+    report = run(
+        spark,
+        landed,
+        read_table(spark, data_dir, "market_history"),
+        read_table(spark, data_dir, "ohlc_history"),
+        Warehouse(warehouse or work_dir(spark, "daily-run")),
+        snapshot_ts,
+        run_ts or utc_now(),
+        market=_market(spark, data_dir),
+        ohlc=_ohlc(spark, data_dir),
+    )
+    return spark.createDataFrame(report.stages, "stage string, outcome string, rows bigint")
