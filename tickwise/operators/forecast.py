@@ -4,8 +4,9 @@ The model follows the additive form of Taylor and Letham, "Forecasting at
 Scale" (The American Statistician, 2018): a piecewise-linear trend whose
 slope may change at points in the first 80% of the history (Laplace prior on
 the changes), weekly Fourier seasonality, and yearly seasonality once the
-history spans two years (normal priors). The posterior mode is found by
-coordinate descent on the Gram matrix; the 80% interval comes from
+history spans two years (normal priors). The posterior mode is found on the
+Gram matrix: the smooth coefficients in closed form and the slope changes by
+an exact active-set lasso solve; the 80% interval comes from
 simulating future slope changes and noise with a generator seeded from the
 coin id, so the same input always gives the same output.
 
@@ -17,6 +18,7 @@ of retained history) is fitted in a grouped map over Arrow batches.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import zlib
 
 import numpy as np
@@ -77,10 +79,21 @@ def forecast_dates(training: DataFrame, horizon: int = HORIZON_DAYS) -> DataFram
 def forecast(training: DataFrame, run_ts: dt.datetime, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Predictions with an 80% interval for each coin of the training set, stamped with the run time."""
 
+    from pyspark import cloudpickle
+
+    # Ship this module's model code with the task, so Python workers need
+    # numpy and pandas but not this package on their path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return fit_predict(pdf, horizon)
 
-    predicted = training.groupBy("coin_id").applyInPandas(fit, FORECAST_SCHEMA)
+    # Fitting is CPU-bound per coin, so coins are spread over one partition per
+    # core. A range partitioning with an explicit count satisfies the grouping,
+    # is not replaced by an upstream hash exchange, and adaptive execution
+    # does not coalesce it, so a small input is not fitted in a single task.
+    spread = training.repartitionByRange(training.sparkSession.sparkContext.defaultParallelism, "coin_id")
+    predicted = spread.groupBy("coin_id").applyInPandas(fit, FORECAST_SCHEMA)
     return predicted.withColumn("forecast_run_ts", stamp_run(run_ts))
 
 
@@ -105,30 +118,76 @@ def _changepoints(t: np.ndarray) -> np.ndarray:
     return t[idx]
 
 
-def _coordinate_descent(a: np.ndarray, g: np.ndarray, l1: np.ndarray, sweeps: int = 2000) -> np.ndarray:
-    """Minimise ``0.5 b'Ab - g'b + sum(l1 * |b|)`` for a positive definite ``A``.
+def _feature_sign(s_mat: np.ndarray, h: np.ndarray, lam: float, start: np.ndarray | None) -> np.ndarray:
+    """Exact minimiser of ``0.5 d'Sd - h'd + lam * |d|_1`` by feature-sign search.
 
-    The unpenalised coordinates start from their exact ridge solution, so the
-    sweeps only have to settle the slope changes.
+    An active-set method (Lee, Battle, Raina and Ng, NIPS 2006): guess the
+    signs of the non-zero coefficients, solve the resulting linear system on
+    them, and move towards it only as far as the objective keeps falling,
+    dropping coefficients that reach zero. It ends in a finite number of
+    small solves.
+    """
+    k = len(h)
+    d = np.zeros(k) if start is None else start.copy()
+    if k == 0:
+        return d
+    tol = 1e-10 * (lam + float(np.max(np.abs(h))) + 1.0)
+
+    def objective(x: np.ndarray, idx: np.ndarray) -> float:
+        sub = s_mat[np.ix_(idx, idx)]
+        return 0.5 * x @ sub @ x - h[idx] @ x + lam * np.abs(x).sum()
+
+    theta = np.sign(d)
+    active = d != 0
+    for _ in range(20 * k + 100):
+        grad = s_mat @ d - h
+        nonzero = d != 0
+        settled = np.all(np.abs(grad[nonzero] + lam * np.sign(d[nonzero])) <= tol)
+        if settled:
+            violation = np.where(~nonzero, np.abs(grad), 0.0)
+            j = int(np.argmax(violation))
+            if violation[j] <= lam + tol:
+                break
+            active = nonzero.copy()
+            active[j] = True
+            theta = np.sign(d)
+            theta[j] = -np.sign(grad[j])
+        idx = np.flatnonzero(active)
+        target = np.linalg.solve(s_mat[np.ix_(idx, idx)], h[idx] - lam * theta[idx])
+        current = d[idx]
+        steps = [1.0]
+        for i in range(len(idx)):
+            if current[i] != 0 and np.sign(target[i]) != np.sign(current[i]):
+                steps.append(current[i] / (current[i] - target[i]))
+        best, best_x = None, None
+        for t in steps:
+            x = current + t * (target - current)
+            x[np.abs(x) <= 1e-15 * (1.0 + np.abs(current))] = 0.0
+            value = objective(x, idx)
+            if best is None or value < best - 1e-15 * abs(best):
+                best, best_x = value, x
+        d[idx] = best_x
+        active = d != 0
+        theta = np.sign(d)
+    return d
+
+
+def _lasso_fit(a: np.ndarray, g: np.ndarray, penalised: np.ndarray, l1: float, start: np.ndarray | None) -> np.ndarray:
+    """Minimise ``0.5 b'Ab - g'b + l1 * sum(|b_j|, j penalised)`` for a positive definite ``A``.
+
+    The unpenalised block has a closed form given the penalised one, so it is
+    eliminated (Schur complement) and the remaining lasso over the penalised
+    coordinates is solved exactly, from ``start`` when given.
     """
-    free = l1 == 0
+    free = ~penalised
+    a_ff, a_fd = a[np.ix_(free, free)], a[np.ix_(free, penalised)]
+    solve_ff = np.linalg.solve(a_ff, np.column_stack([g[free], a_fd]))
+    s_mat = a[np.ix_(penalised, penalised)] - a_fd.T @ solve_ff[:, 1:]
+    h = g[penalised] - a_fd.T @ solve_ff[:, 0]
+    d = _feature_sign(s_mat, h, l1, start)
     b = np.zeros(len(g))
-    b[free] = np.linalg.solve(a[np.ix_(free, free)], g[free])
-    diag = np.diag(a).copy()
-    ab = a @ b
-    cols = [a[:, j].copy() for j in range(len(g))]
-    for _ in range(sweeps):
-        biggest = 0.0
-        for j in range(len(g)):
-            z = g[j] - (ab[j] - diag[j] * b[j])
-            new = (np.sign(z) * max(abs(z) - l1[j], 0.0) if l1[j] > 0 else z) / diag[j]
-            step = new - b[j]
-            if step != 0.0:
-                ab += cols[j] * step
-                b[j] = new
-                biggest = max(biggest, abs(step))
-        if biggest <= 1e-10 * max(1.0, float(np.max(np.abs(b)))):
-            break
+    b[penalised] = d
+    b[free] = solve_ff[:, 0] - solve_ff[:, 1:] @ d
     return b
 
 
@@ -160,15 +219,19 @@ def fit_predict(pdf: pd.DataFrame, horizon: int = HORIZON_DAYS) -> pd.DataFrame:
     ridge = np.full(p, 1.0 / SEASONALITY_PRIOR_SCALE**2)
     ridge[:2] = 1.0 / 25.0
     ridge[2 : 2 + n_cp] = 0.0
-    l1 = np.zeros(p)
-    l1[2 : 2 + n_cp] = 1.0 / CHANGEPOINT_PRIOR_SCALE
+    penalised = np.zeros(p, dtype=bool)
+    penalised[2 : 2 + n_cp] = True
     gram, cross = x.T @ x, x.T @ ys
 
     # Alternate between the coefficients and the noise level; the floor keeps a
     # constant or exactly linear series from giving a zero noise estimate.
     sigma = max(float(np.std(ys - np.polyval(np.polyfit(t, ys, 1), t))), 1e-4) if len(t) > 1 else 1e-4
+    coef = None
     for _ in range(3):
-        coef = _coordinate_descent(gram / sigma**2 + np.diag(ridge), cross / sigma**2, l1)
+        warm = None if coef is None else coef[penalised]
+        coef = _lasso_fit(
+            gram / sigma**2 + np.diag(ridge), cross / sigma**2, penalised, 1.0 / CHANGEPOINT_PRIOR_SCALE, warm
+        )
         sigma = max(float(np.sqrt(np.mean((ys - x @ coef) ** 2))), 1e-4)
 
     future_days = epoch_days[-1] + np.arange(1, horizon + 1, dtype=float)
