@@ -49,14 +49,18 @@ def daily_ohlc(ohlc: DataFrame, key: str = "coin_id", day: str = "date") -> Data
     """One daily candle per coin and day from intraday candles.
 
     Open of the earliest candle and close of the latest are taken even when
-    null; high and low skip nulls. NaN counts as null throughout. This is a
-    plain hash aggregate, so candles are combined map-side before the shuffle.
+    null; high and low skip nulls. NaN counts as null throughout. Candles
+    sharing the earliest (latest) time resolve to a non-null value first,
+    then the larger one, so repeated keys give the same day on every run.
+    This is a plain aggregate, so candles are combined map-side before the
+    shuffle.
     """
+    o, c = nan_to_null("open"), nan_to_null("close")
     return ohlc.groupBy(key, day).agg(
-        F.min_by(nan_to_null("open"), F.col("timestamp")).alias("open"),
+        F.min_by(o, F.struct(F.col("timestamp"), o.isNull(), -o)).alias("open"),
         F.max(nan_to_null("high")).alias("high"),
         F.min(nan_to_null("low")).alias("low"),
-        F.max_by(nan_to_null("close"), F.col("timestamp")).alias("close"),
+        F.max_by(c, F.struct(F.col("timestamp"), c.isNotNull(), c)).alias("close"),
     )
 
 
@@ -129,12 +133,14 @@ SELECT timestamp, price, market_cap, volume, coin_id, date FROM (
 """
 
 DAILY_OHLC_SQL = """
-SELECT coin_id, date,
-  arg_min_null(CASE WHEN isnan(open) THEN NULL ELSE open END, timestamp) AS open,
-  max(CASE WHEN isnan(high) THEN NULL ELSE high END) AS high,
-  min(CASE WHEN isnan(low) THEN NULL ELSE low END) AS low,
-  arg_max_null(CASE WHEN isnan(close) THEN NULL ELSE close END, timestamp) AS close
-FROM ohlc GROUP BY coin_id, date
+WITH c AS (
+  SELECT coin_id, date, timestamp, CASE WHEN isnan(open) THEN NULL ELSE open END AS o,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS hi, CASE WHEN isnan(low) THEN NULL ELSE low END AS lo,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS cl
+  FROM ohlc)
+SELECT coin_id, date, arg_min_null(o, (timestamp, o IS NULL, -o)) AS open, max(hi) AS high, min(lo) AS low,
+  arg_max_null(cl, (timestamp, cl IS NOT NULL, cl)) AS close
+FROM c GROUP BY coin_id, date
 """
 
 JOIN_MARKET_OHLC_SQL = f"""

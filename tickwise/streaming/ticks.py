@@ -59,7 +59,13 @@ def _store(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each point's copy with the smallest ``received_at`` (copies within one poll are identical)."""
-    w = Window.partitionBy("coin_id", "timestamp").orderBy("received_at", "poll_id")
+    w = Window.partitionBy("coin_id", "timestamp").orderBy(
+        "received_at",
+        "poll_id",
+        F.col("price").desc_nulls_last(),
+        F.col("market_cap").desc_nulls_last(),
+        F.col("volume").desc_nulls_last(),
+    )
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*POINT_COLUMNS)
 
 
@@ -221,7 +227,8 @@ def latest_prices(spark: SparkSession, state_dir: str) -> DataFrame:
 # feed; the tests check that the stream equals it however the feed is cut.
 FIRST_ARRIVALS_SQL = """
 SELECT coin_id, timestamp, price, market_cap, volume, poll_id, received_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY coin_id, timestamp ORDER BY received_at, poll_id) AS rn FROM market_ticks)
+  SELECT *, row_number() OVER (PARTITION BY coin_id, timestamp ORDER BY received_at, poll_id,
+    price DESC NULLS LAST, market_cap DESC NULLS LAST, volume DESC NULLS LAST) AS rn FROM market_ticks)
 WHERE rn = 1
 """
 
