@@ -34,12 +34,13 @@ def newest_run(log: DataFrame, run_col: str) -> DataFrame:
 def alert_monitor(alert_runs: DataFrame) -> DataFrame:
     """Count and latest date per coin, alert type and level in the newest alert run.
 
-    Exact repeated rows count once: within a (coin, type, level) group of one
-    run, a row is identified by its date and value.
+    Exact repeated rows count once. Deduplication and counting are both
+    aggregations with map-side combining, so a coin with many alerts is not
+    collected into one group's memory.
     """
-    current = newest_run(alert_runs, "alert_run_ts")
+    current = newest_run(alert_runs, "alert_run_ts").dropDuplicates()
     return current.groupBy("coin_id", "alert_type", "alert_level").agg(
-        F.size(F.collect_set(F.struct("alert_date", canonical_double("alert_value")))).cast("long").alias("n_alerts"),
+        F.count(F.lit(1)).alias("n_alerts"),
         F.max("alert_date").alias("latest_alert_date"),
         F.max("alert_run_ts").alias("alert_run_ts"),
     )
@@ -77,14 +78,14 @@ def alert_changes(alert_runs: DataFrame) -> DataFrame:
 
 
 def latest_forecast(forecast_runs: DataFrame) -> DataFrame:
-    """Each coin's newest forecast run (runs are stamped per coin); exact repeats once."""
-    w = Window.partitionBy("coin_id")
-    return (
-        forecast_runs.withColumn("_newest", F.max("forecast_run_ts").over(w))
-        .where(F.col("forecast_run_ts") == F.col("_newest"))
-        .drop("_newest")
-        .dropDuplicates()
-    )
+    """Each coin's newest forecast run (runs are stamped per coin); exact repeats once.
+
+    The newest run time per coin is a map-side aggregate; the log is then
+    joined back on (coin, run time), so a coin with a long log is spread over
+    tasks by run time instead of landing in one window partition.
+    """
+    newest = forecast_runs.groupBy("coin_id").agg(F.max("forecast_run_ts").alias("forecast_run_ts"))
+    return forecast_runs.join(newest, ["coin_id", "forecast_run_ts"], "left_semi").dropDuplicates()
 
 
 def actual_prices(market_daily: DataFrame) -> DataFrame:
@@ -110,6 +111,17 @@ def forecast_overlay(forecast_runs: DataFrame, market_daily: DataFrame) -> DataF
     )
 
 
+def forecast_coverage(forecast_runs: DataFrame, market_daily: DataFrame) -> DataFrame:
+    """How well past forecasts did, per coin and horizon day: scored forecasts, mean absolute
+    error and the share of actual prices inside the predicted interval."""
+    scored = forecast_errors(forecast_runs, market_daily)
+    return scored.groupBy("coin_id", "horizon_days").agg(
+        F.count(F.lit(1)).alias("n_forecasts"),
+        F.avg("abs_error").alias("mean_abs_error"),
+        F.avg(F.col("in_interval").cast("double")).alias("interval_hit_rate"),
+    )
+
+
 def forecast_errors(forecast_runs: DataFrame, market_daily: DataFrame) -> DataFrame:
     """Every distinct past forecast scored against the price that came true."""
     actual = actual_prices(market_daily).where(F.col("actual_price").isNotNull())
@@ -268,6 +280,12 @@ SELECT f.coin_id, f.forecast_run_ts, f.forecast_date,
 FROM f JOIN a ON f.coin_id = a.coin_id AND f.forecast_date = a.date WHERE a.actual_price IS NOT NULL
 """
 
+FORECAST_COVERAGE_SQL = f"""
+SELECT coin_id, horizon_days, count(*) AS n_forecasts, avg(abs_error) AS mean_abs_error,
+  avg(CAST(in_interval AS DOUBLE)) AS interval_hit_rate
+FROM ({FORECAST_ERRORS_SQL}) GROUP BY coin_id, horizon_days
+"""
+
 HOURLY_LOG_COPIES_SQL = """
 SELECT coin_id, hour_ts, count(*) AS copies,
   count(DISTINCT (hour_ts, timestamp, price, market_cap, volume, coin_id, date)) AS versions,

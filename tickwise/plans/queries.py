@@ -635,3 +635,10 @@ def daily_run(
         ohlc=_ohlc(spark, data_dir),
     )
     return spark.createDataFrame(report.stages, "stage string, outcome string, rows bigint")
+
+
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and horizon day: forecasts scored, mean absolute error and interval hit rate."""
+    from tickwise.operators import monitoring
+
+    return monitoring.forecast_coverage(read_table(spark, data_dir, "forecast_runs"), _market(spark, data_dir))
