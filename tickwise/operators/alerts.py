@@ -128,7 +128,7 @@ def _rule_sql(alert_type: str, cond: str, value: str, level: str) -> str:
     )
 
 
-# Reference SQL (DuckDB) of the rules, over the indicator SQL; ``{indicators}``
+# Equivalent SQL (DuckDB) of the rules, over the indicator SQL; ``{indicators}``
 # is filled with the indicator table's query.
 RULE_SQL = {
     "RSI_OVERBOUGHT": _rule_sql("RSI_OVERBOUGHT", "rsi_strength_14d > 70", "rsi_strength_14d", "warning"),

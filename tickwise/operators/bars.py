@@ -119,7 +119,7 @@ def with_epoch_date(df: DataFrame, ts: str = "timestamp", out: str = "date") ->
     return df.withColumn(out, epoch_to_date(ts))
 
 
-# Reference SQL (DuckDB) of the daily reductions, used by the tests as an
+# Equivalent SQL (DuckDB) of the daily reductions, used by the tests as an
 # independent statement of what the DataFrame code computes.
 LATEST_PER_DAY_SQL = """
 SELECT timestamp, price, market_cap, volume, coin_id, date FROM (

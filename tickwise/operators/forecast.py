@@ -276,7 +276,7 @@ SELECT coin_id, ds, y FROM c WHERE coin_id IN (SELECT coin_id FROM c GROUP BY co
 """
 
 
-# Reference SQL (DuckDB) of the training rows and horizon dates, used by the tests.
+# Equivalent SQL (DuckDB) of the training rows and horizon dates, used by the tests.
 TRAINING_SET_SQL = _training_sql()
 FORECAST_DATES_SQL = f"""
 WITH t AS ({TRAINING_SET_SQL}), l AS (SELECT coin_id, max(ds) AS last FROM t GROUP BY coin_id)

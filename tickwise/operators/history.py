@@ -309,7 +309,7 @@ def replay_history(
     )
 
 
-# Reference SQL (DuckDB) of the history readers, used by the tests.
+# Equivalent SQL (DuckDB) of the history readers, used by the tests.
 HISTORY_CURRENT_SQL = "SELECT * FROM market_history WHERE valid_to IS NULL"
 
 

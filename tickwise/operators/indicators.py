@@ -137,7 +137,7 @@ def _nan_null(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
-# Reference SQL (DuckDB) of the daily rows and the indicator table. The tests
+# Equivalent SQL (DuckDB) of the daily rows and the indicator table. The tests
 # compare the DataFrame code with it.
 def _daily_rows_sql(join: str) -> str:
     from tickwise.operators.bars import DAILY_OHLC_SQL, LATEST_PER_DAY_SQL

@@ -223,7 +223,7 @@ def approx_distinct_ticks(market_ticks: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) of the log readers, used by the tests.
+# Equivalent SQL (DuckDB) of the log readers, used by the tests.
 ALERT_MONITOR_SQL = """
 WITH r AS (SELECT DISTINCT * FROM alert_runs WHERE alert_run_ts = (SELECT max(alert_run_ts) FROM alert_runs))
 SELECT coin_id, alert_type, alert_level, count(*) AS n_alerts, max(alert_date) AS latest_alert_date,

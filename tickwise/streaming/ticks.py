@@ -223,7 +223,7 @@ def latest_prices(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) computing the same results in one batch over the whole
+# Equivalent SQL (DuckDB) computing the same results in one batch over the whole
 # feed; the tests check that the stream equals it however the feed is cut.
 FIRST_ARRIVALS_SQL = """
 SELECT coin_id, timestamp, price, market_cap, volume, poll_id, received_at FROM (
