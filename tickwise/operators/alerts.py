@@ -128,8 +128,8 @@ def _rule_sql(alert_type: str, cond: str, value: str, level: str) -> str:
     )
 
 
-# Equivalent SQL (DuckDB) of the rules, over the indicator SQL; ``{indicators}``
-# is filled with the indicator table's query.
+# Equivalent SQL (DuckDB) of the rules; ``rule_sql`` wraps them around the
+# indicator table's query.
 RULE_SQL = {
     "RSI_OVERBOUGHT": _rule_sql("RSI_OVERBOUGHT", "rsi_strength_14d > 70", "rsi_strength_14d", "warning"),
     "RSI_OVERSOLD": _rule_sql("RSI_OVERSOLD", "rsi_strength_14d < 30", "rsi_strength_14d", "info"),
