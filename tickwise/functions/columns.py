@@ -68,8 +68,8 @@ def version_id(bk: str | Column, snapshot_ts: _dt.datetime) -> Column:
 
 
 def ts_literal(ts: _dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    return F.lit(ts.replace(tzinfo=None)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, built from text so no time zone is applied."""
+    return F.lit(ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def stamp_run(run_ts: _dt.datetime) -> Column:

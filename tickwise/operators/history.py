@@ -175,7 +175,7 @@ def integrity(history: DataFrame) -> DataFrame:
     """
     by_key = Window.partitionBy("business_key")
     sweep = by_key.orderBy("valid_from", F.col("valid_to").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    far_future = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
+    far_future = ts_literal(dt.datetime(9999, 12, 31))
     empty = F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))
     end = F.when(empty, F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(F.col("valid_to"), far_future))
     flagged = history.select(
