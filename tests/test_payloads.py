@@ -238,3 +238,75 @@ def test_refresh_per_coin_keeps_other_coins(spark, sf001):
     kept_current = current.where(~current.coin_id.isin(list(new_coins)))
     assert merged.count() == new_rows.count() + kept_current.count()
     assert merged.exceptAll(new_rows.unionByName(kept_current)).isEmpty()
+
+
+def _final_attempts(rows):
+    by_req = defaultdict(list)
+    for r in rows:
+        by_req[r["request_id"]].append(r)
+    return [(min(a, key=lambda r: r["attempt"]), max(a, key=lambda r: r["attempt"])) for a in by_req.values()]
+
+
+def test_ingest_hourly_brute_force(spark, sf001):
+    rows = _landed_rows(spark, sf001)
+    want = {}
+    for first, last in _final_attempts(rows):
+        if first["days_requested"] != 1 or last["http_status"] != 200 or _problem("market_chart", last["payload"]):
+            continue
+        body = json.loads(last["payload"])
+        caps, vols = defaultdict(list), defaultdict(list)
+        for ts, v in body.get("market_caps", []):
+            caps[int(ts)].append(v)
+        for ts, v in body.get("total_volumes", []):
+            vols[int(ts)].append(v)
+        points = [
+            (int(ts), p, c, v)
+            for ts, p in body.get("prices", [])
+            for c in caps.get(int(ts), [])
+            for v in vols.get(int(ts), [])
+        ]
+        hours = defaultdict(list)
+        for pt in points:
+            hours[pt[0] // 3_600_000].append(pt)
+        for hour, pts in hours.items():
+            priced = [p for p in pts if p[1] is not None]
+            capped = [p for p in pts if p[2] is not None]
+            hour_ts = dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour)
+            want[(last["request_id"], hour_ts)] = (
+                max(p[0] for p in pts),
+                max(priced, key=lambda p: p[0])[1] if priced else None,
+                max(capped, key=lambda p: p[0])[2] if capped else None,
+                sum(p[3] for p in pts if p[3] is not None),
+                first["coin_id"],
+                hour_ts.date(),
+            )
+    bars, report = ingest.hourly_runs(read_table(spark, sf001, "landed_payloads"))
+    got = {(r.request_id, r.hour_ts): (r.timestamp, r.price, r.market_cap, r.volume, r.coin_id, r.date) for r in bars.collect()}
+    assert bars.count() == len(got) == len(want)
+    for key, (ts, price, cap, vol, coin, day) in want.items():
+        g = got[key]
+        assert (g[0], g[1], g[2], g[4], g[5]) == (ts, price, cap, coin, day)
+        assert g[3] == pytest.approx(vol)
+    failed = {r.request_id for r in report.where("run_status = 'failed'").collect()}
+    assert failed == {
+        first["request_id"]
+        for first, last in _final_attempts(rows)
+        if first["days_requested"] == 1 and (last["http_status"] != 200 or _problem("market_chart", last["payload"]))
+    }
+
+
+def test_ingest_ohlc_brute_force(spark, sf001):
+    rows = _landed_rows(spark, sf001)
+    per_coin = defaultdict(list)
+    for first, last in _final_attempts(rows):
+        if first["endpoint"] != "ohlc" or last["http_status"] != 200:
+            continue
+        for ts, o, h, lo, c in json.loads(last["payload"]):
+            per_coin[first["coin_id"]].append((int(ts), o, h, lo, c, first["coin_id"], _day(int(ts))))
+    want = Counter()
+    for items in per_coin.values():
+        items.sort(key=lambda t: -t[0])
+        for t in items[:730]:
+            want[t] += 1
+    result = ingest.ingest_ohlc(read_table(spark, sf001, "landed_payloads"), read_table(spark, sf001, "ohlc"))
+    assert Counter(tuple(r) for r in result.table.collect()) == want
