@@ -50,7 +50,7 @@ def load_market(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: R
     result = ingest.ingest_market_daily(landed, current)
     report.skipped_coins += [r.coin_id for r in result.skipped().collect()]
     if result.wrote:
-        sinks.publish(result.table, wh.path("market_daily"))
+        sinks.publish(result.table, wh.path("market_daily"), schema=schemas.MARKET_DAILY)
     table = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
     report.add("ingest_market_daily", "replaced" if result.wrote else "unchanged", table.count())
     return table
@@ -62,7 +62,7 @@ def load_candles(spark: SparkSession, landed: DataFrame, wh: Warehouse, report:
     result = ingest.ingest_ohlc(landed, current)
     report.skipped_coins += [r.coin_id for r in result.skipped().collect()]
     if result.wrote:
-        sinks.publish(result.table, wh.path("ohlc"))
+        sinks.publish(result.table, wh.path("ohlc"), schema=schemas.OHLC)
     table = sinks.read_published(spark, wh.path("ohlc"), schemas.OHLC)
     report.add("ingest_ohlc", "replaced" if result.wrote else "unchanged", table.count())
     return table
@@ -78,7 +78,7 @@ def load_hourly(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: R
 
 def build_indicators(spark: SparkSession, market: DataFrame, ohlc: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
     """Rebuild the indicator table, test it while staged, and publish it only if the tests pass."""
-    staged = sinks.stage(indicators.indicators(market, ohlc), wh.path("indicators"))
+    staged = sinks.stage(indicators.indicators(market, ohlc), wh.path("indicators"), schema=schemas.INDICATORS)
     staged_rows = spark.read.schema(schemas.INDICATORS).parquet(staged)
     gate = quality.quality_report(staged_rows)
     failures = sum(r["failures"] for r in gate.collect())
@@ -105,7 +105,7 @@ def snapshot(
     if not sinks.complete_versions(spark, wh.path(name)):
         current = stored
     merge = history.snapshot_market if name == "market_history" else history.snapshot_ohlc
-    sinks.publish(merge(current, source, snapshot_ts), wh.path(name))
+    sinks.publish(merge(current, source, snapshot_ts), wh.path(name), schema=schema)
     report.add(name, "merged", sinks.read_published(spark, wh.path(name), schema).count())
 
 
@@ -113,7 +113,7 @@ def run_forecast(spark: SparkSession, table: DataFrame, run_ts: dt.datetime, wh:
     """Forecast every coin with enough history and append the run; skipped coins write nothing."""
     training = forecast_ops.training_set(forecast_ops.price_history(table))
     predicted = forecast_ops.forecast(training, run_ts)
-    sinks.append(predicted, wh.path("forecast_runs"))
+    sinks.append(predicted, wh.path("forecast_runs"), schema=schemas.FORECAST)
     written = sinks.read_log(spark, wh.path("forecast_runs"), schemas.FORECAST)
     report.add("forecast", "appended", written.where(F.col("forecast_run_ts") == stamp_run(run_ts)).count())
 
@@ -127,7 +127,7 @@ def run_alerts(spark: SparkSession, table: DataFrame, run_ts: dt.datetime, wh: W
     if found.isEmpty():
         report.add("alerts", "nothing to write", 0)
         return
-    sinks.append(found, wh.path("alert_runs"))
+    sinks.append(found, wh.path("alert_runs"), schema=schemas.ALERTS)
     written = sinks.read_log(spark, wh.path("alert_runs"), schemas.ALERTS)
     report.add("alerts", "appended", written.where(F.col("alert_run_ts") == stamp_run(run_ts)).count())
 
@@ -159,4 +159,5 @@ def daily_run(
     snapshot(spark, "ohlc_history", candle_table, ohlc_history, snapshot_ts, wh, report)
     run_forecast(spark, table, run_ts, wh, report)
     run_alerts(spark, table, run_ts, wh, report)
+    report.add("skipped_coins", ",".join(sorted(set(report.skipped_coins))) or "none", len(set(report.skipped_coins)))
     return report

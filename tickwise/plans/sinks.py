@@ -45,17 +45,22 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def publish(df: DataFrame, root: str, version: str | None = None) -> str:
+def conform(df: DataFrame, schema: StructType | None) -> DataFrame:
+    """Columns of ``df`` in the table's order and types (``DataFrame.to``); fails on a missing column."""
+    return df if schema is None else df.to(schema)
+
+
+def publish(df: DataFrame, root: str, version: str | None = None, schema: StructType | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root``; return the version's path."""
     path = f"{root.rstrip('/')}/version={version or new_version_id()}"
-    df.write.mode("errorifexists").parquet(path)
+    conform(df, schema).write.mode("errorifexists").parquet(path)
     return path
 
 
-def stage(df: DataFrame, root: str, version: str | None = None) -> str:
+def stage(df: DataFrame, root: str, version: str | None = None, schema: StructType | None = None) -> str:
     """Write ``df`` as a staged version, invisible to readers until :func:`promote`."""
     path = f"{root.rstrip('/')}/_staging/version={version or new_version_id()}"
-    df.write.mode("errorifexists").parquet(path)
+    conform(df, schema).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -77,9 +82,11 @@ def read_published(spark: SparkSession, root: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/version={versions[-1]}")
 
 
-def append(df: DataFrame, root: str, partition_by: list[str] | None = None) -> None:
+def append(
+    df: DataFrame, root: str, partition_by: list[str] | None = None, schema: StructType | None = None
+) -> None:
     """Append the rows of one run to a log table."""
-    writer = df.write.mode("append")
+    writer = conform(df, schema).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(root)
