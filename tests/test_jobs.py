@@ -56,3 +56,21 @@ def test_failed_gate_stops_later_stages(spark, sf001):
         jobs.build_indicators(spark, bad_market, ohlc, wh, report)
     kept = sinks.read_published(spark, wh.path("indicators"), schemas.INDICATORS)
     assert kept.count() == good.count()
+
+
+def test_hourly_job_appends_and_reports_failures(spark, sf001):
+    wh = jobs.Warehouse(tempfile.mkdtemp(prefix="warehouse-"))
+    landed = read_table(spark, sf001, "landed_payloads")
+    report = jobs.RunReport()
+    jobs.load_hourly(spark, landed, wh, report)
+    jobs.load_hourly(spark, landed, wh, report)
+    log = sinks.read_log(spark, wh.path("market_hourly"), schemas.MARKET_HOURLY)
+    appended = [rows for stage, _, rows in report.stages if stage == "ingest_hourly"]
+    assert len(appended) == 2 and appended[0] > 0
+    assert log.count() == 2 * appended[0]
+    hourly = queries.fetch_outcomes(spark, sf001).where("days_requested = 1").collect()
+    malformed = {r.request_id for r in queries.malformed_payloads(spark, sf001).collect()}
+    expected = {r.request_id for r in hourly if r.outcome != "loaded" or r.request_id in malformed}
+    assert expected and set(report.failed_requests) == expected
+    loaded_coins = {r.coin_id for r in log.select("coin_id").distinct().collect()}
+    assert loaded_coins
