@@ -59,7 +59,7 @@ def market_rows(landed: DataFrame, n: int = DAILY_RETENTION) -> tuple[DataFrame,
     """
     requests = _loaded_requests(landed, "market_chart", daily=True)
     loaded = requests.where(F.col("outcome") == "loaded")
-    payloads.raise_on_malformed(landed, loaded)
+    payloads.raise_on_malformed(loaded.select(*landed.columns))
     bodies = payloads.well_formed_bodies(loaded.select(*landed.columns), "market_chart")
     aligned = payloads.align_series(payloads.decode_market_chart(bodies))
     return retain_last_n(aligned, n).select(*MARKET_COLUMNS), requests
@@ -69,7 +69,7 @@ def candle_rows(landed: DataFrame, n: int = DAILY_RETENTION) -> tuple[DataFrame,
     """New candle rows of the daily candle load and the candle requests' outcomes."""
     requests = _loaded_requests(landed, "ohlc", daily=True)
     loaded = requests.where(F.col("outcome") == "loaded")
-    payloads.raise_on_malformed(landed, loaded)
+    payloads.raise_on_malformed(loaded.select(*landed.columns))
     bodies = payloads.well_formed_bodies(loaded.select(*landed.columns), "ohlc")
     return retain_last_n(payloads.decode_ohlc(bodies), n).select(*CANDLE_COLUMNS), requests
 
