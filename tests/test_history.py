@@ -132,3 +132,11 @@ def test_replay_equals_sequential_merges(spark, data_root):
     merged = q.snapshot_replay_by_merging(spark, data_dir, loads=4, retention=700)
     assert one_pass.exceptAll(merged).isEmpty() and merged.exceptAll(one_pass).isEmpty()
     assert history.integrity(one_pass).isEmpty()
+
+
+def test_rows_without_a_key_are_not_versioned(spark):
+    # A made-up source row with a null coin id next to a normal one.
+    data = [(1, 1.0, None, None, None, dt.date(2024, 1, 1)), (1, 2.0, None, None, "a", dt.date(2024, 1, 1))]
+    src = spark.createDataFrame(data, schemas.MARKET_DAILY)
+    h1 = history.snapshot_market(_empty(spark), src, T1)
+    assert [(r.coin_id, r.business_key) for r in h1.collect()] == [("a", "a|1")]

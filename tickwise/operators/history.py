@@ -40,12 +40,15 @@ def source_versions(source: DataFrame, check_cols: tuple[str, ...]) -> DataFrame
     """One row per source key with its value and the number of distinct versions.
 
     Exact repeats count once; a key with more than one distinct value
-    (compared null-safely, NaN equal to NaN) is marked for quarantine.
+    (compared null-safely, NaN equal to NaN) is marked for quarantine. Rows
+    whose key cannot be formed (null coin or timestamp) are left out: they
+    cannot be versioned.
     """
     cols = source.columns
     values = F.struct(*[canonical_double(c).alias(c) for c in check_cols])
     return (
         source.withColumn("business_key", business_key())
+        .where(F.col("business_key").isNotNull())
         .groupBy("business_key")
         .agg(
             F.size(F.collect_set(values)).alias("_versions"),
