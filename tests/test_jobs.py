@@ -74,3 +74,23 @@ def test_hourly_job_appends_and_reports_failures(spark, sf001):
     assert expected and set(report.failed_requests) == expected
     loaded_coins = {r.coin_id for r in log.select("coin_id").distinct().collect()}
     assert loaded_coins
+
+
+def test_refresh_per_coin_job_reports_replaced_and_kept(spark, sf001):
+    wh = jobs.Warehouse(tempfile.mkdtemp(prefix="warehouse-"))
+    current = read_table(spark, sf001, "market_daily")
+    sinks.publish(current, wh.path("market_daily"))
+    report = jobs.RunReport()
+    replaced, kept = jobs.refresh_per_coin(spark, read_table(spark, sf001, "landed_payloads"), wh, report)
+    assert replaced and kept and not set(replaced) & set(kept)
+    table = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
+    assert table.exceptAll(queries.refresh_market_per_coin(spark, sf001)).isEmpty()
+    assert len(sinks.complete_versions(spark, wh.path("market_daily"))) == 2
+
+
+def test_malformed_bodies_are_quarantined_apart(spark, sf001):
+    wh = jobs.Warehouse(tempfile.mkdtemp(prefix="warehouse-"))
+    report = jobs.RunReport()
+    jobs.quarantine_malformed(spark, read_table(spark, sf001, "landed_payloads"), wh, report)
+    quarantined = spark.read.parquet(wh.path("quarantined_payloads"))
+    assert quarantined.count() == queries.malformed_payloads(spark, sf001).count() > 0

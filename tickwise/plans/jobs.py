@@ -68,6 +68,38 @@ def load_candles(spark: SparkSession, landed: DataFrame, wh: Warehouse, report:
     return table
 
 
+def quarantine_malformed(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> None:
+    """Append successful responses whose body is malformed to the quarantine log, apart from decoded data."""
+    from tickwise.sources import payloads
+
+    bad = payloads.malformed_payloads(landed)
+    bad.write.mode("append").parquet(wh.path("quarantined_payloads"))
+    report.add("quarantine", "appended", bad.count())
+
+
+def refresh_per_coin(
+    spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport, table: str = "market_daily"
+) -> tuple[list[str], list[str]]:
+    """Per-coin upsert load: replace only the coins that loaded; publish the merged table all at once.
+
+    Returns the coins replaced and the coins kept as they were.
+    """
+    from tickwise.operators.bars import CANDLE_COLUMNS, MARKET_COLUMNS
+
+    market = table == "market_daily"
+    schema = schemas.MARKET_DAILY if market else schemas.OHLC
+    current = sinks.read_published(spark, wh.path(table), schema)
+    new_rows, _ = ingest.market_rows(landed) if market else ingest.candle_rows(landed)
+    merged = ingest.replace_loaded_coins(new_rows, current, MARKET_COLUMNS if market else CANDLE_COLUMNS)
+    sinks.publish(merged, wh.path(table), schema=schema)
+    replaced = sorted(r.coin_id for r in new_rows.select("coin_id").distinct().collect())
+    kept = sorted(
+        r.coin_id for r in current.select("coin_id").distinct().where(~F.col("coin_id").isin(replaced)).collect()
+    )
+    report.add(f"refresh_{table}", f"replaced {len(replaced)}, kept {len(kept)}", len(replaced))
+    return replaced, kept
+
+
 def load_hourly(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> None:
     """Hourly job: append the bars of every loaded poll; failed polls are reported, not fatal."""
     bars, runs = ingest.hourly_runs(landed)
@@ -152,6 +184,7 @@ def daily_run(
     for name, seed in (("market_daily", market), ("ohlc", ohlc)):
         if seed is not None and not sinks.complete_versions(spark, wh.path(name)):
             sinks.publish(seed, wh.path(name))
+    quarantine_malformed(spark, landed, wh, report)
     market_table = load_market(spark, landed, wh, report)
     candle_table = load_candles(spark, landed, wh, report)
     table = build_indicators(spark, market_table, candle_table, wh, report)
