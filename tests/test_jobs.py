@@ -78,13 +78,17 @@ def test_hourly_job_appends_and_reports_failures(spark, sf001):
 
 def test_refresh_per_coin_job_reports_replaced_and_kept(spark, sf001):
     wh = jobs.Warehouse(tempfile.mkdtemp(prefix="warehouse-"))
-    current = read_table(spark, sf001, "market_daily")
+    raw = read_table(spark, sf001, "market_daily")
+    # A made-up coin that no request loaded, copied from an existing one.
+    extra = raw.where("coin_id = 'vakoru'").withColumn("coin_id", F.lit("not-loaded-coin"))
+    current = raw.unionByName(extra)
     sinks.publish(current, wh.path("market_daily"))
     report = jobs.RunReport()
     replaced, kept = jobs.refresh_per_coin(spark, read_table(spark, sf001, "landed_payloads"), wh, report)
-    assert replaced and kept and not set(replaced) & set(kept)
+    assert replaced and kept == ["not-loaded-coin"]
     table = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
-    assert table.exceptAll(queries.refresh_market_per_coin(spark, sf001)).isEmpty()
+    expected = queries.refresh_market_per_coin(spark, sf001).unionByName(extra)
+    assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
     assert len(sinks.complete_versions(spark, wh.path("market_daily"))) == 2
 
 
