@@ -184,6 +184,25 @@ def hourly_log_copies(market_hourly: DataFrame) -> DataFrame:
     )
 
 
+def hourly_gaps(market_hourly: DataFrame) -> DataFrame:
+    """Stretches of hours with no bar in the hourly log, per coin, between its first and last logged hour.
+
+    One row per gap: the last hour before it, the first hour after it and the
+    number of hours missing. Each coin contributes one row per distinct hour
+    to a lag window, so its size follows the time span, not the tick rate.
+    """
+    hours = market_hourly.select("coin_id", "hour_ts").distinct()
+    nxt = F.lead("hour_ts").over(Window.partitionBy("coin_id").orderBy("hour_ts"))
+    step = F.col("_next").cast("timestamp").cast("long") - F.col("hour_ts").cast("timestamp").cast("long")
+    return (
+        hours.withColumn("_next", nxt)
+        .where(F.col("_next").isNotNull())
+        .withColumn("missing_hours", (step / 3600).cast("long") - 1)
+        .where(F.col("missing_hours") > 0)
+        .select("coin_id", F.col("hour_ts").alias("last_hour_before"), F.col("_next").alias("first_hour_after"), "missing_hours")
+    )
+
+
 # --- raw tables -------------------------------------------------------------------
 
 
@@ -286,6 +305,14 @@ SELECT coin_id, horizon_days, count(*) AS n_forecasts, avg(abs_error) AS mean_ab
 FROM ({FORECAST_ERRORS_SQL}) GROUP BY coin_id, horizon_days
 """
 
+HOURLY_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT coin_id, hour_ts FROM market_hourly),
+n AS (SELECT coin_id, hour_ts, lead(hour_ts) OVER (PARTITION BY coin_id ORDER BY hour_ts) AS nxt FROM h)
+SELECT coin_id, hour_ts AS last_hour_before, nxt AS first_hour_after,
+  CAST(date_diff('hour', hour_ts, nxt) - 1 AS BIGINT) AS missing_hours
+FROM n WHERE nxt IS NOT NULL AND date_diff('hour', hour_ts, nxt) > 1
+"""
+
 HOURLY_LOG_COPIES_SQL = """
 SELECT coin_id, hour_ts, count(*) AS copies,
   count(DISTINCT (hour_ts, timestamp, price, market_cap, volume, coin_id, date)) AS versions,

@@ -642,3 +642,10 @@ def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwise.operators import monitoring
 
     return monitoring.forecast_coverage(read_table(spark, data_dir, "forecast_runs"), _market(spark, data_dir))
+
+
+def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of missing hours in the hourly log, per coin."""
+    from tickwise.operators import monitoring
+
+    return monitoring.hourly_gaps(read_table(spark, data_dir, "market_hourly"))
