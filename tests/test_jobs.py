@@ -71,7 +71,8 @@ def test_hourly_job_appends_and_reports_failures(spark, sf001):
     hourly = queries.fetch_outcomes(spark, sf001).where("days_requested = 1").collect()
     malformed = {r.request_id for r in queries.malformed_payloads(spark, sf001).collect()}
     expected = {r.request_id for r in hourly if r.outcome != "loaded" or r.request_id in malformed}
-    assert expected and set(report.failed_requests) == expected
+    reported = spark.read.parquet(wh.path("load_reports")).where("stage = 'ingest_hourly'")
+    assert expected and {r.request_id for r in reported.collect()} == expected
     loaded_coins = {r.coin_id for r in log.select("coin_id").distinct().collect()}
     assert loaded_coins
 
@@ -85,7 +86,9 @@ def test_refresh_per_coin_job_reports_replaced_and_kept(spark, sf001):
     sinks.publish(current, wh.path("market_daily"))
     report = jobs.RunReport()
     replaced, kept = jobs.refresh_per_coin(spark, read_table(spark, sf001, "landed_payloads"), wh, report)
-    assert replaced and kept == ["not-loaded-coin"]
+    assert replaced.count() > 0 and [r.coin_id for r in kept.collect()] == ["not-loaded-coin"]
+    reported = spark.read.parquet(wh.path("coin_reports"))
+    assert reported.where("action = 'kept'").count() == 1
     table = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
     expected = queries.refresh_market_per_coin(spark, sf001).unionByName(extra)
     assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()

@@ -34,21 +34,27 @@ class Warehouse:
 
 @dataclass
 class RunReport:
-    """What a daily run did, stage by stage."""
+    """What a run did, stage by stage (row counts only; row lists go to report tables)."""
 
     stages: list[tuple[str, str, int]] = field(default_factory=list)
-    skipped_coins: list[str] = field(default_factory=list)
-    failed_requests: list[int] = field(default_factory=list)
 
     def add(self, stage: str, outcome: str, rows: int) -> None:
         self.stages.append((stage, outcome, rows))
 
 
+def write_request_report(rows: DataFrame, wh: Warehouse, stage: str) -> int:
+    """Append the requests a stage skipped or failed to the load report table; return how many."""
+    tagged = rows.select(F.lit(stage).alias("stage"), "request_id", "coin_id", "endpoint", "outcome")
+    tagged.write.mode("append").parquet(wh.path("load_reports"))
+    return tagged.count()
+
+
 def load_market(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
     """Daily market load: replace the raw market table all at once, or leave it when nothing loaded."""
     current = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
     result = ingest.ingest_market_daily(landed, current)
-    report.skipped_coins += [r.coin_id for r in result.skipped().collect()]
+    skipped = result.outcomes.where(F.col("outcome") != "loaded")
+    report.add("market_requests_not_loaded", "reported", write_request_report(skipped, wh, "ingest_market_daily"))
     if result.wrote:
         sinks.publish(result.table, wh.path("market_daily"), schema=schemas.MARKET_DAILY)
     table = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
@@ -60,7 +66,8 @@ def load_candles(spark: SparkSession, landed: DataFrame, wh: Warehouse, report:
     """Daily candle load: replace the raw candle table all at once, or leave it when nothing loaded."""
     current = sinks.read_published(spark, wh.path("ohlc"), schemas.OHLC)
     result = ingest.ingest_ohlc(landed, current)
-    report.skipped_coins += [r.coin_id for r in result.skipped().collect()]
+    skipped = result.outcomes.where(F.col("outcome") != "loaded")
+    report.add("candle_requests_not_loaded", "reported", write_request_report(skipped, wh, "ingest_ohlc"))
     if result.wrote:
         sinks.publish(result.table, wh.path("ohlc"), schema=schemas.OHLC)
     table = sinks.read_published(spark, wh.path("ohlc"), schemas.OHLC)
@@ -79,10 +86,11 @@ def quarantine_malformed(spark: SparkSession, landed: DataFrame, wh: Warehouse,
 
 def refresh_per_coin(
     spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport, table: str = "market_daily"
-) -> tuple[list[str], list[str]]:
+) -> tuple[DataFrame, DataFrame]:
     """Per-coin upsert load: replace only the coins that loaded; publish the merged table all at once.
 
-    Returns the coins replaced and the coins kept as they were.
+    Returns the coins replaced and the coins kept as they were, as DataFrames;
+    both lists are also written to the ``coin_reports`` table.
     """
     from tickwise.operators.bars import CANDLE_COLUMNS, MARKET_COLUMNS
 
@@ -92,11 +100,12 @@ def refresh_per_coin(
     new_rows, _ = ingest.market_rows(landed) if market else ingest.candle_rows(landed)
     merged = ingest.replace_loaded_coins(new_rows, current, MARKET_COLUMNS if market else CANDLE_COLUMNS)
     sinks.publish(merged, wh.path(table), schema=schema)
-    replaced = sorted(r.coin_id for r in new_rows.select("coin_id").distinct().collect())
-    kept = sorted(
-        r.coin_id for r in current.select("coin_id").distinct().where(~F.col("coin_id").isin(replaced)).collect()
-    )
-    report.add(f"refresh_{table}", f"replaced {len(replaced)}, kept {len(kept)}", len(replaced))
+    replaced = new_rows.select("coin_id").distinct()
+    kept = current.select("coin_id").distinct().join(replaced, "coin_id", "left_anti")
+    coins = replaced.withColumn("action", F.lit("replaced")).unionByName(kept.withColumn("action", F.lit("kept")))
+    coins.withColumn("table", F.lit(table)).write.mode("append").parquet(wh.path("coin_reports"))
+    counts = {r["action"]: r["count"] for r in coins.groupBy("action").count().collect()}
+    report.add(f"refresh_{table}", f"replaced {counts.get('replaced', 0)}, kept {counts.get('kept', 0)}", counts.get("replaced", 0))
     return replaced, kept
 
 
@@ -104,7 +113,8 @@ def load_hourly(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: R
     """Hourly job: append the bars of every loaded poll; failed polls are reported, not fatal."""
     bars, runs = ingest.hourly_runs(landed)
     bars.drop("request_id").write.mode("append").partitionBy("date").parquet(wh.path("market_hourly"))
-    report.failed_requests += [r.request_id for r in runs.where(F.col("run_status") == "failed").collect()]
+    failed = runs.where(F.col("run_status") == "failed").withColumn("endpoint", F.lit("market_chart"))
+    report.add("hourly_runs_failed", "reported", write_request_report(failed, wh, "ingest_hourly"))
     report.add("ingest_hourly", "appended", bars.count())
 
 
@@ -192,5 +202,4 @@ def daily_run(
     snapshot(spark, "ohlc_history", candle_table, ohlc_history, snapshot_ts, wh, report)
     run_forecast(spark, table, run_ts, wh, report)
     run_alerts(spark, table, run_ts, wh, report)
-    report.add("skipped_coins", ",".join(sorted(set(report.skipped_coins))) or "none", len(set(report.skipped_coins)))
     return report
