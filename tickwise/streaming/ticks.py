@@ -106,10 +106,15 @@ class TickFeedProcessor:
         root = self.state_dir
         rows = batch.select(*POINT_COLUMNS).persist()
         try:
-            if rows.isEmpty():
+            # One pass over the batch: its greatest point time and the days it touches
+            # (a handful per batch), used to prune the earlier stores by partition.
+            summary = rows.agg(
+                F.max("timestamp").alias("feed_max"), F.collect_set(epoch_to_date("timestamp")).alias("dates")
+            ).first()
+            if summary["feed_max"] is None:
                 return
+            dates = list(summary["dates"])
             firsts = first_arrivals(rows).withColumn("date", epoch_to_date("timestamp"))
-            dates = [r["date"] for r in firsts.select("date").distinct().collect()]
             earlier = _store(spark, root, "first_arrivals")
             if earlier is not None:
                 seen = earlier.where((F.col("batch") < batch_id) & F.col("date").isin(dates)).select(
@@ -123,7 +128,7 @@ class TickFeedProcessor:
             prior = None
             if feed is not None:
                 prior = feed.where(F.col("batch") < batch_id).agg(F.max("feed_max")).first()[0]
-            rows.agg(F.max("timestamp").alias("feed_max")).write.mode("overwrite").parquet(
+            spark.createDataFrame([(summary["feed_max"],)], "feed_max bigint").write.mode("overwrite").parquet(
                 f"{root}/feed_max/batch={batch_id}"
             )
 
