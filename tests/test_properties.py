@@ -40,3 +40,30 @@ def test_indicator_laws(spark, data):
     assert all(r.avg_price_7d == r.avg_price_30d for r in first_week)
     shuffled = indicators.indicators(market.repartition(5).orderBy("price"), candles.repartition(3))
     assert sorted(map(tuple, shuffled.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
+
+
+point = st.tuples(
+    st.sampled_from(["a", "b"]),
+    st.integers(min_value=0, max_value=5),
+    st.sampled_from([1.0, 2.0, None, float("nan")]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(points=st.lists(point, min_size=1, max_size=14), retention=st.integers(min_value=1, max_value=3))
+def test_replay_equals_sequential_merges(spark, points, retention):
+    from tickwise.operators import history
+
+    # Made-up raw rows: repeated keys with differing prices, NaN and null values, few rows per coin.
+    rows = [
+        (EPOCH0 + day * 86_400_000, p, None, 1.0, coin, DAY0 + dt.timedelta(days=day)) for coin, day, p in points
+    ]
+    market = spark.createDataFrame(rows, schemas.MARKET_DAILY)
+    first_cut = dt.datetime(2024, 1, 1, 2, 30)
+    loads = 4
+    one_pass = history.replay_history(market, first_cut, loads, retention)
+    merged = spark.createDataFrame([], schemas.MARKET_HISTORY)
+    for cut in history.replay_cuts(first_cut, loads):
+        merged = history.snapshot_market(merged, history.replay_load(market, cut, retention), cut)
+    assert one_pass.exceptAll(merged).isEmpty() and merged.exceptAll(one_pass).isEmpty()
+    assert history.integrity(one_pass).isEmpty()

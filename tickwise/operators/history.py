@@ -254,8 +254,9 @@ def replay_history(
         .where(F.col("_k0").isNotNull())
         .withColumn("_k", F.explode(F.sequence(F.col("_k0"), F.lit(loads))))
     )
-    by_load = Window.partitionBy("coin_id", "_k").orderBy(F.col("timestamp").desc())
-    kept = placed.withColumn("_rn", F.row_number().over(by_load)).where(F.col("_rn") <= retention)
+    from tickwise.operators.ingest import retain_last_n
+
+    kept = retain_last_n(placed.drop("_k0"), retention, key=["coin_id", "_k"])
 
     values = F.struct(*[canonical_double(c).alias(c) for c in check_cols])
     events = (

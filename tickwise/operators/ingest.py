@@ -18,13 +18,18 @@ from tickwise.sources import payloads
 DAILY_RETENTION = 730
 
 
-def retain_last_n(rows: DataFrame, n: int = DAILY_RETENTION, key: str = "coin_id", order: str = "timestamp") -> DataFrame:
+def retain_last_n(
+    rows: DataFrame, n: int = DAILY_RETENTION, key: str | list[str] = "coin_id", order: str = "timestamp"
+) -> DataFrame:
     """Each coin's newest ``n`` rows by timestamp; repeated rows count separately.
 
-    ``row_number() <= n`` is planned as a window group limit, so each task
-    keeps at most ``n`` rows per coin before the shuffle.
+    Rows tied on the timestamp are ordered by their other columns, so the cut
+    is the same on every run. ``row_number() <= n`` is planned as a window
+    group limit: each task keeps at most ``n`` rows per key before the shuffle.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    others = sorted(c for c in rows.columns if c not in keys and c != order)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc(), *[F.col(c).desc_nulls_last() for c in others])
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
