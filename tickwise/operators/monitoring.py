@@ -217,16 +217,21 @@ def raw_key_conflicts(market_daily: DataFrame) -> DataFrame:
 
 
 def market_ohlc_coverage(market_daily: DataFrame, ohlc: DataFrame) -> DataFrame:
-    """Per coin: days with market rows, days with candles, and days with both."""
-    m = market_daily.select("coin_id", "date").distinct().withColumn("_m", F.lit(1))
-    c = ohlc.select("coin_id", "date").distinct().withColumn("_c", F.lit(1))
-    both = m.join(c, ["coin_id", "date"], "full")
-    return both.groupBy("coin_id").agg(
-        F.count(F.when(F.col("_m").isNotNull() & F.col("date").isNotNull(), 1)).cast("long").alias("market_days"),
-        F.count(F.when(F.col("_c").isNotNull() & F.col("date").isNotNull(), 1)).cast("long").alias("candle_days"),
-        F.count(F.when(F.col("_m").isNotNull() & F.col("_c").isNotNull() & F.col("date").isNotNull(), 1))
-        .cast("long")
-        .alias("both_days"),
+    """Per coin: days with market rows, days with candles, and days with both.
+
+    Both tables contribute (coin, day, source) flags to one union that is
+    aggregated per coin and day and then per coin; both steps combine
+    map-side, and no join is needed.
+    """
+    flags = market_daily.select("coin_id", "date", F.lit(1).alias("_m"), F.lit(0).alias("_c")).unionByName(
+        ohlc.select("coin_id", "date", F.lit(0).alias("_m"), F.lit(1).alias("_c"))
+    )
+    per_day = flags.groupBy("coin_id", "date").agg(F.max("_m").alias("_m"), F.max("_c").alias("_c"))
+    dated = F.col("date").isNotNull()
+    return per_day.groupBy("coin_id").agg(
+        F.count(F.when(dated & (F.col("_m") == 1), 1)).cast("long").alias("market_days"),
+        F.count(F.when(dated & (F.col("_c") == 1), 1)).cast("long").alias("candle_days"),
+        F.count(F.when(dated & (F.col("_m") == 1) & (F.col("_c") == 1), 1)).cast("long").alias("both_days"),
     )
 
 
