@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,18 +80,33 @@ def candle_rows(landed: DataFrame, n: int = DAILY_RETENTION) -> tuple[DataFrame,
     return retain_last_n(payloads.decode_ohlc(bodies), n).select(*CANDLE_COLUMNS), requests
 
 
-def ingest_market_daily(landed: DataFrame, current: DataFrame, n: int = DAILY_RETENTION) -> LoadResult:
-    """The market table after a daily load: replaced entirely, or unchanged when nothing loaded."""
+def ingest_market_daily(
+    landed: DataFrame, current: DataFrame, n: int = DAILY_RETENTION, keep: bool = False
+) -> LoadResult:
+    """The market table after a daily load: replaced entirely, or unchanged when nothing loaded.
+
+    ``keep=True`` persists the new rows (memory, then disk) so the emptiness
+    check and the write decode the bodies once; the caller unpersists them.
+    """
     rows, requests = market_rows(landed, n)
+    if keep:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     if rows.isEmpty():
+        rows.unpersist()
         return LoadResult(current.select(*MARKET_COLUMNS), requests, wrote=False)
     return LoadResult(rows, requests, wrote=True)
 
 
-def ingest_ohlc(landed: DataFrame, current: DataFrame, n: int = DAILY_RETENTION) -> LoadResult:
-    """The candle table after a daily load: replaced entirely, or unchanged when nothing loaded."""
+def ingest_ohlc(landed: DataFrame, current: DataFrame, n: int = DAILY_RETENTION, keep: bool = False) -> LoadResult:
+    """The candle table after a daily load: replaced entirely, or unchanged when nothing loaded.
+
+    ``keep`` works as in :func:`ingest_market_daily`.
+    """
     rows, requests = candle_rows(landed, n)
+    if keep:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     if rows.isEmpty():
+        rows.unpersist()
         return LoadResult(current.select(*CANDLE_COLUMNS), requests, wrote=False)
     return LoadResult(rows, requests, wrote=True)
 

@@ -52,11 +52,12 @@ def write_request_report(rows: DataFrame, wh: Warehouse, stage: str) -> int:
 def load_market(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
     """Daily market load: replace the raw market table all at once, or leave it when nothing loaded."""
     current = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
-    result = ingest.ingest_market_daily(landed, current)
+    result = ingest.ingest_market_daily(landed, current, keep=True)
     skipped = result.outcomes.where(F.col("outcome") != "loaded")
     report.add("market_requests_not_loaded", "reported", write_request_report(skipped, wh, "ingest_market_daily"))
     if result.wrote:
         sinks.publish(result.table, wh.path("market_daily"), schema=schemas.MARKET_DAILY)
+        result.table.unpersist()
     table = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
     report.add("ingest_market_daily", "replaced" if result.wrote else "unchanged", table.count())
     return table
@@ -65,11 +66,12 @@ def load_market(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: R
 def load_candles(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
     """Daily candle load: replace the raw candle table all at once, or leave it when nothing loaded."""
     current = sinks.read_published(spark, wh.path("ohlc"), schemas.OHLC)
-    result = ingest.ingest_ohlc(landed, current)
+    result = ingest.ingest_ohlc(landed, current, keep=True)
     skipped = result.outcomes.where(F.col("outcome") != "loaded")
     report.add("candle_requests_not_loaded", "reported", write_request_report(skipped, wh, "ingest_ohlc"))
     if result.wrote:
         sinks.publish(result.table, wh.path("ohlc"), schema=schemas.OHLC)
+        result.table.unpersist()
     table = sinks.read_published(spark, wh.path("ohlc"), schemas.OHLC)
     report.add("ingest_ohlc", "replaced" if result.wrote else "unchanged", table.count())
     return table
