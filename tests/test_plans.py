@@ -31,6 +31,8 @@ def _plan(df) -> str:
         "hourly_log_copies",
         "raw_key_conflicts",
         "approx_distinct_ticks",
+        "market_ohlc_coverage",
+        "hourly_gaps",
         "latest_forecast",
         "forecast_errors",
         "decode_market_chart",
