@@ -310,3 +310,18 @@ def test_ingest_ohlc_brute_force(spark, sf001):
             want[t] += 1
     result = ingest.ingest_ohlc(read_table(spark, sf001, "landed_payloads"), read_table(spark, sf001, "ohlc"))
     assert Counter(tuple(r) for r in result.table.collect()) == want
+
+
+def test_alignment_golden(spark):
+    # Made-up bodies: one aligned case, one without caps, one with no prices.
+    bodies = [
+        (1, json.dumps({"prices": [[1, 10], [2, 20], [3, 30]], "market_caps": [[1, 100], [3, 300]],
+                        "total_volumes": [[1, 5], [2, 6], [3, 7], [3, 8]]})),
+        (2, json.dumps({"prices": [[1, 10]], "total_volumes": [[1, 5]]})),
+        (3, json.dumps({"prices": [], "market_caps": [[1, 1]], "total_volumes": [[1, 1]]})),
+    ]
+    rows = [(lid, lid, "c", "market_chart", "usd", 730, 1, dt.datetime(2025, 1, 1), 200, body) for lid, body in bodies]
+    landed = spark.createDataFrame(rows, schemas.LANDED_PAYLOADS)
+    aligned = payloads.align_series(payloads.decode_market_chart(payloads.well_formed_bodies(landed, "market_chart")))
+    got = sorted((r.landing_id, r.timestamp, r.price, r.market_cap, r.volume) for r in aligned.collect())
+    assert got == [(1, 1, 10.0, 100.0, 5.0), (1, 3, 30.0, 300.0, 7.0), (1, 3, 30.0, 300.0, 8.0)]
