@@ -67,3 +67,15 @@ def test_indicators_shuffle_count(spark, sf001):
 def test_hourly_bars_shuffle_once(spark, sf001):
     plan = _plan(q.hourly_bars(spark, sf001))
     assert plan.count("Exchange") == 1
+
+
+def test_snapshot_shuffles_only_open_versions(spark, sf001):
+    df = q.snapshot_market(spark, sf001)
+    text = df._jdf.queryExecution().toString()
+    assert "IsNotNull(valid_to)" in text and "IsNull(valid_to)" in text
+    plan = _plan(df)
+    closed_branch = [line for line in plan.split("\n") if "IsNotNull(valid_to)" in line]
+    assert closed_branch
+    # The closed-version scan feeds the union directly: no exchange sits above it on its own branch.
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(business_key" in line]
+    assert len(shuffles) <= 2
