@@ -25,6 +25,8 @@ ORDERS = (2, 4)
 LABELLED = 100_000
 #: Counts added to each bucket, as a share of the mean count.
 SMOOTHING = 0.01
+#: Logarithm of the least weight that counts as good by default: the few n-grams of a short text prove little.
+LEAST_LOG_WEIGHT = -10.0
 SEED = 11
 
 
@@ -102,8 +104,8 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, lab
     """``doc_id``, ``text_key``, ``log_weight``, ``score`` (with noise) and ``kept`` of every row of ``docs``.
 
     The good model learns from the documents that ``labels`` (``doc_id``, ``quality``) calls 1, at most ``labelled`` of
-    them; the raw one from all. ``share`` of the documents are drawn; by default as many as weigh at least 1,
-    those that the good model explains no worse. Texts of fewer than two characters weigh 1. Without good
+    them; the raw one from all. ``share`` of the documents are drawn; by default as many as
+    the good model explains no worse, give or take :data:`LEAST_LOG_WEIGHT`. Texts of fewer than two characters weigh 1. Without good
     labels all documents weigh 1. Rows that tie at the limit are all kept.
     """
     spark = docs.sparkSession
@@ -123,7 +125,7 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, lab
     folder = work_dir(spark, "weights")
     scored.withColumn("score", F.col("log_weight") + gumbel(F.struct("doc_id", "text_key"))).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
-    size, heavy = scores.agg(F.count("*"), F.count_if(F.col("log_weight") >= 0)).first()
+    size, heavy = scores.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_LOG_WEIGHT)).first()
     k = heavy if share is None else min(size, round(share * size))
     limit = kth_largest(scores, "score", k) if k else float("inf")
     return scores.withColumn("kept", F.col("score") >= limit)
