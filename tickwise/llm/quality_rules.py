@@ -122,7 +122,9 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     judged = judged.withColumns({"n_common_chars": F.coalesce("_common", F.lit(0)), "common_lines": F.coalesce("_common_lines", F.array().cast("array<bigint>"))})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     depleted = F.col("_chars") - F.col("n_common_chars") < MIN_LEFT * F.col("_chars")
-    judged = judged.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
+    # One sum, as a filter on a part of it would move below the join and work out the measures many times over.
+    faults = failed.cast("int") + depleted.cast("int")
+    judged = judged.withColumns({"base_failed": failed, "kept": faults == 0})
     return judged.drop(*keys, *[f"{k}_hit" for k in keys], "_common", "_common_lines", "_chars")
 
 
