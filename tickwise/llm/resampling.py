@@ -23,10 +23,12 @@ BUCKETS = 1 << 16
 ORDERS = (2, 4)
 #: Labelled documents that the model of good text learns from, at most.
 LABELLED = 100_000
-#: Counts added to each bucket, as a share of the mean count.
-SMOOTHING = 0.01
+#: N-grams of a text that count in full; they depend on each other, so more of them say little more.
+EVIDENCE = 200
+#: N-grams added to a bucket on both sides, so that rare ones tell nothing either way.
+PRIOR = 10.0
 #: Logarithm of the least weight that counts as good by default: the few n-grams of a short text prove little.
-LEAST_LOG_WEIGHT = -10.0
+LEAST_LOG_WEIGHT = -30.0
 SEED = 11
 
 
@@ -71,8 +73,8 @@ def bucket_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def log_ratios(good: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Logarithm of each bucket's probability under the good model over that under the raw one."""
-    smooth = [c + SMOOTHING * max(1.0, c.mean()) for c in (good, raw)]
-    return np.log(smooth[0] / smooth[0].sum()) - np.log(smooth[1] / smooth[1].sum())
+    expected = raw * (good.sum() / max(1.0, raw.sum()))
+    return np.log((good + PRIOR) / (expected + PRIOR))
 
 
 def gumbel(key: Column, seed: int = SEED) -> Column:
@@ -115,9 +117,14 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, lab
     counts = bucket_counts(marked)
     ratios = log_ratios(*counts) if counts[0].any() else np.zeros(BUCKETS)
 
+    def weigh(data: np.ndarray) -> float:
+        grams = [ngram_buckets(data, n) for n in ORDERS if len(data) >= n]
+        number = sum(map(len, grams))
+        return sum(float(ratios[g].sum()) for g in grams) * min(1.0, EVIDENCE / max(1, number))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = [sum(float(ratios[ngram_buckets(data, n)].sum()) for n in ORDERS if len(data) >= n) for data in _texts(batch.column(2))]
+            weights = [weigh(data) for data in _texts(batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(weights, pa.float64())], ["doc_id", "text_key", "log_weight"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_key(), F.coalesce("text", F.lit("")).alias("text"))
