@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import epoch_to_date, floor_to_hour, nan_to_null
+from tickwise.functions.columns import floor_to_hour, nan_to_null
 
 MARKET_COLUMNS = ["timestamp", "price", "market_cap", "volume", "coin_id", "date"]
 CANDLE_COLUMNS = ["timestamp", "open", "high", "low", "close", "coin_id", "date"]
@@ -114,11 +114,6 @@ def hourly_bars(points: DataFrame, run: str = "poll_id", dedupe: bool = True) ->
     return bar_aggregates(deduped, [run, "coin_id"])
 
 
-def with_epoch_date(df: DataFrame, ts: str = "timestamp", out: str = "date") -> DataFrame:
-    """Add the UTC day of an epoch-millisecond column."""
-    return df.withColumn(out, epoch_to_date(ts))
-
-
 # Equivalent SQL (DuckDB) of the daily reductions, used by the tests as an
 # independent statement of what the DataFrame code computes.
 LATEST_PER_DAY_SQL = """

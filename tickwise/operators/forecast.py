@@ -76,8 +76,11 @@ def forecast_dates(training: DataFrame, horizon: int = HORIZON_DAYS) -> DataFram
     ).select("coin_id", F.date_add("_last", F.col("horizon_day")).alias("forecast_date"), F.col("horizon_day").cast("int"))
 
 
-def forecast(training: DataFrame, run_ts: dt.datetime, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Predictions with an 80% interval for each coin of the training set, stamped with the run time."""
+def forecast(training: DataFrame, run_ts: dt.datetime, horizon: int = HORIZON_DAYS, tasks: int | None = None) -> DataFrame:
+    """Predictions with an 80% interval for each coin of the training set, stamped with the run time.
+
+    Coins are fitted in ``tasks`` tasks, by default as many as the session's shuffles have.
+    """
 
     from pyspark import cloudpickle
 
@@ -88,11 +91,11 @@ def forecast(training: DataFrame, run_ts: dt.datetime, horizon: int = HORIZON_DA
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return fit_predict(pdf, horizon)
 
-    # Fitting is CPU-bound per coin, so coins are spread over one partition per
-    # core. A range partitioning with an explicit count satisfies the grouping,
+    # Fitting is CPU-bound per coin, so coins are spread over many
+    # tasks. A range partitioning with an explicit count satisfies the grouping,
     # is not replaced by an upstream hash exchange, and adaptive execution
     # does not coalesce it, so a small input is not fitted in a single task.
-    spread = training.repartitionByRange(training.sparkSession.sparkContext.defaultParallelism, "coin_id")
+    spread = training.repartitionByRange(tasks or int(training.sparkSession.conf.get("spark.sql.shuffle.partitions")), "coin_id")
     predicted = spread.groupBy("coin_id").applyInPandas(fit, FORECAST_SCHEMA)
     return predicted.withColumn("forecast_run_ts", stamp_run(run_ts))
 

@@ -124,7 +124,8 @@ def snapshot_ohlc(history: DataFrame, ohlc: DataFrame, snapshot_ts: dt.datetime)
 
 
 def hard_deletes(history: DataFrame, source: DataFrame, snapshot_ts: dt.datetime) -> DataFrame:
-    """Open versions the next snapshot closes because their key left the source."""
+    """Open versions the next snapshot closes because their key left the source; the time must advance as in a merge."""
+    _check_time(history, snapshot_ts)
     keys = source.select(business_key().alias("business_key"))
     return (
         history.where(F.col("valid_to").isNull())

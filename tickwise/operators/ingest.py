@@ -50,9 +50,13 @@ class LoadResult:
 
 
 def _loaded_requests(landed: DataFrame, endpoint: str, daily: bool) -> DataFrame:
-    finals = payloads.final_attempts(landed).where(F.col("endpoint") == endpoint)
-    finals = finals.where(F.col("days_requested") != 1) if daily else finals.where(F.col("days_requested") == 1)
-    return finals
+    """Final attempts of the requests for an endpoint; a daily load takes each coin's newest request only."""
+    wanted = landed.where(F.col("endpoint") == endpoint)
+    if not daily:
+        return payloads.final_attempts(wanted.where(F.col("days_requested") == 1))
+    wanted = wanted.where(F.col("days_requested") != 1)
+    newest = wanted.groupBy("coin_id").agg(F.max(F.struct("requested_at", "request_id")).alias("_newest"))
+    return payloads.final_attempts(wanted.join(newest.select("_newest.request_id"), "request_id", "left_semi").select(*landed.columns))
 
 
 def market_rows(landed: DataFrame, n: int = DAILY_RETENTION) -> tuple[DataFrame, DataFrame]:

@@ -193,11 +193,11 @@ def hourly_gaps(market_hourly: DataFrame) -> DataFrame:
     """
     hours = market_hourly.select("coin_id", "hour_ts").distinct()
     nxt = F.lead("hour_ts").over(Window.partitionBy("coin_id").orderBy("hour_ts"))
-    step = F.col("_next").cast("timestamp").cast("long") - F.col("hour_ts").cast("timestamp").cast("long")
+    step = F.col("_next") - F.col("hour_ts")  # zone-less, so clock changes don't count
     return (
         hours.withColumn("_next", nxt)
         .where(F.col("_next").isNotNull())
-        .withColumn("missing_hours", (step / 3600).cast("long") - 1)
+        .withColumn("missing_hours", (F.extract(F.lit("DAY"), step) * 24 + F.extract(F.lit("HOUR"), step)).cast("long") - 1)
         .where(F.col("missing_hours") > 0)
         .select("coin_id", F.col("hour_ts").alias("last_hour_before"), F.col("_next").alias("first_hour_after"), "missing_hours")
     )

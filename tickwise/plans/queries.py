@@ -172,10 +172,11 @@ def alert_inputs(spark: SparkSession, data_dir: str, coins: list[str] | None = N
     """The six indicator columns the alert rules read; fails when no row qualifies."""
     from tickwise.operators.alerts import alert_inputs as select_inputs
 
-    out = select_inputs(indicators(spark, data_dir), coins)
-    if out.isEmpty():
+    # Every market row with a date has an indicator row, so the raw table tells whether there are any.
+    market = stage_market(spark, data_dir).where(F.col("date").isNotNull())
+    if (market if coins is None else market.where(F.col("coin_id").isin(coins))).isEmpty():
         raise EmptyInputError("no indicator rows to score")
-    return out
+    return select_inputs(indicators(spark, data_dir), coins)
 
 
 def _rule(spark: SparkSession, data_dir: str, rule: str, coins: list[str] | None) -> DataFrame:
@@ -257,10 +258,12 @@ def check_unique_column(spark: SparkSession, data_dir: str, column: str = "date"
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary of the two live data tests on the indicator table."""
-    from tickwise.operators.quality import quality_report
+    """Summary of the two live data tests on the indicator table; raises if one of them fails."""
+    from tickwise.operators.quality import enforce, quality_report
 
-    return quality_report(indicators(spark, data_dir))
+    report = quality_report(indicators(spark, data_dir))
+    enforce(report)
+    return report
 
 
 # --- logs and monitoring ----------------------------------------------------------

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -119,13 +118,6 @@ ALERTS = _schema(
     ("alert_run_ts", TimestampNTZType()),
 )
 
-CHECK_SUMMARY = _schema(
-    ("check", StringType()),
-    ("failures", LongType()),
-    ("should_warn", BooleanType()),
-    ("should_error", BooleanType()),
-)
-
 #: Stored tables by file name, with the schema they are read with.
 TABLES: dict[str, StructType] = {
     "landed_payloads": LANDED_PAYLOADS,

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import secrets
 import sys
 import time
 import urllib.error
@@ -51,9 +52,9 @@ class CoinPartition(InputPartition):
         self.coins = coins
 
 
-def _http_get(url: str, timeout: float) -> tuple[int, str | None]:
+def _http_get(url: str, timeout: float, headers: dict[str, str]) -> tuple[int, str | None]:
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", errors="replace") if err.fp else None
@@ -83,7 +84,8 @@ class MarketApiReader(DataSourceReader):
         self.vs_currency = options.get("vs_currency", "usd")
         self.days = int(options.get("days", "730" if self.endpoint == "market_chart" else "180"))
         self.policy = options.get("policy", "hourly" if self.days == 1 else "daily")
-        self.first_request = int(options.get("first_request_id", "1"))
+        # Requests landed by separate reads must never share an id.
+        self.first_request = int(options.get("first_request_id") or secrets.randbits(36) << 20)
         scale = float(options.get("wait_scale", "1"))
         self.pace = float(options.get("pace", "5")) * scale
         self.rate_limit_wait = float(options.get("rate_limit_wait", "20")) * scale
@@ -106,10 +108,15 @@ class MarketApiReader(DataSourceReader):
 
         def get(coin: str, endpoint: str) -> tuple[int, str | None]:
             query = {"vs_currency": self.vs_currency, "days": str(self.days)}
-            if key:
+            if "interval" in self.options:
+                query["interval"] = self.options["interval"]
+            headers = {}
+            if key and "api_key_header" in self.options:  # keeps the key out of logged addresses
+                headers[self.options["api_key_header"]] = key
+            elif key:
                 query[self.options["api_key_param"]] = key
             path = template.format(coin=urllib.parse.quote(coin), endpoint=endpoint)
-            return _http_get(f"{base}/{path}?{urllib.parse.urlencode(query)}", timeout)
+            return _http_get(f"{base}/{path}?{urllib.parse.urlencode(query)}", timeout, headers)
 
         return get
 
