@@ -4,8 +4,8 @@ Menus, notices and licences come back line by line in many documents of a host.
 Each line, with case, digits and outer white space evened out, is hashed; lines found in more
 documents than the limit are common and are removed, and a document of which little
 remains is rejected. Copies of one document also share their lines, but there a
-line keeps its neighbours. So a line is common only if nearly every document
-that has it surrounds it differently.
+line keeps its neighbours. So a line is common only if both the line before it and
+the one after it differ in nearly every document that has it.
 
 All steps are DataFrame functions.
 """
@@ -22,7 +22,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Documents of a host that may share a line.
 MAX_DOCUMENTS = 20
-#: Of the documents with a line, the share that must surround it differently for it to be common.
+#: Of the documents with a line, the share that must have different lines before it, and after it, for it to be common.
 MIN_SURROUNDINGS = 0.8
 #: Share of its characters that a document must keep.
 MIN_LEFT = 0.3
@@ -87,20 +87,27 @@ def _even_lines(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line with a word: ``_hash``, its place ``_at``, a hash of its neighbours ``_around`` and its characters ``_n``."""
+    """A row for each line with a word: ``_hash``, its place ``_at``, its neighbours ``_before`` and ``_after``, and its characters ``_n``.
+
+    A document's edge counts as a neighbour of its own.
+    """
+    docs = docs.withColumn("_text", F.regexp_replace(_trimmed(F.col("_text")), r"\n[\x20\x09-\x0D]+", "\n"))
     docs = docs.withColumn("_hashes", _even_lines(F.col("_text"))).withColumn("_split", F.split("_text", "\n", -1))
+    beside = lambda i: F.coalesce(F.get("_hashes", i), F.col("_key"))
     line = lambda h, i: F.struct(
-        h.alias("_hash"), i.alias("_at"), F.xxhash64(F.get("_hashes", i - 1), F.get("_hashes", i + 1)).alias("_around"), F.length(_trimmed(F.get("_split", i))).alias("_n")
+        h.alias("_hash"), i.alias("_at"), beside(i - 1).alias("_before"), beside(i + 1).alias("_after"), F.length(_trimmed(F.get("_split", i))).alias("_n")
     )
     return docs.select("_host", "_id", "_key", F.inline(F.transform("_hashes", line))).where("_n > 0")
 
 
 def common_lines(lines: DataFrame) -> DataFrame:
     """``_host`` and ``_hash`` of the lines in too many documents; exact copies count as one document."""
-    places = lines.groupBy("_host", "_hash", "_key").agg(F.min("_around").alias("_around"))
-    around = places.groupBy("_host", "_hash", "_around").agg(F.count("*").alias("_n"))
-    found = around.groupBy("_host", "_hash").agg(F.sum("_n").alias("_documents"), F.count("*").alias("_surroundings"))
-    return found.where((F.col("_documents") > MAX_DOCUMENTS) & (F.col("_surroundings") >= MIN_SURROUNDINGS * F.col("_documents"))).select("_host", "_hash")
+    places = lines.groupBy("_host", "_hash", "_key").agg(F.min("_before").alias("_before"), F.min("_after").alias("_after"))
+    found = places.groupBy("_host", "_hash").agg(
+        F.count("*").alias("_documents"), F.count_distinct("_before").alias("_befores"), F.count_distinct("_after").alias("_afters")
+    )
+    varied = F.least("_befores", "_afters") >= MIN_SURROUNDINGS * F.col("_documents")
+    return found.where((F.col("_documents") > MAX_DOCUMENTS) & varied).select("_host", "_hash")
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:

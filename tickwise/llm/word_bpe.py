@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 WORD_END = r"(?=[.,;:!?*$%&#])(?<=\p{L})"
 #: For vocabularies that drop white space: words without it.
 BARE_WORDS = rf"[ \n]+|{WORD_END}"
-#: For vocabularies that keep white space: words with the white space before them.
-SPACED_WORDS = rf"(?=[ \n])(?<=\P{{IsWhite_Space}})|{WORD_END}"
+#: For vocabularies that keep white space: words with the white space before them, but a single line break apart.
+SPACED_WORDS = rf"(?=[ \n])(?<=\P{{IsWhite_Space}})|(?<=\n)(?<=\P{{IsWhite_Space}}\n)(?=\P{{IsWhite_Space}})|{WORD_END}"
 
 #: Words of Latin letters, perhaps after one space. They are one unit to every supported
 #: vocabulary, and normal forms and case rules treat their letters one by one.
