@@ -35,7 +35,7 @@ def test_measures(spark):
 
 def test_common_lines_go_and_copies_stay(spark):
     notice = "Share this page with 7 friends"
-    own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(30)]
+    own = [" ".join("w" * (1 + i) + "x" * k for k in range(60)) for i in range(30)]
     mixed = [f"{t}\n{notice}\nend {i} of page {'abcdefghijklmnopqrstuvwxyz'[i % 26] * (1 + i // 26)}" for i, t in enumerate(own)]
     copies = [f"{own[0]} copy\nsecond line of the copy\nthird line\n{'z' * i}" for i in range(1, 31)]
     depleted = [f"few {'y' * i}\n" + "\n".join([notice] * 40) for i in range(1, 3)]
