@@ -100,6 +100,50 @@ def forecast(training: DataFrame, run_ts: dt.datetime, horizon: int = HORIZON_DA
     return predicted.withColumn("forecast_run_ts", stamp_run(run_ts))
 
 
+def backtest(training: DataFrame, horizon: int = HORIZON_DAYS, cutoffs: int = 6, tasks: int | None = None) -> DataFrame:
+    """Predictions of the model as fitted at earlier dates, beside the prices that followed.
+
+    A coin's cut-offs lie one horizon apart, the last one a horizon before its last training date; each needs
+    :data:`MIN_TRAINING_ROWS` rows up to it. A coin's series is shuffled once and serves all its cut-offs.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        days = pd.to_datetime(pdf["ds"])
+        prices = pdf.assign(forecast_date=days)[["forecast_date", "y"]].rename(columns={"y": "actual_price"})
+        found = []
+        for step in range(1, cutoffs + 1):
+            cutoff = days.max() - pd.Timedelta(days=step * horizon)
+            known = pdf[days <= cutoff]
+            if len(known) < MIN_TRAINING_ROWS:
+                break
+            gap = (cutoff - pd.to_datetime(known["ds"]).max()).days  # days without a price before the cut-off
+            ahead = fit_predict(known, horizon + gap).iloc[gap:]
+            ahead = ahead.assign(coin_id=key[0], cutoff_date=cutoff.date(), forecast_date=pd.to_datetime(ahead["forecast_date"]))
+            found.append(ahead.merge(prices, on="forecast_date"))
+        columns = ["coin_id", "cutoff_date", "forecast_date", "actual_price", "price_pred", "price_pred_lower", "price_pred_upper"]
+        out = pd.concat(found)[columns] if found else pd.DataFrame(columns=columns)
+        return out.assign(forecast_date=pd.to_datetime(out["forecast_date"]).dt.date)
+
+    schema = "coin_id string, cutoff_date date, forecast_date date, actual_price double, price_pred double, price_pred_lower double, price_pred_upper double"
+    spread = training.repartitionByRange(tasks or int(training.sparkSession.conf.get("spark.sql.shuffle.partitions")), "coin_id")
+    actual = F.col("actual_price")
+    return spread.groupBy("coin_id").applyInPandas(fit, schema).select(
+        "coin_id",
+        "cutoff_date",
+        "forecast_date",
+        F.datediff("forecast_date", "cutoff_date").alias("horizon_days"),
+        "actual_price",
+        "price_pred",
+        "price_pred_lower",
+        "price_pred_upper",
+        F.abs(F.col("price_pred") - actual).alias("abs_error"),
+        actual.between(F.col("price_pred_lower"), F.col("price_pred_upper")).alias("in_interval"),
+    )
+
+
 # --- per-coin model ---------------------------------------------------------------
 
 

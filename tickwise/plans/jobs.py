@@ -153,6 +153,44 @@ def snapshot(
     report.add(name, "merged", sinks.read_published(spark, wh.path(name), schema).count())
 
 
+def backfill_history(spark: SparkSession, requests: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
+    """Land, load and snapshot each recorded daily run in turn; return the history after the last.
+
+    A load sees its own responses only. One with a failed or unanswered request, or a malformed body, is abandoned
+    whole. Versions carry their load's time, so a backfill that was stopped goes on after the last history it published.
+    """
+    from tickwise.sources import payloads, recorded
+
+    daily = requests.where((F.col("endpoint") == "market_chart") & (F.col("days_requested") == ingest.DAILY_RETENTION))
+    runs = sorted(r["run_at"] for r in daily.where(F.col("run_at").isNotNull()).select("run_at").distinct().collect())  # one a day
+    done = {v.split("-")[0] for v in sinks.complete_versions(spark, wh.path("market_history"))}
+    for run_at in runs:
+        load = run_at.strftime("%Y%m%dT%H%M%S")
+        if load in done:
+            continue
+        version = f"{load}-{sinks.new_version_id()}"
+        wanted = daily.where(F.col("run_at") == stamp_run(run_at))
+        landed = spark.read.parquet(sinks.publish(recorded.land(wanted), wh.path("landed_runs"), version)).drop("run_at")
+        outcomes = payloads.fetch_outcomes(landed)
+        unanswered = wanted.join(landed.select("request_id"), "request_id", "left_anti")
+        malformed = payloads.malformed_payloads(landed)
+        if not (outcomes.where(F.col("outcome") == "failed").isEmpty() and unanswered.isEmpty() and malformed.isEmpty()):
+            report.add(f"load {load}", "abandoned", 0)
+            continue
+        skipped = write_request_report(outcomes.where(F.col("outcome") == "skipped"), wh, f"load {load}")
+        current = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
+        result = ingest.ingest_market_daily(landed, current, keep=True)
+        if result.wrote:
+            sinks.publish(result.table, wh.path("market_daily"), version, schemas.MARKET_DAILY)
+            result.table.unpersist()
+        market = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
+        stored = sinks.read_published(spark, wh.path("market_history"), schemas.MARKET_HISTORY)
+        merged = history.snapshot_market(stored, market, run_at + dt.timedelta(minutes=30))
+        sinks.publish(merged, wh.path("market_history"), version, schemas.MARKET_HISTORY)
+        report.add(f"load {load}", "merged, coins skipped", skipped)
+    return sinks.read_published(spark, wh.path("market_history"), schemas.MARKET_HISTORY)
+
+
 def run_forecast(spark: SparkSession, table: DataFrame, run_ts: dt.datetime, wh: Warehouse, report: RunReport) -> None:
     """Forecast every coin with enough history and append the run; skipped coins write nothing."""
     training = forecast_ops.training_set(forecast_ops.price_history(table))

@@ -652,3 +652,64 @@ def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwise.operators import monitoring
 
     return monitoring.hourly_gaps(read_table(spark, data_dir, "market_hourly"))
+
+
+# --- looking back -----------------------------------------------------------------
+
+
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert type of the newest run: how prices moved in the seven rows after an alert, next to the usual move."""
+    from tickwise.operators import evaluation
+
+    return evaluation.alert_backtest(read_table(spark, data_dir, "alert_runs"), _market(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts refitted at six earlier dates per coin, scored against the prices that followed."""
+    from tickwise.operators.forecast import backtest
+
+    return backtest(training_set(spark, data_dir))
+
+
+def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator values that were different when computed from the history as of each snapshot."""
+    from tickwise.operators import evaluation
+
+    histories = [read_table(spark, data_dir, name) for name in ("market_history", "ohlc_history")]
+    return evaluation.indicator_drift(*histories, _market(spark, data_dir), _ohlc(spark, data_dir))
+
+
+def market_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose price move, volume or range is abnormal for the coin itself."""
+    from tickwise.operators import evaluation
+
+    return evaluation.market_anomalies(_market(spark, data_dir), _ohlc(spark, data_dir))
+
+
+# --- recorded requests ------------------------------------------------------------
+
+
+def api_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands every call of the recorded requests in a table of its own, and reads it back."""
+    from tickwise.session import work_dir
+    from tickwise.sources import recorded
+
+    path = work_dir(spark, "landing")
+    recorded.land(read_table(spark, data_dir, "recorded_requests")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def hourly_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed, doubled and failed runs of the hourly job per coin."""
+    from tickwise.sources import recorded
+
+    return recorded.hourly_run_audit(read_table(spark, data_dir, "recorded_requests"))
+
+
+def backfill_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The market history rebuilt from the recorded daily runs, each load from its own responses alone."""
+    from tickwise.plans import jobs
+    from tickwise.session import work_dir
+
+    target = jobs.Warehouse(warehouse or work_dir(spark, "backfill"))
+    return jobs.backfill_history(spark, read_table(spark, data_dir, "recorded_requests"), target, jobs.RunReport())

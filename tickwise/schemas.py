@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DoubleType,
     IntegerType,
@@ -118,6 +119,16 @@ ALERTS = _schema(
     ("alert_run_ts", TimestampNTZType()),
 )
 
+RECORDED_REQUESTS = _schema(
+    ("request_id", LongType()),
+    ("run_at", TimestampNTZType()),
+    ("coin_id", StringType()),
+    ("endpoint", StringType()),
+    ("vs_currency", StringType()),
+    ("days_requested", IntegerType()),
+    ("replies", ArrayType(_schema(("http_status", IntegerType()), ("body", StringType())))),
+)
+
 #: Stored tables by file name, with the schema they are read with.
 TABLES: dict[str, StructType] = {
     "landed_payloads": LANDED_PAYLOADS,
@@ -129,4 +140,5 @@ TABLES: dict[str, StructType] = {
     "ohlc_history": OHLC_HISTORY,
     "forecast_runs": FORECAST,
     "alert_runs": ALERTS,
+    "recorded_requests": RECORDED_REQUESTS,
 }
