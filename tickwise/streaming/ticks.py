@@ -43,11 +43,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: a folder as is, a single file as a glob matching it."""
+    """A path the file stream source accepts: a folder as is, a single file as a glob that matches only it."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return path if fs.getFileStatus(hpath).isDirectory() else path + "*"
+    return path if fs.getFileStatus(hpath).isDirectory() else f"{path[:-1]}[{path[-1]}]"
 
 
 def _store(spark: SparkSession, root: str, name: str) -> DataFrame | None:
