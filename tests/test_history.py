@@ -62,6 +62,29 @@ def test_conflicting_keys_are_quarantined(spark):
     assert rows == {("a", 1.0, T1, None), ("b", 2.0, T2, None)}
 
 
+def test_several_open_versions_get_one_successor(spark):
+    # A made-up damaged history: key a is open twice, with two prices.
+    row = lambda price, since, name: (1, price, None, None, "a", dt.date(2024, 1, 1), "a|1", since, since, None, name)
+    hist = spark.createDataFrame([row(1.0, T1, "1"), row(2.0, T2, "2")], schemas.MARKET_HISTORY)
+    merged = history.snapshot_market(hist, _market(spark, [("a", 1, 3)]), T3)
+    assert sorted((r.price, r.valid_from, r.valid_to) for r in merged.collect()) == [(1.0, T1, T3), (2.0, T2, T3), (3.0, T3, None)]
+
+
+def test_candle_history_tracks_its_four_prices(spark):
+    # Made-up candles: a keeps its prices, b closes higher, c leaves the source.
+    def candles(*rows):
+        return spark.createDataFrame([(1, 1.0, 2.0, 0.5, close, coin, dt.date(2024, 1, 1)) for coin, close in rows], schemas.OHLC)
+
+    first = history.snapshot_ohlc(spark.createDataFrame([], schemas.OHLC_HISTORY), candles(("a", 1.0), ("b", 1.0), ("c", 1.0)), T1)
+    merged = history.snapshot_ohlc(first, candles(("a", 1.0), ("b", 1.5)), T2)
+    assert {(r.coin_id, r.close, r.valid_from, r.valid_to) for r in merged.collect()} == {
+        ("a", 1.0, T1, None),
+        ("b", 1.0, T1, T2),
+        ("b", 1.5, T2, None),
+        ("c", 1.0, T1, T2),
+    }
+
+
 def test_nan_and_null_compare_equal_to_themselves(spark):
     data = [(1, float("nan"), None, 1.0, "a", dt.date(2024, 1, 1))]
     src = spark.createDataFrame(data, schemas.MARKET_DAILY)

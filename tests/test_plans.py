@@ -69,6 +69,17 @@ def test_hourly_bars_shuffle_once(spark, sf001):
     assert plan.count("Exchange") == 1
 
 
+def test_daily_candles_hash_and_shuffle_once(spark, sf001):
+    plan = _plan(q.daily_ohlc(spark, sf001))
+    assert "SortAggregate" not in plan and plan.count("Exchange") == 1
+
+
+def test_snapshot_joins_and_reads_its_source_once(spark, sf001):
+    plan = _plan(q.snapshot_market(spark, sf001))
+    assert plan.count("Join") == 1
+    assert plan.count("market_daily.parquet") == 1
+
+
 def test_snapshot_shuffles_only_open_versions(spark, sf001):
     df = q.snapshot_market(spark, sf001)
     text = df._jdf.queryExecution().toString()

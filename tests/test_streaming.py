@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -64,6 +65,20 @@ def test_stream_equals_batch_across_restart(spark, sf001):
         assert ok, msg
 
 
+def test_a_landing_time_cut_in_two_counts_as_one(spark):
+    # Made-up feed: one poll lands at one o'clock, the next at two o'clock with its newest point first.
+    hour, one, two = ticks.MS_PER_HOUR, dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 1, 2)
+    schema = "coin_id string, timestamp bigint, price double, market_cap double, volume double, poll_id bigint, received_at timestamp_ntz"
+    points = [("a", hours * hour, 1.0, 1.0, 1.0, poll, landed) for hours, poll, landed in [(10, 1, one), (20, 2, two), (9, 2, two), (7, 2, two)]]
+    for cut in (4, 2):
+        state = os.path.join(tempfile.mkdtemp(prefix="tick-cut-test-"), "state")
+        processor = ticks.TickFeedProcessor(state, outputs=("late",))
+        for batch, part in enumerate(p for p in (points[:cut], points[cut:]) if p):
+            processor(spark.createDataFrame(part, schema), batch)
+        assert [(r.timestamp, r.lateness_ms) for r in ticks.late_ticks(spark, state).collect()] == [(7 * hour, 3 * hour)]
+        assert sorted(os.listdir(state)) == ["feed_max", "first_arrivals", "late"]
+
+
 def test_rerun_of_a_batch_replaces_its_output(spark, sf001):
     work = tempfile.mkdtemp(prefix="tick-rerun-test-")
     rows = spark.read.parquet(f"{sf001}/market_ticks.parquet")

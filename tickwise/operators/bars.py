@@ -52,15 +52,20 @@ def daily_ohlc(ohlc: DataFrame, key: str = "coin_id", day: str = "date") -> Data
     null; high and low skip nulls. NaN counts as null throughout. Candles
     sharing the earliest (latest) time resolve to a non-null value first,
     then the larger one, so repeated keys give the same day on every run.
-    This is a plain aggregate, so candles are combined map-side before the
-    shuffle.
+    Ties are settled first, one row per time, so that both aggregates order by
+    plain numbers and can hash; they share the one shuffle by coin and day.
     """
-    o, c = nan_to_null("open"), nan_to_null("close")
-    return ohlc.groupBy(key, day).agg(
-        F.min_by(o, F.struct(F.col("timestamp"), o.isNull(), -o)).alias("open"),
+    times = ohlc.repartition(key, day).groupBy(key, day, "timestamp").agg(
+        F.max(nan_to_null("open")).alias("open"),
         F.max(nan_to_null("high")).alias("high"),
         F.min(nan_to_null("low")).alias("low"),
-        F.max_by(c, F.struct(F.col("timestamp"), c.isNotNull(), c)).alias("close"),
+        F.max(nan_to_null("close")).alias("close"),
+    )
+    return times.groupBy(key, day).agg(
+        F.min_by("open", "timestamp").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "timestamp").alias("close"),
     )
 
 

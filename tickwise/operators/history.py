@@ -58,13 +58,6 @@ def source_versions(source: DataFrame, check_cols: tuple[str, ...]) -> DataFrame
     )
 
 
-def _same(check_cols: tuple[str, ...]) -> Column:
-    cond = F.lit(True)
-    for c in check_cols:
-        cond = cond & F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}"))
-    return cond
-
-
 def snapshot_merge(
     history: DataFrame,
     source: DataFrame,
@@ -83,34 +76,29 @@ def snapshot_merge(
     cols = source.columns
     out_cols = cols + HISTORY_EXTRA
     ts = ts_literal(snapshot_ts)
-    src = source_versions(source, check_cols)
-    open_rows = history.where(F.col("valid_to").isNull())
     closed_rows = history.where(F.col("valid_to").isNotNull()).select(*out_cols)
+    # A key has one open version in a sound history; a damaged one may have more, so they travel as a list.
+    open_rows = history.where(F.col("valid_to").isNull()).groupBy("business_key")
+    open_rows = open_rows.agg(F.collect_list(F.struct(*out_cols)).alias("_open"))
+    joined = open_rows.join(source_versions(source, check_cols), "business_key", "full")
 
-    joined = open_rows.alias("h").join(src.alias("s"), F.col("h.business_key") == F.col("s.business_key"), "full")
-    has_open = F.col("h.scd_id").isNotNull()
-    has_src = F.col("s.business_key").isNotNull()
-    usable_src = has_src & (F.col("s._versions") == 1)
-    changed = usable_src & ~_same(check_cols)
+    def differs(version: Column) -> Column:
+        return F.array_contains(F.array(*[version[c].eqNullSafe(F.col(c)) for c in check_cols]), False)
 
-    kept_open = joined.where(has_open).select(
-        *[F.col(f"h.{c}").alias(c) for c in out_cols if c != "valid_to"],
-        F.when(~has_src | changed, ts).otherwise(F.lit(None).cast("timestamp_ntz")).alias("valid_to"),
-    )
-    new_versions = (
-        joined.where(usable_src & (~has_open | changed))
-        .select(*[F.col(f"s.{c}").alias(c) for c in cols], F.col("s.business_key").alias("business_key"))
-        .dropDuplicates(["business_key"])
-        .withColumns(
-            {
-                "updated_at": ts,
-                "valid_from": ts,
-                "valid_to": F.lit(None).cast("timestamp_ntz"),
-                "scd_id": version_id(F.col("business_key"), snapshot_ts),
-            }
-        )
+    gone = F.col("_versions").isNull()
+    usable = F.col("_versions") == 1
+    kept = F.transform("_open", lambda v: v.withField("valid_to", F.when(gone | (usable & differs(v)), ts)))
+    new = F.struct(
+        *cols,
+        "business_key",
+        ts.alias("updated_at"),
+        ts.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        version_id(F.col("business_key"), snapshot_ts).alias("scd_id"),
     )
-    return closed_rows.unionByName(kept_open.select(*out_cols)).unionByName(new_versions.select(*out_cols))
+    added = F.when(usable & (F.col("_open").isNull() | F.exists("_open", differs)), F.array(new))
+    merged = joined.select(F.inline(F.flatten(F.array_compact(F.array(kept, added)))))
+    return closed_rows.unionByName(merged)
 
 
 def snapshot_market(history: DataFrame, market: DataFrame, snapshot_ts: dt.datetime) -> DataFrame:
@@ -249,15 +237,14 @@ def replay_history(
     first_load = F.lit(None).cast("int")
     for k in range(loads, 0, -1):
         first_load = F.when(F.col("timestamp") < F.lit(epoch_ms(cuts[k - 1])), F.lit(k)).otherwise(first_load)
-    placed = (
-        market.select(*cols)
-        .withColumn("_k0", first_load)
-        .where(F.col("_k0").isNotNull())
-        .withColumn("_k", F.explode(F.sequence(F.col("_k0"), F.lit(loads))))
-    )
     from tickwise.operators.ingest import retain_last_n
 
-    kept = retain_last_n(placed.drop("_k0"), retention, key=["coin_id", "_k"])
+    # A row that is too old for the first load after it is too old for all later ones. So only the
+    # rows that some load holds, at most ``retention`` a coin and load, are placed in every load.
+    fresh = market.select(*cols).withColumn("_k", first_load).where(F.col("_k").isNotNull())
+    held = retain_last_n(fresh, retention, key=["coin_id", "_k"])
+    placed = held.withColumn("_k", F.explode(F.sequence("_k", F.lit(loads))))
+    kept = retain_last_n(placed, retention, key=["coin_id", "_k"])
 
     values = F.struct(*[canonical_double(c).alias(c) for c in check_cols])
     events = (

@@ -562,14 +562,14 @@ def forecast(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = N
 # --- streaming --------------------------------------------------------------------
 
 
-def _run_tick_stream(spark: SparkSession, data_dir: str) -> str:
-    """Run the tick stream over the landed feed into a fresh state folder and return it."""
+def _run_tick_stream(spark: SparkSession, data_dir: str, *outputs: str) -> str:
+    """Run the tick stream over the landed feed into a fresh state folder, with the named outputs only, and return it."""
     from tickwise.session import work_dir
     from tickwise.sources.tables import table_path
     from tickwise.streaming.ticks import run_tick_stream
 
     base = work_dir(spark, "tick-stream")
-    run_tick_stream(spark, table_path(data_dir, "market_ticks"), f"{base}/state", f"{base}/checkpoint")
+    run_tick_stream(spark, table_path(data_dir, "market_ticks"), f"{base}/state", f"{base}/checkpoint", outputs=outputs)
     return f"{base}/state"
 
 
@@ -584,21 +584,21 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed hourly bars per coin from the streaming job, repeated ticks removed."""
     from tickwise.streaming.ticks import closed_hourly_bars
 
-    return closed_hourly_bars(spark, _run_tick_stream(spark, data_dir))
+    return closed_hourly_bars(spark, _run_tick_stream(spark, data_dir, "bars"))
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's last known price from the streaming job."""
     from tickwise.streaming.ticks import latest_prices
 
-    return latest_prices(spark, _run_tick_stream(spark, data_dir))
+    return latest_prices(spark, _run_tick_stream(spark, data_dir, "latest"))
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """First deliveries that arrived more than two hours behind the feed (the stream's side output)."""
     from tickwise.streaming.ticks import late_ticks as late
 
-    return late(spark, _run_tick_stream(spark, data_dir))
+    return late(spark, _run_tick_stream(spark, data_dir, "late"))
 
 
 # --- end-to-end daily run ---------------------------------------------------------

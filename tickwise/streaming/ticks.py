@@ -8,21 +8,25 @@ adding to it. The checkpoint records which files each batch read.
 
 Stores under the state folder:
 
-* ``first_arrivals/batch=N/date=D``: the first delivery of each point
-  (coin, timestamp), i.e. its copy with the smallest ``received_at``;
+* ``first_arrivals/date=D/batch=N``: the first delivery of each point
+  (coin, timestamp), i.e. its copy with the smallest ``received_at``; a batch
+  reads only the days that it touches;
+* ``feed_max/batch=N``: the greatest point time of each landing time in the batch;
 * ``late/batch=N``: first deliveries more than the lateness bound behind the
   greatest point time received strictly earlier (kept apart from the main output);
-* ``feed_max/batch=N``: the greatest point time seen in the batch;
 * ``bars/batch=N``: hourly bars recomputed for every hour a batch touched;
 * ``latest/batch=N``: each coin's newest priced first arrival in the batch.
 
-Readers resolve the newest version per key, so results do not depend on how
-the feed was cut into batches, as long as batches follow landing order.
+The last three are optional outputs. Readers resolve the newest version per key, so
+results do not depend on how the feed was cut into batches, even inside a landing
+time, as long as batches follow landing order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise import schemas
@@ -34,6 +38,12 @@ LATENESS_MS = 2 * MS_PER_HOUR
 
 POINT_COLUMNS = ["coin_id", "timestamp", "price", "market_cap", "volume", "poll_id", "received_at"]
 
+#: The stores that a stream may leave out.
+OUTPUTS = ("late", "bars", "latest")
+
+#: Bytes of files that one batch takes on; what lies beyond waits for the next batch.
+BATCH_BYTES = 64 << 30
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark writes to."""
@@ -69,14 +79,14 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*POINT_COLUMNS)
 
 
-def feed_max_before(rows: DataFrame, targets: DataFrame, prior_max: int | None) -> DataFrame:
-    """Add to ``targets`` ``_feed_max``: the greatest point time of any of ``rows`` received strictly earlier.
+def feed_max_before(landings: DataFrame, targets: DataFrame, prior_max: int | None) -> DataFrame:
+    """Add to ``targets`` ``_feed_max``: the greatest ``feed_max`` of any of ``landings`` received strictly earlier.
 
     Computed without a single-partition window over rows: maxima per landing
     time, then a prefix over hourly buckets of landing time (a handful per
     batch) and, inside each bucket, a window partitioned by that bucket.
     """
-    per_arrival = rows.groupBy("received_at").agg(F.max("timestamp").alias("_m")).withColumn(
+    per_arrival = landings.groupBy("received_at").agg(F.max("feed_max").alias("_m")).withColumn(
         "_bucket", F.date_trunc("hour", F.col("received_at"))
     )
     per_bucket = per_arrival.groupBy("_bucket").agg(F.max("_m").alias("_bm"))
@@ -97,68 +107,78 @@ def feed_max_before(rows: DataFrame, targets: DataFrame, prior_max: int | None)
 class TickFeedProcessor:
     """The ``foreachBatch`` function of the tick stream, writing the stores under ``state_dir``."""
 
-    def __init__(self, state_dir: str, lateness_ms: int = LATENESS_MS):
+    def __init__(self, state_dir: str, lateness_ms: int = LATENESS_MS, outputs: tuple[str, ...] = OUTPUTS):
         self.state_dir = state_dir.rstrip("/")
         self.lateness_ms = lateness_ms
+        self.outputs = outputs
+
+    def _arrivals(self, spark: SparkSession, dates: list[dt.date]) -> DataFrame | None:
+        """Stored first arrivals of the given days."""
+        root = f"{self.state_dir}/first_arrivals"
+        days = [path for path in (f"{root}/date={day}" for day in dates) if path_exists(spark, path)]
+        return spark.read.option("basePath", root).parquet(*days) if days else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         root = self.state_dir
         rows = batch.select(*POINT_COLUMNS).persist()
+        firsts = None
         try:
-            # One pass over the batch: its greatest point time and the days it touches
-            # (a handful per batch), used to prune the earlier stores by partition.
+            # One pass over the batch: where it begins and the days it touches.
             summary = rows.agg(
-                F.max("timestamp").alias("feed_max"), F.collect_set(epoch_to_date("timestamp")).alias("dates")
+                F.min("received_at").alias("start"), F.collect_set(epoch_to_date("timestamp")).alias("dates")
             ).first()
-            if summary["feed_max"] is None:
+            if not summary["dates"]:
                 return
-            dates = list(summary["dates"])
             firsts = first_arrivals(rows).withColumn("date", epoch_to_date("timestamp"))
-            earlier = _store(spark, root, "first_arrivals")
+            earlier = self._arrivals(spark, summary["dates"])
             if earlier is not None:
-                seen = earlier.where((F.col("batch") < batch_id) & F.col("date").isin(dates)).select(
-                    "coin_id", "timestamp"
-                )
+                seen = earlier.where(F.col("batch") < batch_id).select("coin_id", "timestamp")
                 firsts = firsts.join(seen, ["coin_id", "timestamp"], "left_anti")
             firsts = firsts.persist()
-            firsts.write.mode("overwrite").partitionBy("date").parquet(f"{root}/first_arrivals/batch={batch_id}")
-
-            feed = _store(spark, root, "feed_max")
-            prior = None
-            if feed is not None:
-                prior = feed.where(F.col("batch") < batch_id).agg(F.max("feed_max")).first()[0]
-            spark.createDataFrame([(summary["feed_max"],)], "feed_max bigint").write.mode("overwrite").parquet(
+            firsts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("date", "batch").parquet(f"{root}/first_arrivals")
+            rows.groupBy("received_at").agg(F.max("timestamp").alias("feed_max")).write.mode("overwrite").parquet(
                 f"{root}/feed_max/batch={batch_id}"
             )
-
-            late = (
-                feed_max_before(rows, firsts, prior)
-                .where(F.col("timestamp") < F.col("_feed_max") - F.lit(self.lateness_ms))
-                .select("coin_id", "timestamp", "poll_id", "received_at", (F.col("_feed_max") - F.col("timestamp")).alias("lateness_ms"))
-            )
-            late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
-
-            touched = firsts.select("coin_id", floor_to_hour("timestamp").alias("hour_ts")).distinct()
-            all_firsts = spark.read.option("basePath", f"{root}/first_arrivals").parquet(f"{root}/first_arrivals")
-            hours = all_firsts.where((F.col("batch") <= batch_id) & F.col("date").isin(dates)).withColumn(
-                "hour_ts", floor_to_hour("timestamp")
-            ).join(touched, ["coin_id", "hour_ts"], "left_semi")
-            bars = bar_aggregates(hours.select("coin_id", "timestamp", "price", "market_cap", "volume"), ["coin_id"])
-            bars.write.mode("overwrite").parquet(f"{root}/bars/batch={batch_id}")
-
-            w = Window.partitionBy("coin_id").orderBy(F.col("timestamp").desc())
-            latest = (
-                firsts.where(F.col("price").isNotNull())
-                .withColumn("_rn", F.row_number().over(w))
-                .where(F.col("_rn") == 1)
-                .select("coin_id", "timestamp", "price", "received_at")
-            )
-            latest.write.mode("overwrite").parquet(f"{root}/latest/batch={batch_id}")
-            firsts.unpersist()
+            results = {"late": self._late, "bars": self._bars, "latest": self._latest}
+            for name in self.outputs:
+                result = results[name](firsts, batch_id, summary)
+                result.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
         finally:
+            if firsts is not None:
+                firsts.unpersist()
             rows.unpersist()
 
+    def _late(self, firsts: DataFrame, batch_id: int, summary: Row) -> DataFrame:
+        """First arrivals too far behind the feed; a landing time that the batch before began counts as one."""
+        feed = _store(firsts.sparkSession, self.state_dir, "feed_max").where(F.col("batch") <= batch_id)
+        start = F.lit(summary["start"]).cast("timestamp_ntz")
+        prior = feed.where(F.col("received_at") < start).agg(F.max("feed_max")).first()[0]
+        return (
+            feed_max_before(feed.where(F.col("received_at") >= start), firsts, prior)
+            .where(F.col("timestamp") < F.col("_feed_max") - F.lit(self.lateness_ms))
+            .select("coin_id", "timestamp", "poll_id", "received_at", (F.col("_feed_max") - F.col("timestamp")).alias("lateness_ms"))
+        )
+
+    def _bars(self, firsts: DataFrame, batch_id: int, summary: Row) -> DataFrame:
+        """Bars of every hour that the batch adds a point to, from all points of the hour so far."""
+        touched = firsts.select("coin_id", floor_to_hour("timestamp").alias("hour_ts")).distinct()
+        points = self._arrivals(firsts.sparkSession, summary["dates"]).where(F.col("batch") <= batch_id)
+        hours = points.withColumn("hour_ts", floor_to_hour("timestamp")).join(touched, ["coin_id", "hour_ts"], "left_semi")
+        return bar_aggregates(hours.select("coin_id", "timestamp", "price", "market_cap", "volume"), ["coin_id"])
+
+    def _latest(self, firsts: DataFrame, batch_id: int, summary: Row) -> DataFrame:
+        """Each coin's newest priced point of the batch."""
+        w = Window.partitionBy("coin_id").orderBy(F.col("timestamp").desc())
+        return (
+            firsts.where(F.col("price").isNotNull())
+            .withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1)
+            .select("coin_id", "timestamp", "price", "received_at")
+        )
+
 
 def run_tick_stream(
     spark: SparkSession,
@@ -166,18 +186,22 @@ def run_tick_stream(
     state_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    outputs: tuple[str, ...] = OUTPUTS,
 ) -> None:
     """Process every file landed so far in ``feed_path`` and stop (``availableNow``).
 
     Calling it again with the same ``checkpoint`` resumes after the last
-    completed batch: files already processed are not read again.
+    completed batch: files already processed are not read again. A batch takes
+    ``max_files_per_trigger`` files, or :data:`BATCH_BYTES` of them; either only spreads the work.
     """
     reader = spark.readStream.schema(schemas.MARKET_TICKS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     query = (
         reader.parquet(stream_path(spark, feed_path))
-        .writeStream.foreachBatch(TickFeedProcessor(state_dir))
+        .writeStream.foreachBatch(TickFeedProcessor(state_dir, outputs=outputs))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
