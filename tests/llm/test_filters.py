@@ -46,6 +46,20 @@ def test_common_lines_go_and_copies_stay(spark):
     assert all(notice not in t for t in cleaned.values()) and cleaned[35] == texts[35]
 
 
+def test_common_passages_go_beside_many_near_copies(spark):
+    # Made-up pages: a notice of three lines, alone, under different texts and in near copies of one text.
+    draw = np.random.default_rng(7)
+    words = lambda n: " ".join("".join(draw.choice(list("abcdefghij"), 6)) for _ in range(n))
+    notice = [words(9), words(7), words(8)]
+    base = [words(20) for _ in range(8)]
+    pages = ["\n".join([words(30), words(30), *notice]) for _ in range(30)]
+    copies = ["\n".join([*base[: i % 8], f"{base[i % 8]} {words(1)}", *base[i % 8 + 1 :], *notice]) for i in range(300)]
+    bare = ["\n".join([words(3), *notice * 3]) for _ in range(3)]
+    texts = pages + copies + bare
+    cleaned = {r.doc_id: r.text for r in quality_rules.clean(frame(spark, texts)).collect()}
+    assert cleaned == {i: t.removesuffix("\n" + "\n".join(notice)) for i, t in enumerate(pages + copies)}
+
+
 def test_resampling_rejects_junk(spark):
     good = [PROSE.format(i) + f" {i * 7919}" for i in range(200)]
     docs = frame(spark, good + ["!!" * 400] * 20 + [None, "", "a"])

@@ -3,9 +3,9 @@
 Menus, notices and licences come back line by line in many documents of a host.
 Each line, with case, digits and outer white space evened out, is hashed; lines found in more
 documents than the limit are common and are removed, and a document of which little
-remains is rejected. Copies of one document also share their lines, but there a
-line keeps its neighbours. So a line is common only if both the line before it and
-the one after it differ in nearly every document that has it.
+remains is rejected. Near copies of one document also share their lines, so they count
+once: a text that consists mostly of word sequences found in several others is known by
+the first of those in hash order, which is the same in nearly all copies.
 
 All steps are DataFrame functions.
 """
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.session import work_dir
+
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
@@ -22,8 +24,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Documents of a host that may share a line.
 MAX_DOCUMENTS = 20
-#: Of the documents with a line, the share that must have different lines before it, and after it, for it to be common.
-MIN_SURROUNDINGS = 0.8
+#: Three-word windows by which texts are compared: those of a text with the smallest hashes.
+SKETCH_WINDOWS = 32
+#: Share of these that other texts have too, from which on a text counts as a near copy.
+MIN_SHARED = 0.7
 #: Share of its characters that a document must keep.
 MIN_LEFT = 0.3
 
@@ -81,33 +85,64 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return _repeated_words(docs).drop("_trimmed", "_words", "_lines")
 
 
+def _even(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), "[1-9]", "0")
+
+
 def _even_lines(text: Column) -> Column:
     """Hashes of the text's lines, the same for lines that differ only in case, digits or outer white space."""
-    return F.transform(F.split(F.regexp_replace(F.lower(text), "[1-9]", "0"), "\n", -1), lambda line: F.xxhash64(_trimmed(line)))
+    return F.transform(F.split(_even(text), "\n", -1), lambda line: F.xxhash64(_trimmed(line)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line with a word: ``_hash``, its place ``_at``, its neighbours ``_before`` and ``_after``, and its characters ``_n``.
-
-    A document's edge counts as a neighbour of its own.
-    """
+    """A row for each line with a word: ``_hash``, its place ``_at`` and its characters ``_n``."""
     docs = docs.withColumn("_text", F.regexp_replace(_trimmed(F.col("_text")), r"\n[\x20\x09-\x0D]+", "\n"))
     docs = docs.withColumn("_hashes", _even_lines(F.col("_text"))).withColumn("_split", F.split("_text", "\n", -1))
-    beside = lambda i: F.coalesce(F.get("_hashes", i), F.col("_key"))
-    line = lambda h, i: F.struct(
-        h.alias("_hash"), i.alias("_at"), beside(i - 1).alias("_before"), beside(i + 1).alias("_after"), F.length(_trimmed(F.get("_split", i))).alias("_n")
-    )
+    line = lambda h, i: F.struct(h.alias("_hash"), i.alias("_at"), F.length(_trimmed(F.get("_split", i))).alias("_n"))
     return docs.select("_host", "_id", "_key", F.inline(F.transform("_hashes", line))).where("_n > 0")
 
 
-def common_lines(lines: DataFrame) -> DataFrame:
-    """``_host`` and ``_hash`` of the lines in too many documents; exact copies count as one document."""
-    places = lines.groupBy("_host", "_hash", "_key").agg(F.min("_before").alias("_before"), F.min("_after").alias("_after"))
-    found = places.groupBy("_host", "_hash").agg(
-        F.count("*").alias("_documents"), F.count_distinct("_before").alias("_befores"), F.count_distinct("_after").alias("_afters")
-    )
-    varied = F.least("_befores", "_afters") >= MIN_SURROUNDINGS * F.col("_documents")
-    return found.where((F.col("_documents") > MAX_DOCUMENTS) & varied).select("_host", "_hash")
+def _sketches(docs: DataFrame) -> DataFrame:
+    """``_doc`` (a hash of host and text) and ``_sketch`` (the smallest hashes of host and three-word window) of each distinct text."""
+    after = lambda n: F.slice("_hashes", n + 1, F.greatest(F.size("_hashes") - n, F.lit(0)))
+    count = F.greatest(F.size("_hashes") - 2, F.lit(0))
+    steps = {
+        "_doc": F.xxhash64("_host", "_key"),
+        "_hashes": F.transform(F.split(_trimmed(_even(F.col("_text"))), WORD_BREAKS), lambda w: F.xxhash64(w)),
+        "_windows": F.slice(F.arrays_zip("_hashes", after(1), after(2)), F.lit(1), count),
+        "_sketch": F.slice(F.array_distinct(F.sort_array(F.transform("_windows", lambda w: F.xxhash64("_host", w)))), 1, SKETCH_WINDOWS),
+    }
+    for name, step in steps.items():
+        docs = docs.withColumn(name, step)
+    return docs.select("_doc", "_sketch").dropDuplicates(["_doc"])
+
+
+def _near_copies(sketches: DataFrame) -> DataFrame:
+    """``_doc`` and ``_group`` of the texts that consist mostly of windows of others; near copies share their group."""
+    windows = sketches.select("_doc", F.explode("_sketch").alias("_window"))
+    shared = windows.groupBy("_window").count().where(2 * F.col("count") > MAX_DOCUMENTS).select(F.col("_window").alias("_shared"))
+    found = windows.join(shared, F.expr("_window = _shared"), "left").groupBy("_doc")
+    found = found.agg(F.min("_shared").alias("_group"), (F.count("_shared") / F.count("*")).alias("_share"))
+    return found.where(F.col("_share") >= MIN_SHARED).select("_doc", "_group")
+
+
+def common_lines(docs: DataFrame) -> DataFrame:
+    """Every place of a line that too many documents of its host share, with the columns of :func:`_lines`; near copies count as one document."""
+    spark = docs.sparkSession
+    folder = work_dir(spark, "common-lines")
+    lines = _lines(docs)
+    many = lines.select("_host", "_hash", "_key").distinct().groupBy("_host", "_hash").count().where(F.col("count") > MAX_DOCUMENTS)
+    many = many.select(F.col("_host").alias("_common_host"), F.col("_hash").alias("_common_hash"))
+    same_line = F.expr("_hash = _common_hash AND _host <=> _common_host")
+    lines.join(many, same_line, "left_semi").write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    holders = lines.select("_host", "_hash", F.xxhash64("_host", "_key").alias("_doc")).distinct()
+    _sketches(docs).join(holders.select("_doc").distinct(), "_doc", "left_semi").write.parquet(f"{folder}/sketches")
+    copies = _near_copies(spark.read.parquet(f"{folder}/sketches"))
+    counted = holders.join(copies, "_doc", "left").select("_host", "_hash", F.coalesce("_group", "_doc").alias("_group")).distinct()
+    common = counted.groupBy("_host", "_hash").count().where(F.col("count") > MAX_DOCUMENTS)
+    common = common.select(F.col("_host").alias("_common_host"), F.col("_hash").alias("_common_hash"))
+    return lines.join(common, same_line, "left_semi")
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
@@ -119,9 +154,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """
     host, name, text = F.col(host_column), F.col(id_column), F.coalesce(text_column, F.lit(""))
     keys = {"_host": host, "_id": name, "_key": F.xxhash64(text)}
-    lines = _lines(docs.select(*[v.alias(k) for k, v in keys.items()], text.alias("_text")))
-    common = common_lines(lines).select(F.col("_host").alias("_common_host"), F.col("_hash").alias("_common_hash"))
-    hits = lines.join(common, F.expr("_hash = _common_hash AND _host <=> _common_host")).dropDuplicates(["_host", "_id", "_key", "_at"])
+    hits = common_lines(docs.select(*[v.alias(k) for k, v in keys.items()], text.alias("_text"))).dropDuplicates(["_host", "_id", "_key", "_at"])
     hits = hits.groupBy("_host", "_id", "_key").agg(F.sum("_n").alias("_common"), F.collect_set("_hash").alias("_common_lines"))
     hits = hits.withColumnsRenamed({k: f"{k}_hit" for k in keys})
     measured = measure(docs, text_column).withColumns(keys | {"_chars": F.length(text)})
