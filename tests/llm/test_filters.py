@@ -70,6 +70,13 @@ def test_resampling_rejects_junk(spark):
     assert resampling.resample(docs.limit(0), labels).count() == 0
 
 
+def test_resampling_rejects_insults_in_well_written_text(spark):
+    # Made-up insults.
+    texts = [PROSE.format(i) for i in range(200)] + [f"You are a pathetic clown and a worthless moron, number {i} of all idiots" for i in range(60)]
+    labels = spark.createDataFrame([(i, 1, int(i >= 200)) for i in range(0, 260, 2)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in resampling.resample(frame(spark, texts), labels).where("kept").collect()} == set(range(200))
+
+
 def test_kth_largest_with_ties(spark):
     values = [3.0, 1.0, 1.0, 2.5, 2.5, 2.5, -7.0, 1e9]
     scores = spark.createDataFrame([(v,) for v in values], "x double")

@@ -105,13 +105,17 @@ def kth_largest(scores: DataFrame, column: str, k: int) -> float:
 def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, labelled: int = LABELLED) -> DataFrame:
     """``doc_id``, ``text_key``, ``log_weight``, ``score`` (with noise) and ``kept`` of every row of ``docs``.
 
-    The good model learns from the documents that ``labels`` (``doc_id``, ``quality``) calls 1, at most ``labelled`` of
-    them; the raw one from all. ``share`` of the documents are drawn; by default as many as
+    The good model learns from the documents that ``labels`` (``doc_id``, ``quality``, perhaps ``toxic``) calls 1 and not toxic, at most
+    ``labelled`` of them; the raw one from all. ``share`` of the documents are drawn; by default as many as
     the good model explains no worse, give or take :data:`LEAST_LOG_WEIGHT`. Texts of fewer than two characters weigh 1. Without good
     labels all documents weigh 1. Rows that tie at the limit are all kept.
     """
     spark = docs.sparkSession
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    fine = F.col("quality") == 1
+    if "toxic" in labels.columns:
+        fine = fine & ~F.col("toxic").eqNullSafe(1)
+    marks = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.bool_and(F.coalesce(fine, F.lit(False))).alias("good"))
+    good = marks.where("good").select("doc_id")
     good = good.orderBy(F.xxhash64("doc_id")).limit(labelled).withColumn("good", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
     counts = bucket_counts(marked)
