@@ -77,6 +77,14 @@ def test_resampling_rejects_insults_in_well_written_text(spark):
     assert {r.doc_id for r in resampling.resample(frame(spark, texts), labels).where("kept").collect()} == set(range(200))
 
 
+def test_resampling_rejects_a_bad_passage_in_a_long_text(spark):
+    # Made-up insults.
+    long = [" ".join(PROSE.format(i * k) for k in range(1, 31)) for i in range(300)]
+    texts = [f"{t[:1500]} you pathetic worthless clown {t[1500:]}" if i % 5 == 0 else t for i, t in enumerate(long)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in resampling.resample(frame(spark, texts), labels).where("kept").collect()} == {i for i in range(300) if i % 5}
+
+
 def test_kth_largest_with_ties(spark):
     values = [3.0, 1.0, 1.0, 2.5, 2.5, 2.5, -7.0, 1e9]
     scores = spark.createDataFrame([(v,) for v in values], "x double")

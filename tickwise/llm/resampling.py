@@ -4,6 +4,10 @@ Both models draw character n-grams independently, hashed into a fixed number of
 buckets, so each is a table of bucket counts. A document's weight is the ratio
 of its probabilities under the two. Adding Gumbel noise to the logarithms and taking
 the largest sums draws documents in proportion to their weights, without replacement.
+
+A short bad passage hardly moves the weight of a long text. So each passage is weighed too,
+and a text whose worst one is below a limit weighs nothing. The limit is the one that best
+parts good from bad among labelled documents that the model has not learnt from.
 """
 
 from __future__ import annotations
@@ -18,17 +22,24 @@ from pyspark.sql import functions as F
 from tickwise.llm.simhash import text_key
 from tickwise.session import work_dir
 
-BUCKETS = 1 << 16
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
 #: Characters (bytes) of an n-gram.
-ORDERS = (2, 4)
-#: Labelled documents that the model of good text learns from, at most.
+ORDERS = (4, 8)
+#: Labelled documents that the model of good text learns from, at most, and as many of either kind that set the limit.
 LABELLED = 100_000
+#: One in so many labelled documents is held out to set the limit.
+HELD_OUT = 5
+#: Bytes at which the n-grams of a passage begin.
+PASSAGE = 24
 #: N-grams of a text that count in full; they depend on each other, so more of them say little more.
 EVIDENCE = 200
 #: N-grams added to a bucket on both sides, so that rare ones tell nothing either way.
 PRIOR = 10.0
-#: Logarithm of the least weight that counts as good by default: the few n-grams of a short text prove little.
+#: Logarithm of the least weight of a passage where no labelled documents can tell.
 LEAST_LOG_WEIGHT = -30.0
+#: Added to the logarithm of a text's weight if a passage is below the limit; more than any text reaches.
+NOTHING = -10_000.0
 SEED = 11
 
 
@@ -37,7 +48,7 @@ def ngram_buckets(data: np.ndarray, order: int) -> np.ndarray:
     code = data[: len(data) - order + 1].astype(np.uint64)
     for k in range(1, order):
         code = code << np.uint64(8) | data[k : len(data) - order + 1 + k]
-    return ((code + np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
+    return ((code + np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def _texts(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -62,7 +73,8 @@ def bucket_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                                 np.add.at(counts[row], ngram_buckets(data, order), 1)
                             else:
                                 counts[row] += found
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])], ["bucket", "good", "raw"])
+        used = np.flatnonzero(counts[1])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["bucket", "good", "raw"])
 
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), "good").mapInArrow(run, "bucket bigint, good bigint, raw bigint")
     totals = rows.groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("raw").alias("raw")).toPandas()  # a row for each bucket
@@ -102,44 +114,73 @@ def kth_largest(scores: DataFrame, column: str, k: int) -> float:
     return high
 
 
+def weigh(data: np.ndarray, ratios: np.ndarray) -> tuple[float, float]:
+    """Logarithms of the weights of a whole text, scaled to :data:`EVIDENCE`, and of its worst passage."""
+    at, number = np.zeros(len(data) + 1), 0
+    for order in ORDERS:
+        if len(data) >= order:
+            found = ratios[ngram_buckets(data, order)]
+            at[1 : len(found) + 1] += found
+            number += len(found)
+    sums = np.cumsum(at)
+    worst = (sums[PASSAGE:] - sums[:-PASSAGE]).min() if len(data) > PASSAGE else sums[-1]
+    return float(sums[-1]) * min(1.0, EVIDENCE / max(1, number)), float(worst)
+
+
+def best_limit(worst: np.ndarray, good: np.ndarray) -> float:
+    """The limit with the greatest share of bad texts below it less that of good ones; halfway between two texts."""
+    if good.all() or not good.any():
+        return LEAST_LOG_WEIGHT
+    order = np.argsort(worst)
+    worst, good = worst[order], good[order]
+    gain = np.cumsum(np.where(good, -1 / good.sum(), 1 / (~good).sum()))
+    gain[:-1][worst[:-1] == worst[1:]] = 0  # no limit parts equal texts
+    best = int(np.argmax(gain[:-1]))
+    return float(worst[best] + worst[best + 1]) / 2 if gain[best] > 0 else LEAST_LOG_WEIGHT
+
+
 def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, labelled: int = LABELLED) -> DataFrame:
     """``doc_id``, ``text_key``, ``log_weight``, ``score`` (with noise) and ``kept`` of every row of ``docs``.
 
     The good model learns from the documents that ``labels`` (``doc_id``, ``quality``, perhaps ``toxic``) calls 1 and not toxic, at most
-    ``labelled`` of them; the raw one from all. ``share`` of the documents are drawn; by default as many as
-    the good model explains no worse, give or take :data:`LEAST_LOG_WEIGHT`. Texts of fewer than two characters weigh 1. Without good
-    labels all documents weigh 1. Rows that tie at the limit are all kept.
+    ``labelled`` of them; the raw one from all. ``share`` of the documents are drawn, by default all without a bad passage; those
+    with one never are. Texts shorter than an n-gram weigh 1. Without good labels all documents weigh 1. Rows that tie at
+    the limit are all kept.
     """
     spark = docs.sparkSession
     fine = F.col("quality") == 1
     if "toxic" in labels.columns:
         fine = fine & ~F.col("toxic").eqNullSafe(1)
     marks = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.bool_and(F.coalesce(fine, F.lit(False))).alias("good"))
-    good = marks.where("good").select("doc_id")
-    good = good.orderBy(F.xxhash64("doc_id")).limit(labelled).withColumn("good", F.lit(True))
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(HELD_OUT)) == 0
+    first = lambda rows: rows.orderBy(F.xxhash64("doc_id")).limit(labelled)
+    good = first(marks.where(F.col("good") & ~held_out))
+    held = first(marks.where(F.col("good") & held_out)).unionByName(first(marks.where(~F.col("good"))))
     marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
     counts = bucket_counts(marked)
     ratios = log_ratios(*counts) if counts[0].any() else np.zeros(BUCKETS)
 
-    def weigh(data: np.ndarray) -> float:
-        grams = [ngram_buckets(data, n) for n in ORDERS if len(data) >= n]
-        number = sum(map(len, grams))
-        return sum(float(ratios[g].sum()) for g in grams) * min(1.0, EVIDENCE / max(1, number))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = [weigh(data) for data in _texts(batch.column(2))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(weights, pa.float64())], ["doc_id", "text_key", "log_weight"])
+            weights = np.array([weigh(data, ratios) for data in _texts(batch.column(2))]).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(weights[:, 0]), pa.array(weights[:, 1])], ["doc_id", "text_key", "whole", "worst"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_key(), F.coalesce("text", F.lit("")).alias("text"))
-    scored = texts.mapInArrow(run, "doc_id bigint, text_key bigint, log_weight double")
     folder = work_dir(spark, "weights")
-    scored.withColumn("score", F.col("log_weight") + gumbel(F.struct("doc_id", "text_key"))).write.parquet(f"{folder}/scores")
-    scores = spark.read.parquet(f"{folder}/scores")
-    size, heavy = scores.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_LOG_WEIGHT)).first()
-    k = heavy if share is None else min(size, round(share * size))
-    limit = kth_largest(scores, "score", k) if k else float("inf")
-    return scores.withColumn("kept", F.col("score") >= limit)
+    texts.mapInArrow(run, "doc_id bigint, text_key bigint, whole double, worst double").write.parquet(f"{folder}/weights")
+    weights = spark.read.parquet(f"{folder}/weights")
+    known = weights.join(F.broadcast(held), "doc_id").select("worst", "good").toPandas()  # at most twice ``labelled`` documents
+    least = best_limit(known["worst"].to_numpy(np.float64), known["good"].to_numpy(bool))
+    passes = F.col("worst") >= least
+    scores = weights.withColumn("log_weight", F.col("whole") + F.when(passes, 0.0).otherwise(NOTHING))
+    scores = scores.withColumn("score", F.col("log_weight") + gumbel(F.struct("doc_id", "text_key")))
+    if share is None:
+        kept = passes
+    else:
+        size, good_ones = scores.agg(F.count("*"), F.count_if(passes)).first()
+        k = min(good_ones, round(share * size))
+        kept = F.col("score") >= (kth_largest(scores, "score", k) if k else float("inf"))
+    return scores.withColumn("kept", kept).drop("whole", "worst")
 
 
 def draw(docs: DataFrame, labels: DataFrame, share: float | None = None) -> DataFrame:
