@@ -150,6 +150,14 @@ def test_personal_data(spark):
     assert clean[1] == "note b from my customer number <email>, thanks" and clean[11] == "é <card>" and clean[7] is None
 
 
+def test_all_known_forms_reveal_identifiers(spark):
+    # Invented people, numbers and addresses.
+    known = ["anna.lind@mail.org", "+15551234567", "4041 8949 7460 8795", "+1 (988) 555-2485", "bo@web.de"]
+    texts = [f"Please note my member code {x} for later" for x in [*known, "QX-77-1234"]]
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(frame(spark, texts)).collect()}
+    assert spans[5] == [("context", 27, 37)] and all(len(spans[i]) == 1 for i in range(5))
+
+
 def test_secrets(spark):
     # Invented credentials.
     texts = [None, "", "Password = 'abcdef123456' token: short", "AKIA" + "Q" * 16 + " AKIAQ", "0123456789abcdef0 deadbeef", "-----BEGIN RSA PRIVATE KEY-----", "API_KEY=" + "x" * 12, "pass"]

@@ -2,7 +2,7 @@
 
 Mail and network addresses, card and phone numbers have forms of their own. They are also
 the seeds of a search for identifiers without one, such as customer numbers: the two words
-before a seed are a pattern, and what else the pattern introduces may be personal too.
+before its start are a pattern, and what else the pattern introduces may be personal too.
 Patterns and identifiers score each other in turns: a pattern by the share of what it
 introduces that is personal, an identifier by the patterns that introduce it. What sure patterns
 introduce is reported.
@@ -37,17 +37,26 @@ MIN_SCORE = 0.8
 ROUNDS = 3
 
 
-def _places(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` as (start, end, match, before): end exclusive, in code points; before: the text since the last match."""
+def _last_words(text: Column) -> Column:
+    """The end of ``text`` with its last words: in lower case, one space for other characters, and 0 for any number."""
+    words = F.substring_index(F.regexp_replace(F.lower(text), r"[\s\p{Punct}]+", " "), " ", -CONTEXT_WORDS - 1)
+    return F.regexp_replace(words, "[0-9]+", "0")
+
+
+def _places(text: Column, pattern: str, context: bool = False) -> Column:
+    """Matches of ``pattern`` as (start, end, hit, before): end exclusive, in code points; before: with ``context``, the last words before the match."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    pairs = F.zip_with(hits, F.slice(gaps, 1, F.greatest(F.size(hits), F.lit(0))), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
-    none = F.array().cast("array<struct<start: int, end: int, hit: string, gap: string>>")
+    words = _last_words if context else lambda part: F.lit("")
+    pair = lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap"), words(gap).alias("before"), words(hit).alias("words"))
+    pairs = F.zip_with(hits, F.slice(gaps, 1, F.greatest(F.size(hits), F.lit(0))), pair)
+    none = F.array().cast("array<struct<start: int, end: int, hit: string, before: string>>")
 
     def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
+        start = done["at"] + pair["gap"]
         end = start + F.length(pair["hit"])
-        place = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"), pair["gap"].alias("gap"))
+        before = pair["before"]
+        place = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
 
     return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("places")), add, lambda done: done["places"])
@@ -68,20 +77,25 @@ def _small_parts(address: Column) -> Column:
     return F.forall(F.split(address, r"\."), lambda p: F.regexp_replace(p, "^0+", "").rlike("^([0-9]{0,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"))
 
 
-def base_spans(text: Column) -> Column:
-    """Spans (kind, start, end) of the four forms, by kind and then by start."""
+def _known_places(text: Column, context: bool) -> list[tuple[str, Column]]:
+    """Each kind of the four forms with its places, as in :func:`_places`."""
     forms = [
         ("email", EMAIL, F.contains(text, F.lit("@")), lambda hit: F.lit(True)),
         ("ip", ADDRESS, text.rlike(r"[0-9]\.[0-9]"), _small_parts),
         ("card", CARD, text.rlike(r"[0-9][\x20-]?[0-9][\x20-]?[0-9]"), _passes_luhn),
         ("phone", PHONE, text.rlike(r"\+[0-9]"), lambda hit: F.length(_digits(hit)).between(8, 15)),
     ]
-    none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
-    spans = []
+    found = []
     for kind, pattern, possible, valid in forms:
-        found = F.transform(F.filter(_places(text, pattern), _on_hit(valid)), _as_span(kind))
-        spans.append(F.when(possible, found).otherwise(none))
-    return F.concat(*spans)
+        places = F.filter(_places(text, pattern, context), _on_hit(valid))
+        none = F.array().cast("array<struct<start: int, end: int, hit: string, before: string>>")
+        found.append((kind, F.when(possible, places).otherwise(none)))
+    return found
+
+
+def base_spans(text: Column) -> Column:
+    """Spans (kind, start, end) of the four forms, by kind and then by start."""
+    return F.concat(*[F.transform(places, _as_span(kind)) for kind, places in _known_places(text, context=False)])
 
 
 def _on_hit(valid: Callable[[Column], Column]) -> Callable[[Column], Column]:
@@ -93,18 +107,21 @@ def _as_span(kind: str) -> Callable[[Column], Column]:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Possible identifiers of ``docs`` (``_id``, ``_key``, ``_text``, ``_spans``) with a row each.
+    """Known personal data and possible identifiers outside it, of ``docs`` (``_id``, ``_key``, ``_text``), with a row each.
 
-    ``pattern`` is the two words before it in lower case, ``name`` the identifier, ``start`` and ``end`` its place;
-    ``seed`` tells that it lies in a known span.
+    ``pattern`` is the two words before it, as :func:`_last_words` writes them, ``name`` what stands there, ``start`` and
+    ``end`` its place; ``seed`` tells that it is known.
     """
-    places = F.when(F.col("_text").rlike("[0-9]"), _places(F.col("_text"), CANDIDATE))
-    found = docs.select("_id", "_key", "_spans", F.inline(places))
-    before = F.filter(F.split(F.lower(F.right("gap", F.lit(200))), r"[\s\p{Punct}]+"), lambda w: w != "")
-    seed = F.exists("_spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    found = found.select("_id", "_key", "start", "end", F.col("hit").alias("name"), before.alias("before"), seed.alias("seed"))
-    pattern = F.array_join(F.slice("before", -CONTEXT_WORDS, CONTEXT_WORDS), " ")
-    return found.where(F.size("before") >= CONTEXT_WORDS).withColumn("pattern", pattern).drop("before")
+    known = F.concat(*[places for _, places in _known_places(F.col("_text"), context=True)])
+    words = F.when(F.col("_text").rlike("[0-9]"), _places(F.col("_text"), CANDIDATE, context=True))
+    docs = docs.select("_id", "_key", known.alias("_known"), words.alias("_words"))
+    apart = lambda w: ~F.exists("_known", lambda k: (k["start"] < w["end"]) & (k["end"] > w["start"]))
+    marked = lambda places, seed: F.transform(places, lambda p: F.struct(*[p[k].alias(k) for k in ("start", "end", "hit", "before")], F.lit(seed).alias("seed")))
+    others = F.coalesce(marked(F.filter("_words", apart), False), F.array().cast("array<struct<start: int, end: int, hit: string, before: string, seed: boolean>>"))
+    found = docs.select("_id", "_key", F.inline(F.concat(marked("_known", True), others)))
+    before = F.filter(F.split("before", " "), lambda w: w != "")
+    found = found.select("_id", "_key", "start", "end", F.col("hit").alias("name"), before.alias("before"), "seed").where(F.size("before") >= CONTEXT_WORDS)
+    return found.withColumn("pattern", F.array_join(F.slice("before", -CONTEXT_WORDS, CONTEXT_WORDS), " ")).drop("before")
 
 
 def sure_patterns(found: DataFrame) -> DataFrame:
