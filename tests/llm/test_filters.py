@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickwise.llm import embeddings, personal_data, quality_rules, resampling, secrets, simhash
@@ -158,6 +159,19 @@ def test_all_known_forms_reveal_identifiers(spark):
     assert spans[5] == [("context", 27, 37)] and all(len(spans[i]) == 1 for i in range(5))
 
 
+def test_numbers_before_an_identifier_are_part_of_its_context(spark):
+    # Invented people, numbers and addresses.
+    known = [f"p{c}@mail.org" for c in "abcde"]
+    texts = [f"our customer 2024-05-0{i + 1} number {x}" for i, x in enumerate([*known, "QX-77-1234"])]
+    texts += [f"see invoice A1234{i}, {x}" for i, x in enumerate([*known, "B98765"])] + ["97.51.17.173 ueadoos 4041894974608795"]
+    docs = frame(spark, texts)
+    spans = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[5] == ["QX-77-1234"] and spans[11] == ["B98765"] and all(spans[i] == [known[i % 6]] for i in range(11) if i != 5)
+    text = F.col("text")
+    found = personal_data.candidates(docs.select(F.col("doc_id").alias("_id"), F.xxhash64(text).alias("_key"), text.alias("_text")))
+    assert found.where("_id = 12 AND seed").select("name", "pattern").collect() == [("4041894974608795", "0 ueadoos")]
+
+
 def test_secrets(spark):
     # Invented credentials.
     texts = [None, "", "Password = 'abcdef123456' token: short", "AKIA" + "Q" * 16 + " AKIAQ", "0123456789abcdef0 deadbeef", "-----BEGIN RSA PRIVATE KEY-----", "API_KEY=" + "x" * 12, "pass"]

@@ -48,6 +48,7 @@ def _places(text: Column, pattern: str, context: bool = False) -> Column:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     words = _last_words if context else lambda part: F.lit("")
+    joined = lambda a, b: words(F.concat(a, b))
     pair = lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap"), words(gap).alias("before"), words(hit).alias("words"))
     pairs = F.zip_with(hits, F.slice(gaps, 1, F.greatest(F.size(hits), F.lit(0))), pair)
     none = F.array().cast("array<struct<start: int, end: int, hit: string, before: string>>")
@@ -55,11 +56,12 @@ def _places(text: Column, pattern: str, context: bool = False) -> Column:
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + pair["gap"]
         end = start + F.length(pair["hit"])
-        before = pair["before"]
+        before = joined(done["words"], pair["before"])
         place = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
+        return F.struct(end.alias("at"), F.concat(done["places"], F.array(place)).alias("places"), joined(before, pair["words"]).alias("words"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("places")), add, lambda done: done["places"])
+    first = F.struct(F.lit(0).alias("at"), none.alias("places"), F.lit("").alias("words"))
+    return F.aggregate(pairs, first, add, lambda done: done["places"])
 
 
 def _digits(text: Column) -> Column:
