@@ -113,6 +113,14 @@ def test_token_totals_follow_changes_and_ignore_repeated_batches(spark, scratch)
     assert totals() == {("t", "en", "v1", 1, 6), ("s", "en", "v2", 1, 4), (None, "fr", "v1", 1, 1)}
 
 
+def test_equal_texts_without_ids_all_count(spark, scratch):
+    rows = [(None, "one two", "s"), (None, "one two", "s"), (None, "one two", "t"), (None, None, None), (1, "one two", "s"), (1, "one two", "s")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, source string, lang string")
+    token_counts.commit_batch(spark, scratch, "1", token_counts.count_tokens(docs, word_bpe.tokenizer_path(BYTES), "v1", keep_space=True))
+    n = len(ids(BYTES, "one two"))
+    assert {tuple(r) for r in token_counts.token_totals(spark, scratch).collect()} == {("s", "en", "v1", 3, 3 * n), ("t", "en", "v1", 1, n), (None, "en", "v1", 1, 0)}
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     assert word_bpe.digests(none, word_bpe.tokenizer_path(WORDS)).count() == 0

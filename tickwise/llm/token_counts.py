@@ -22,33 +22,37 @@ KEYS = ["source", "lang", "tokenizer"]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, version: str, keep_space: bool) -> DataFrame:
-    """``doc_key``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of every row of ``docs``.
+    """``doc_key``, ``source``, ``lang``, ``tokenizer``, ``n_tokens`` and ``unnamed`` of every row of ``docs``.
 
-    The key is the ``doc_id`` as text, or a digest of the text where there is no id. A null text has no tokens.
+    The key is the ``doc_id`` as text; ``unnamed`` rows have no id, and a digest of text, source and language is their key. A null text has no tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer)
         for batch in batches:
-            counts = pa.array([len(ids) // 4 for ids in table.encode(batch.column(3))], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([version] * batch.num_rows), counts], ["doc_key", *KEYS, "n_tokens"])
+            counts = pa.array([len(ids) // 4 for ids in table.encode(batch.column(4))], pa.int64())
+            columns = [*batch.columns[:3], pa.array([version] * batch.num_rows, pa.string()), counts, batch.column(3)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_key", *KEYS, "n_tokens", "unnamed"])
 
-    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text-"), F.sha1(F.coalesce("text", F.lit("")))))
-    return docs.select(key.alias("doc_key"), "source", "lang", split_words("text", keep_space)).mapInArrow(run, "doc_key string, source string, lang string, tokenizer string, n_tokens bigint")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text-"), F.sha1(F.to_json(F.struct(F.coalesce("text", F.lit("")).alias("text"), "source", "lang")))))
+    rows = docs.select(key.alias("doc_key"), "source", "lang", F.isnull("doc_id").alias("unnamed"), split_words("text", keep_space))
+    return rows.mapInArrow(run, "doc_key string, source string, lang string, tokenizer string, n_tokens bigint, unnamed boolean")
 
 
 def commit_batch(spark: SparkSession, root: str, batch: str, changes: DataFrame) -> bool:
     """Apply ``changes`` to the ledger at ``root``; False if the batch was committed before.
 
-    ``changes`` has the columns of :func:`count_tokens`: a count inserts or revises a document, a null
+    ``changes`` has the columns of :func:`count_tokens`, perhaps without ``unnamed``: a count inserts or revises a document, a null
     ``n_tokens`` deletes it for that tokenizer. If a batch names a document twice, the greater count holds
-    and a count goes before a deletion. Deleting an unknown document changes nothing.
+    and a count goes before a deletion; unnamed rows with one key are so many documents and add up. Deleting an unknown document changes nothing.
     """
     if batch in complete_versions(spark, f"{root}/totals"):
         return False
-    new = changes.groupBy("doc_key", "tokenizer").agg(F.max(F.struct(F.col("n_tokens"), F.col("source"), F.col("lang"))).alias("new"))
-    new = new.select("doc_key", "tokenizer", "new.*")
-    come = new.where("n_tokens IS NOT NULL").select("doc_key", *KEYS, F.lit(1).cast("bigint").alias("docs"), F.col("n_tokens").alias("tokens"))
+    unnamed = F.col("unnamed") if "unnamed" in changes.columns else F.lit(False)
+    greatest = F.max(F.struct(F.col("n_tokens"), F.col("source"), F.col("lang"))).alias("new")
+    new = changes.groupBy("doc_key", "tokenizer").agg(greatest, F.count(F.when(unnamed, F.col("n_tokens"))).alias("copies"))
+    new = new.select("doc_key", "tokenizer", "new.*", F.greatest("copies", F.lit(1)).alias("docs"))
+    come = new.where("n_tokens IS NOT NULL").select("doc_key", *KEYS, "docs", (F.col("docs") * F.col("n_tokens")).alias("tokens"))
     ledger = _committed(spark, root, "ledger")
     if ledger is not None:
         held = ledger.join(new.select("doc_key", "tokenizer"), ["doc_key", "tokenizer"], "left_semi")
