@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import embeddings, packing, personal_data, quality_rules, resampling, secrets, simhash, token_counts, token_store, word_bpe
+from tickwise.llm import (
+    embeddings,
+    filter_audit,
+    packing,
+    passages,
+    personal_data,
+    quality_rules,
+    resampling,
+    search,
+    secrets,
+    simhash,
+    token_counts,
+    token_store,
+    word_bpe,
+)
 from tickwise.session import work_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -97,3 +111,21 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [r.name for r in secrets.BASE_RULES]
     found = secrets.find_secrets(_documents(spark, data_dir))
     return found.select("doc_id", *_counts(kinds), F.sha2(_joined(_of(*kinds)), 256).alias("base_sha256"), _joined("spans").alias("spans"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from every document because an earlier one has the same passage, and a digest of what is left."""
+    left = passages.remove_repeated_passages(_documents(spark, data_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "longest")
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source in each order that they could run in."""
+    audit = filter_audit.audit_filters(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    counts = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
+    return audit.select("part", "filter_order", "step", *counts)
+
+
+def documents_like_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search.rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
