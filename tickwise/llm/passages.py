@@ -3,9 +3,8 @@
 A window of words can only occur in two documents if everything inside it does. So the
 search begins with half-length windows, of which each whole window is known by the one with the smallest
 hash. Whole windows are built only where that half occurs in several documents; those found in
-several documents are joined with the window right behind them to twice the length, and so on,
-until no candidates are left. The first whole length decides what is removed; the further ones tell how long
-the repeated passages are.
+several documents are joined with those behind them to twice the length, and so on, until no candidates are
+left. The first whole length decides what is removed; the further ones tell how long the repeated passages are.
 
 Copies of a text are set aside first, as all of their windows begin in the first document with the text.
 """
@@ -22,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.stored import stored
+from tickwise.llm.stored import remove_stored, stored
 from tickwise.session import work_dir
 
 WINDOW = 13
@@ -137,49 +136,64 @@ def _halves(texts: DataFrame, n: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, n: int) -> DataFrame:
-    """``a`` and ``b`` (hashes), ``doc``, ``key`` and ``at`` (the first word) of the windows of ``texts`` that are known by one of its ``halves``."""
+    """``a`` and ``b`` (hashes), ``doc``, ``key``, ``at`` (the first word) of the windows of ``texts`` that are known by one of its ``halves``.
+
+    Where a text's windows begin to be known by another half, ``turn`` counts these places; elsewhere it is null.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared = np.unique(batch.column(3).flatten().to_numpy(zero_copy_only=False))
             for found in _windows_of(batch.column(2), n):
+                turns = np.ones(len(found.row), bool)
+                turns[1:] = (found.half[1:] != found.half[:-1]) | (found.row[1:] != found.row[:-1])
                 chosen = np.isin(found.half.view(np.int64), shared)
                 hashes = [window_hashes(found.words[k], n, k)[found.start[chosen]].view(np.int64) for k in (0, 1)]
                 row = pa.array(found.row[chosen])
-                ids = [batch.column(0).take(row), batch.column(1).take(row), pa.array(found.at[chosen].astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, hashes), *ids], ["a", "b", "doc", "key", "at"])
+                turn = pa.array(np.cumsum(turns)[chosen].astype(np.int32), mask=~turns[chosen])
+                ids = [batch.column(0).take(row), batch.column(1).take(row), pa.array(found.at[chosen].astype(np.int32)), turn]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, hashes), *ids], ["a", "b", "doc", "key", "at", "turn"])
 
-    return texts.mapInArrow(run, "a bigint, b bigint, doc bigint, key bigint, at int")
+    return texts.mapInArrow(run, "a bigint, b bigint, doc bigint, key int, at int, turn int")
 
 
 def _repeated(windows: DataFrame, path: str) -> DataFrame:
-    """The rows of ``windows`` found in several documents, with ``least``, the smallest id among these."""
-    windows = stored(windows, f"{path}-candidates")
-    documents = windows.groupBy("a", "b").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
-    return stored(windows.join(documents.drop("most"), ["a", "b"]), path)
+    """The rows of ``windows`` found in several documents; ``later`` tells whether one of these has a smaller id."""
+    candidates = stored(windows, f"{path}-candidates")
+    documents = candidates.groupBy("a", "b").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
+    found = candidates.join(documents.drop("most"), ["a", "b"]).withColumn("later", F.col("least") < F.col("doc")).drop("least")
+    turning = {name: F.when(F.col("turn").isNotNull(), F.col(name)) for name in ("a", "b")}  # only these are extended
+    found = stored(found.withColumns(turning), path)
+    remove_stored(candidates, f"{path}-candidates")
+    return found
 
 
-def _doubled(level: DataFrame, n: int) -> DataFrame:
-    """Windows of twice the length ``n``, where both halves are repeated."""
-    behind = level.select("doc", "key", (F.col("at") - n).alias("at"), F.col("a").alias("a2"), F.col("b").alias("b2"))
-    whole = [F.xxhash64("a", "a2").alias("a"), F.xxhash64("b2", "b").alias("b")]
-    return level.join(behind, ["doc", "key", "at"]).select(*whole, "doc", "key", "at")
+def _doubled(level: DataFrame, turns: int) -> DataFrame:
+    """Windows over twice as many ``turns``, where both halves are repeated."""
+    behind = level.select("doc", "key", (F.col("turn") - turns).alias("turn"), *[F.col(c).alias(f"{c}_behind") for c in ("a", "b", "at", "length")])
+    gap = F.col("at_behind") - F.col("at")
+    whole = [F.xxhash64("a", "a_behind", gap).alias("a"), F.xxhash64("b_behind", gap, "b").alias("b")]
+    return level.join(behind, ["doc", "key", "turn"]).select(*whole, "doc", "key", "at", "turn", (gap + F.col("length_behind")).alias("length"))
 
 
-def repeated_windows(texts: DataFrame, path: str, n: int = WINDOW) -> DataFrame:
-    """``doc``, ``key``, ``at`` and ``length`` of every window of ``texts`` (``doc``, ``key``, ``text``) that a document with a smaller id has too.
+def repeated_windows(texts: DataFrame, folder: str, n: int = WINDOW) -> tuple[DataFrame, DataFrame]:
+    """The ``n``-word windows of ``texts`` (``doc``, ``key``, ``text``) that a document with a smaller id has too, and how long they go on.
 
-    The lengths are ``n`` words, twice ``n``, and so on.
+    The first table has ``doc``, ``key`` and ``at`` (the first word) of each; the second ``doc``, ``key`` and ``longest``. Beyond ``n`` words,
+    windows reach from one turn to another and double the number of turns, so ``longest`` may miss the ends of a passage.
     """
-    halves = stored(_halves(texts, n), f"{path}/halves")
+    halves = stored(_halves(texts, n), f"{folder}/halves")
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    found = halves.join(shared, "half", "left_semi").groupBy("doc").agg(F.collect_list("half").alias("halves"))
-    level, length, levels = _repeated(_candidates(texts.join(found, "doc"), n), f"{path}/{n}"), n, []
-    while not levels or not level.isEmpty():
-        levels.append(level.where("least < doc").select("doc", "key", "at", F.lit(length).alias("length")))
-        level = _repeated(_doubled(level, length), f"{path}/{2 * length}")
-        length *= 2
-    return functools.reduce(DataFrame.unionByName, levels)
+    found = stored(halves.join(shared, "half", "left_semi").groupBy("doc").agg(F.collect_list("half").alias("halves")), f"{folder}/shared")
+    remove_stored(halves, f"{folder}/halves")
+    first = _repeated(_candidates(texts.join(found, "doc"), n), f"{folder}/windows")
+    level, turns, lengths = first.withColumn("length", F.lit(n)), 1, []
+    while not lengths or not level.isEmpty():
+        lengths.append(level.where("later").groupBy("doc", "key").agg(F.max("length").alias("longest")))
+        level = _repeated(_doubled(level.where("turn IS NOT NULL"), turns), f"{folder}/{2 * turns}-turns")
+        turns *= 2
+    longest = functools.reduce(DataFrame.unionByName, lengths).groupBy("doc", "key").agg(F.max("longest").alias("longest"))
+    return first.where("later").select("doc", "key", "at"), longest
 
 
 def _cut(rows: DataFrame, n: int) -> DataFrame:
@@ -207,15 +221,15 @@ def _cut(rows: DataFrame, n: int) -> DataFrame:
             new = [pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *new, batch.column(5)], ["doc_id", "text_key", "n_words", "n_removed", "kept_text", "longest"])
 
-    return rows.mapInArrow(run, "doc_id bigint, text_key bigint, n_words bigint, n_removed bigint, kept_text string, longest int")
+    return rows.mapInArrow(run, "doc_id bigint, text_key int, n_words bigint, n_removed bigint, kept_text string, longest int")
 
 
 def remove_repeated_passages(docs: DataFrame, n: int = WINDOW, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """What is left of every row of ``docs`` without the ``n``-word windows that a document with a smaller id has too.
 
     Returns ``doc_id``, ``text_key`` (a hash of the text), ``n_words``, ``n_removed``, ``kept_text`` (the other words, with one space
-    between them) and ``longest``: words of the longest repeated window, ``n`` times a power of two; all words for a copy of
-    an earlier text; 0 if nothing is repeated.
+    between them) and ``longest``: words of the longest repeated window that was found (see :func:`repeated_windows`); all words
+    for a copy of an earlier text; 0 if nothing is repeated.
 
     A null text has no words. Rows that share an id never remove words from each other. Rows without an id come after all others.
     An empty table gives no rows.
@@ -223,13 +237,15 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW, id_column: str =
     folder = work_dir(docs.sparkSession, "passages")
     text = F.coalesce(text_column, F.lit(""))
     doc = F.coalesce(F.col(id_column).cast("bigint"), F.lit(NO_ID))
-    keyed = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), doc.alias("doc"), F.xxhash64(text).alias("key"), text.alias("text"))
-    firsts = keyed.groupBy("key", F.xxhash64(F.lit(n), "text")).agg(F.min("doc").alias("doc")).select("doc", "key")
+    keyed = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), doc.alias("doc"), F.shiftright(F.xxhash64(text), 32).cast("int").alias("key"), text.alias("text"))
+    firsts = keyed.groupBy("key", F.xxhash64("text"), F.xxhash64(F.lit(n), "text")).agg(F.min("doc").alias("doc")).select("doc", "key")
     firsts = stored(firsts.distinct(), f"{folder}/firsts")
     texts = keyed.join(firsts, ["doc", "key"], "left_semi").dropDuplicates(["doc", "key"]).select("doc", "key", "text")
-    windows = stored(repeated_windows(stored(texts, f"{folder}/texts"), folder, n), f"{folder}/windows")
-    found = windows.groupBy("doc", "key").agg(F.collect_list(F.when(F.col("length") == n, F.col("at"))).alias("at"), F.max("length").alias("longest"))
-    known = firsts.withColumn("first", F.lit(True)).join(found, ["doc", "key"], "left")
+    texts = stored(texts, f"{folder}/texts")
+    windows, longest = repeated_windows(texts, folder, n)
+    remove_stored(texts, f"{folder}/texts")
+    places = windows.groupBy("doc", "key").agg(F.collect_list("at").alias("at"))
+    known = firsts.withColumn("first", F.lit(True)).join(places, ["doc", "key"], "left").join(longest, ["doc", "key"], "left")
     rows = keyed.join(known, ["doc", "key"], "left").select(
         "doc_id", "key", "text", F.coalesce("first", F.lit(False)), F.coalesce("at", F.array().cast("array<int>")), F.coalesce("longest", F.lit(0))
     )

@@ -17,3 +17,10 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
     finally:
         conf.set(DELETE_SHUFFLES, before)
     return frame.sparkSession.read.parquet(path)
+
+
+def remove_stored(frame: DataFrame, path: str) -> None:
+    """Deletes a table that :func:`stored` wrote in this run, once nothing reads it any more."""
+    spark = frame.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
