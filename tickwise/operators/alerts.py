@@ -25,6 +25,9 @@ RSI_OVERBOUGHT_LEVEL = 70.0
 RSI_OVERSOLD_LEVEL = 30.0
 VOLATILITY_LEVEL = 0.05
 
+#: Relative difference from an episode's peak that still counts as the peak.
+PEAK_TOLERANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -121,6 +124,33 @@ def ma_crossovers(inputs: DataFrame) -> DataFrame:
     )
 
 
+def alert_episodes(inputs: DataFrame) -> DataFrame:
+    """Longest stretches of consecutive rows of a coin that all raise the same alert, with their peak.
+
+    ``inputs`` are all rows of the coins, so that a row without the alert ends an episode and a missing day does not.
+    ``is_open`` tells that the coin has no row after the episode. The peak of ``RSI_OVERSOLD`` is its lowest value.
+    """
+    of_coin = Window.partitionBy("coin_id")
+    place = F.row_number().over(of_coin.orderBy("date"))
+    # The rules pass a coin through as it is, so its place in the series can travel with it.
+    placed = inputs.withColumns({"_place": place, "_rows": F.count("*").over(of_coin)})
+    found = apply_rules(placed.withColumn("coin_id", F.struct("coin_id", "_place", "_rows"))).select("coin_id.*", "alert_type", "alert_date", "alert_value")
+    kind = ["coin_id", "alert_type"]
+    start = F.col("_place") - F.row_number().over(Window.partitionBy(*kind).orderBy("_place"))
+    episode = Window.partitionBy(*kind, "_start")
+    peak = F.when(F.col("alert_type") == "RSI_OVERSOLD", F.min("alert_value").over(episode)).otherwise(F.max("alert_value").over(episode))
+    at_peak = F.abs(F.col("alert_value") - F.col("_peak")) <= PEAK_TOLERANCE * F.abs("_peak")
+    rows = found.withColumn("_start", start).withColumn("_peak", peak)
+    return rows.groupBy(*kind, "_start").agg(
+        F.min("alert_date").alias("start_date"),
+        F.max("alert_date").alias("end_date"),
+        F.count("*").alias("n_rows"),
+        F.first("_peak").alias("peak_value"),
+        F.min(F.when(at_peak, F.col("alert_date"))).alias("peak_date"),
+        (F.max("_place") == F.first("_rows")).alias("is_open"),
+    ).drop("_start")
+
+
 def _rule_sql(alert_type: str, cond: str, value: str, level: str) -> str:
     return (
         f"SELECT coin_id, date AS alert_date, '{alert_type}' AS alert_type, {value} AS alert_value, "
@@ -157,3 +187,18 @@ SELECT coin_id, date AS alert_date, CASE WHEN s = 1 THEN 'BULLISH_TREND' ELSE 'B
   abs(avg_price_7d - avg_price_30d) AS alert_value, CASE WHEN s = 1 THEN 'info' ELSE 'warning' END AS alert_level
 FROM p WHERE s IS NOT NULL AND prev IS NOT NULL AND s <> prev
 """
+
+
+def episodes_sql(indicators_sql: str) -> str:
+    alerts = rule_sql(indicators_sql, list(RULE_SQL))
+    return f"""
+WITH i AS (SELECT coin_id, date, row_number() OVER (PARTITION BY coin_id ORDER BY date) AS place,
+    max(date) OVER (PARTITION BY coin_id) AS last_date FROM ({indicators_sql})),
+a AS (SELECT a.*, place - row_number() OVER (PARTITION BY a.coin_id, alert_type ORDER BY date) AS g, last_date
+      FROM ({alerts}) a JOIN i ON i.coin_id = a.coin_id AND i.date = a.alert_date),
+p AS (SELECT *, CASE alert_type WHEN 'RSI_OVERSOLD' THEN min(alert_value) OVER w ELSE max(alert_value) OVER w END AS peak
+      FROM a WINDOW w AS (PARTITION BY coin_id, alert_type, g))
+SELECT coin_id, alert_type, min(alert_date) AS start_date, max(alert_date) AS end_date, count(*) AS n_rows, any_value(peak) AS peak_value,
+  min(alert_date) FILTER (abs(alert_value - peak) <= 1e-6 * abs(peak)) AS peak_date, max(alert_date) = any_value(last_date) AS is_open
+FROM p GROUP BY coin_id, alert_type, g
+"""

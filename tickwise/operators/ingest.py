@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.bars import CANDLE_COLUMNS, MARKET_COLUMNS, hourly_bars
+from tickwise.operators.bars import CANDLE_COLUMNS, MARKET_COLUMNS, bar_aggregates
 from tickwise.sources import payloads
 
 #: Rows kept per coin by the daily loads.
@@ -54,7 +54,8 @@ def _loaded_requests(landed: DataFrame, endpoint: str, daily: bool) -> DataFrame
     wanted = landed.where(F.col("endpoint") == endpoint)
     if not daily:
         return payloads.final_attempts(wanted.where(F.col("days_requested") == 1))
-    wanted = wanted.where(F.col("days_requested") != 1)
+    if endpoint == "market_chart":
+        wanted = wanted.where(F.col("days_requested") == DAILY_RETENTION)
     newest = wanted.groupBy("coin_id").agg(F.max(F.struct("requested_at", "request_id")).alias("_newest"))
     return payloads.final_attempts(wanted.join(newest.select("_newest.request_id"), "request_id", "left_semi").select(*landed.columns))
 
@@ -146,7 +147,11 @@ def hourly_runs(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     aligned = payloads.align_series(decoded).join(
         loaded.select("landing_id", "request_id"), "landing_id"
     )
-    bars = hourly_bars(aligned, run="request_id", dedupe=False).select(
+    # A body may repeat an instant: the larger values count, and every volume.
+    instants = aligned.repartition("request_id").groupBy("request_id", "coin_id", "timestamp").agg(
+        F.max("price").alias("price"), F.max("market_cap").alias("market_cap"), F.sum("volume").alias("volume")
+    )
+    bars = bar_aggregates(instants, ["request_id", "coin_id"]).select(
         "request_id", "hour_ts", "timestamp", "price", "market_cap", "volume", "coin_id", "date"
     )
     report = status.select("request_id", "coin_id", "attempts", "final_status", "outcome", "run_status")

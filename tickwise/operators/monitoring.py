@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import epoch_to_date, nan_to_null
-from tickwise.operators.bars import latest_per_day
+from tickwise.operators.bars import LATEST_PER_DAY_SQL, latest_per_day
+
+
+#: Classes of forecast scores to each factor of e, and the scores needed to calibrate an interval.
+SCORE_CLASSES = 50
+MIN_SCORES = 30
 
 
 def canonical_double(c: str | Column) -> Column:
@@ -98,7 +103,7 @@ def actual_prices(market_daily: DataFrame) -> DataFrame:
 def forecast_overlay(forecast_runs: DataFrame, market_daily: DataFrame) -> DataFrame:
     """Actual daily prices of each forecast coin beside its newest forecast run."""
     coins = forecast_runs.select("coin_id").distinct()
-    actual = actual_prices(market_daily).join(coins, "coin_id", "left_semi")
+    actual = latest_per_day(market_daily).select("coin_id", "date", F.col("price").alias("actual_price")).join(coins, "coin_id", "left_semi")
     newest = latest_forecast(forecast_runs).select(
         "coin_id",
         F.col("forecast_date").alias("date"),
@@ -142,6 +147,58 @@ def forecast_errors(forecast_runs: DataFrame, market_daily: DataFrame) -> DataFr
     )
 
 
+def calibrated_intervals(forecast_runs: DataFrame, market_daily: DataFrame) -> DataFrame:
+    """Every forecast with an interval that would have held 80% of the earlier ones of its horizon.
+
+    A past forecast's score is how many half widths its price was off. The factor is an exact order statistic of all scores known before the
+    run. To find it without giving every run its own copy of all scores, these are first counted in narrow classes; only the
+    scores in the class that holds the wanted one are then ranked.
+    """
+    pred = F.struct("price_pred", "price_pred_lower", "price_pred_upper")
+    forecasts = forecast_runs.groupBy("coin_id", "forecast_run_ts", "forecast_date").agg(F.max(pred).alias("_f")).select(
+        "coin_id",
+        "forecast_run_ts",
+        "forecast_date",
+        F.to_date("forecast_run_ts").alias("run_date"),
+        F.datediff("forecast_date", F.to_date("forecast_run_ts")).alias("horizon_days"),
+        "_f.price_pred",
+        ((F.col("_f.price_pred_upper") - F.col("_f.price_pred_lower")) / 2).alias("_half"),
+    )
+    actual = actual_prices(market_daily).where(F.col("actual_price").isNotNull()).withColumnRenamed("date", "forecast_date")
+    score = F.abs(F.col("actual_price") - F.col("price_pred")) / F.col("_half")
+    scores = forecasts.where("_half > 0").join(actual, ["coin_id", "forecast_date"]).select("horizon_days", "forecast_date", score.alias("score"))
+    scores = scores.withColumn("_class", F.when(F.col("score") > 0, F.floor(F.ln("score") * SCORE_CLASSES)).otherwise(F.lit(-(1 << 40))))
+
+    # Scores of each class before each run: running sums over the days, with the runs put between them.
+    runs = forecasts.select("horizon_days", "run_date").distinct()
+    counted = scores.groupBy("horizon_days", "_class", "forecast_date").agg(F.count("*").alias("_n"))
+    asked = counted.select("horizon_days", "_class").distinct().join(runs, "horizon_days").select("horizon_days", "_class", F.col("run_date").alias("_day"), F.lit(0).alias("_n"))
+    days = counted.select("horizon_days", "_class", F.col("forecast_date").alias("_day"), "_n").unionByName(asked)
+    earlier = Window.partitionBy("horizon_days", "_class").orderBy(F.unix_date("_day").cast("bigint")).rangeBetween(Window.unboundedPreceding, -1)
+    before = days.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where("_n = 0")
+    run = Window.partitionBy("horizon_days", "_day")
+    ranked = before.withColumns({"n_scores": F.sum("_before").over(run), "_upto": F.sum("_before").over(run.orderBy("_class"))})
+    wanted = F.expr("(8 * n_scores + 9) div 10")  # the least whole number that is 80% or more
+    holds = (wanted <= F.col("_upto")) & (wanted > F.col("_upto") - F.col("_before"))
+    classes = ranked.where(holds).select("horizon_days", "_class", F.col("_day").alias("run_date"), "n_scores", (wanted - F.col("_upto") + F.col("_before")).alias("_rank"))
+
+    inside = scores.join(classes.where(F.col("n_scores") >= MIN_SCORES), ["horizon_days", "_class"]).where(F.col("forecast_date") < F.col("run_date"))
+    place = F.row_number().over(Window.partitionBy("horizon_days", "run_date").orderBy("score"))
+    factors = inside.withColumn("_place", place).where("_place = _rank").select("horizon_days", "run_date", F.col("score").alias("factor"))
+    known = classes.select("horizon_days", "run_date", "n_scores").join(factors, ["horizon_days", "run_date"], "left")
+    return forecasts.join(known, ["horizon_days", "run_date"], "left").select(
+        "coin_id",
+        "forecast_run_ts",
+        "forecast_date",
+        "horizon_days",
+        "price_pred",
+        F.coalesce("n_scores", F.lit(0)).cast("bigint").alias("n_scores"),
+        "factor",
+        (F.col("price_pred") - F.col("factor") * F.col("_half")).alias("price_lower"),
+        (F.col("price_pred") + F.col("factor") * F.col("_half")).alias("price_upper"),
+    )
+
+
 # --- hourly log -------------------------------------------------------------------
 
 
@@ -278,8 +335,6 @@ JOIN (SELECT coin_id, max(forecast_run_ts) AS m FROM forecast_runs GROUP BY coin
 
 
 def _actual_sql() -> str:
-    from tickwise.operators.bars import LATEST_PER_DAY_SQL
-
     return (
         f"SELECT coin_id, date, CASE WHEN isnan(price) THEN NULL ELSE price END AS actual_price "
         f"FROM ({LATEST_PER_DAY_SQL})"
@@ -287,7 +342,7 @@ def _actual_sql() -> str:
 
 
 FORECAST_OVERLAY_SQL = f"""
-WITH a AS ({_actual_sql()}), c AS (SELECT DISTINCT coin_id FROM forecast_runs),
+WITH a AS (SELECT coin_id, date, price AS actual_price FROM ({LATEST_PER_DAY_SQL})), c AS (SELECT DISTINCT coin_id FROM forecast_runs),
 a2 AS (SELECT a.* FROM a WHERE coin_id IN (SELECT coin_id FROM c)),
 l AS ({LATEST_FORECAST_SQL})
 SELECT coalesce(a2.coin_id, l.coin_id) AS coin_id, coalesce(a2.date, l.forecast_date) AS date, a2.actual_price,
@@ -348,3 +403,20 @@ SELECT hour_ts, timestamp, price, market_cap, volume, coin_id, date FROM (
     CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END DESC NULLS LAST) AS rn
   FROM market_hourly) WHERE rn = 1
 """
+
+CALIBRATED_INTERVALS_SQL = f"""
+WITH a AS ({_actual_sql()}),
+f AS (SELECT *, CAST(forecast_run_ts AS DATE) AS run_date, CAST(forecast_date - CAST(forecast_run_ts AS DATE) AS INTEGER) AS horizon_days,
+    (price_pred_upper - price_pred_lower) / 2 AS half FROM forecast_runs
+  QUALIFY row_number() OVER (PARTITION BY coin_id, forecast_run_ts, forecast_date
+    ORDER BY price_pred DESC, price_pred_lower DESC, price_pred_upper DESC) = 1),
+s AS (SELECT horizon_days, forecast_date, abs(actual_price - price_pred) / half AS score FROM f JOIN a ON a.coin_id = f.coin_id
+  AND a.date = f.forecast_date WHERE half > 0 AND actual_price IS NOT NULL),
+r AS (SELECT DISTINCT horizon_days, run_date FROM f),
+k AS (SELECT r.horizon_days, run_date, count(*) AS n_scores, list_sort(list(score)) AS scores
+  FROM r JOIN s ON s.horizon_days = r.horizon_days AND s.forecast_date < run_date GROUP BY ALL),
+c AS (SELECT *, CASE WHEN n_scores >= 30 THEN scores[CAST((8 * n_scores + 9) // 10 AS INTEGER)] END AS factor FROM k)
+SELECT coin_id, forecast_run_ts, forecast_date, f.horizon_days, price_pred, coalesce(n_scores, 0) AS n_scores, factor,
+  price_pred - factor * half AS price_lower, price_pred + factor * half AS price_upper
+FROM f LEFT JOIN c ON f.horizon_days = c.horizon_days AND f.run_date = c.run_date
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tickwise import schemas
 from tickwise.functions.columns import stamp_run
 from tickwise.operators import alerts as alert_ops
 from tickwise.operators import forecast as forecast_ops
-from tickwise.operators import history, indicators, ingest, quality
+from tickwise.operators import history, incremental, indicators, ingest, quality
 from tickwise.plans import sinks
 
 
@@ -134,6 +135,35 @@ def build_indicators(spark: SparkSession, market: DataFrame, ohlc: DataFrame, wh
     return table
 
 
+def refresh_indicators(
+    spark: SparkSession,
+    market_history: DataFrame,
+    ohlc_history: DataFrame,
+    market: DataFrame,
+    ohlc: DataFrame,
+    now: dt.datetime,
+    wh: Warehouse,
+    report: RunReport,
+) -> DataFrame:
+    """Bring the indicator table up to date load by load: first the loads that the histories hold, then the raw tables as of ``now``.
+
+    Each load publishes one version named for it, so a refresh that was stopped goes on with the first load it has not published.
+    """
+    stored_loads = market_history.where(F.col("valid_from") < stamp_run(now)).select("valid_from").distinct().collect()  # one a day
+    done = {v.split("-")[0] for v in sinks.complete_versions(spark, wh.path("indicators"))}
+    for load in sorted([r["valid_from"] for r in stored_loads] + [now]):
+        name = load.strftime("%Y%m%dT%H%M%S")
+        if name in done:
+            continue
+        rows = (market, ohlc) if load == now else (history.as_of(market_history, load), history.as_of(ohlc_history, load))
+        table = sinks.read_published(spark, wh.path("indicators"), incremental.REFRESHED)
+        daily = indicators.daily_rows(*rows).persist(StorageLevel.MEMORY_AND_DISK)
+        sinks.publish(incremental.refresh(table, daily, load), wh.path("indicators"), f"{name}-{sinks.new_version_id()}", incremental.REFRESHED)
+        daily.unpersist()
+        report.add(f"load {name}", "refreshed", 0)
+    return sinks.read_published(spark, wh.path("indicators"), incremental.REFRESHED)
+
+
 def snapshot(
     spark: SparkSession,
     name: str,

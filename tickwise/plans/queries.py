@@ -220,6 +220,14 @@ def alerts(spark: SparkSession, data_dir: str, coins: list[str] | None = None, r
     return stamp_alerts(apply_rules(inputs), stamp_run(run_ts or utc_now()))
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily alerts merged into episodes with start, end and peak."""
+    from tickwise.operators.alerts import alert_episodes as episodes
+    from tickwise.operators.alerts import alert_inputs as select_inputs
+
+    return episodes(select_inputs(indicators(spark, data_dir)))
+
+
 def ma_crossovers(spark: SparkSession, data_dir: str, coins: list[str] | None = None) -> DataFrame:
     """Trend alerts only on the days the 7-row mean crosses the 30-row mean."""
     from tickwise.operators.alerts import alert_inputs as select_inputs
@@ -304,6 +312,13 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.forecast_errors(read_table(spark, data_dir, "forecast_runs"), _market(spark, data_dir))
 
 
+def forecast_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast with an 80% interval scaled by how far earlier forecasts missed."""
+    from tickwise.operators import monitoring
+
+    return monitoring.calibrated_intervals(read_table(spark, data_dir, "forecast_runs"), _market(spark, data_dir))
+
+
 def intraday_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per coin and hour out of the repeated hourly log."""
     from tickwise.operators import monitoring
@@ -562,14 +577,14 @@ def forecast(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = N
 # --- streaming --------------------------------------------------------------------
 
 
-def _run_tick_stream(spark: SparkSession, data_dir: str, *outputs: str) -> str:
+def _run_tick_stream(spark: SparkSession, data_dir: str, *outputs: str, forecast_runs: DataFrame | None = None) -> str:
     """Run the tick stream over the landed feed into a fresh state folder, with the named outputs only, and return it."""
     from tickwise.session import work_dir
     from tickwise.sources.tables import table_path
     from tickwise.streaming.ticks import run_tick_stream
 
     base = work_dir(spark, "tick-stream")
-    run_tick_stream(spark, table_path(data_dir, "market_ticks"), f"{base}/state", f"{base}/checkpoint", outputs=outputs)
+    run_tick_stream(spark, table_path(data_dir, "market_ticks"), f"{base}/state", f"{base}/checkpoint", outputs=outputs, forecast_runs=forecast_runs)
     return f"{base}/state"
 
 
@@ -601,6 +616,55 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return late(spark, _run_tick_stream(spark, data_dir, "late"))
 
 
+def stream_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's candle of the day from the streaming job, with the moment its range raised the volatility alert."""
+    from tickwise.streaming.ticks import candles_of_the_day
+
+    return candles_of_the_day(spark, _run_tick_stream(spark, data_dir, "candles"))
+
+
+def stream_forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live prices against the forecast: per coin and day, when the price first left the predicted interval."""
+    from tickwise.streaming.ticks import interval_breaches
+
+    runs = read_table(spark, data_dir, "forecast_runs")
+    return interval_breaches(spark, _run_tick_stream(spark, data_dir, "breaches", forecast_runs=runs))
+
+
+def stream_hourly_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly job as a stream over the recorded polls: its log, marked with the run of every bar."""
+    from tickwise.session import work_dir
+    from tickwise.sources.tables import table_path
+    from tickwise.streaming import polls
+
+    base = work_dir(spark, "hourly-log")
+    polls.run_recorded_polls(spark, table_path(data_dir, "recorded_requests"), f"{base}/log", f"{base}/checkpoint")
+    return polls.hourly_log(spark, f"{base}/log")
+
+
+# --- charts and forecasts of intraday points --------------------------------------
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwise.streaming.ticks import first_arrivals
+
+    return first_arrivals(read_table(spark, data_dir, "market_ticks"))
+
+
+def tick_chart(spark: SparkSession, data_dir: str, max_points: int = 500) -> DataFrame:
+    """Intraday series thinned out for charts, with every day's high and low kept."""
+    from tickwise.operators.intraday import chart_points
+
+    return chart_points(_points(spark, data_dir), max_points)
+
+
+def intraday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's price for the next 24 hours, from a line with a daily rhythm through all its intraday points."""
+    from tickwise.operators.intraday import hourly_forecast
+
+    return hourly_forecast(_points(spark, data_dir))
+
+
 # --- end-to-end daily run ---------------------------------------------------------
 
 
@@ -679,6 +743,16 @@ def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.indicator_drift(*histories, _market(spark, data_dir), _ohlc(spark, data_dir))
 
 
+def refresh_indicators(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The indicator table kept up to date over all stored loads, with the time each row last changed."""
+    from tickwise.plans import jobs
+    from tickwise.session import work_dir
+
+    histories = [read_table(spark, data_dir, name) for name in ("market_history", "ohlc_history")]
+    target = jobs.Warehouse(warehouse or work_dir(spark, "refresh"))
+    return jobs.refresh_indicators(spark, *histories, _market(spark, data_dir), _ohlc(spark, data_dir), DEFAULT_SNAPSHOT_TS, target, jobs.RunReport())
+
+
 def market_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose price move, volume or range is abnormal for the coin itself."""
     from tickwise.operators import evaluation
@@ -686,17 +760,65 @@ def market_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.market_anomalies(_market(spark, data_dir), _ohlc(spark, data_dir))
 
 
+# --- the market as a whole --------------------------------------------------------
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily market index weighted by market cap, with its breadth and concentration."""
+    from tickwise.operators import market
+
+    return market.market_index(_market(spark, data_dir))
+
+
+def coin_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each coin the ten coins whose daily returns move most like its own."""
+    from tickwise.operators import market
+
+    return market.coin_peers(_market(spark, data_dir))
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Daily ranges of the last 28 days, predicted by one model of all coins trained on the days before.
+
+    The model is saved to ``model_path`` (by default a new folder under the shared checkpoint folder) and predicts from there.
+    """
+    from pyspark.ml import PipelineModel
+
+    from tickwise.operators import market
+    from tickwise.session import work_dir
+
+    folder = work_dir(spark, "range-model")
+    market.range_features(_daily(spark, data_dir)).write.parquet(f"{folder}/features")
+    features = spark.read.parquet(f"{folder}/features")
+    last = features.where("actual IS NOT NULL").agg(F.max("date")).first()[0]
+    if last is None:
+        raise EmptyInputError("no daily ranges to learn from")
+    tested = F.col("date") > F.lit(last - _dt.timedelta(days=market.TEST_DAYS))
+    path = model_path or f"{folder}/model"
+    market.fit_range_model(features.where(~tested)).save(path)
+    return market.predict_ranges(PipelineModel.load(path), features.where(tested & F.col("actual").isNotNull()))
+
+
 # --- recorded requests ------------------------------------------------------------
 
 
-def api_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lands every call of the recorded requests in a table of its own, and reads it back."""
+def api_landing(spark: SparkSession, data_dir: str, stop_on_failure: bool = False) -> DataFrame:
+    """Lands every call of the recorded requests in a table of its own, and reads it back.
+
+    Requests that were skipped or failed are written to ``not_loaded`` beside it; with ``stop_on_failure`` a failed one raises.
+    """
     from tickwise.session import work_dir
     from tickwise.sources import recorded
 
-    path = work_dir(spark, "landing")
-    recorded.land(read_table(spark, data_dir, "recorded_requests")).write.parquet(path)
-    return spark.read.parquet(path)
+    requests, folder = read_table(spark, data_dir, "recorded_requests"), work_dir(spark, "landing")
+    recorded.land(requests).write.parquet(f"{folder}/landed")
+    landed = spark.read.parquet(f"{folder}/landed")
+    recorded.not_loaded(requests, landed).write.parquet(f"{folder}/not_loaded")
+    if stop_on_failure:
+        failed = spark.read.parquet(f"{folder}/not_loaded").where("outcome = 'failed'").first()
+        if failed is not None:
+            raise RuntimeError(f"request {failed['request_id']} ({failed['coin_id']}) ended on status {failed['final_status']}")
+    return landed
 
 
 def hourly_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,14 @@ Retry rules, by ``policy``:
 * ``daily``: a 429 waits ``rate_limit_wait`` seconds and retries once; a
   second 429 skips the coin; any other status is final.
 * ``hourly``: 429, 500, 502, 503 and 504 are retried up to three attempts in
-  all, waiting 2, 4 and 6 seconds; any other status is final at once.
+  all, waiting 2 and then 4 seconds; any other status is final at once.
+
+With ``on_failure=stop`` a request that fails ends the read; by default it is landed like the others. Daily charts ask for
+``interval=daily`` unless the option ``interval`` says otherwise (empty: none).
+
+``spark.readStream`` polls the coins once an hour. Its offsets are scheduled hours, so a stream that was stopped goes on with the first
+hour it has not finished; ``first_hour`` (hours since 1970, by default the current one) says where a new stream begins, and ``last_hour`` where
+a replay ends.
 
 Coins are split across ``partitions`` tasks, which bounds how many requests
 run at once; inside a task coins are fetched one after another with a
@@ -34,14 +41,13 @@ import urllib.request
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from tickwise.schemas import LANDED_PAYLOADS
+from tickwise.sources.payloads import DAILY_SKIP_STATUS, DAILY_WAITS, HOURLY_MAX_ATTEMPTS, HOURLY_RETRY_STATUSES, HOURLY_WAITS
 
-#: Statuses the hourly policy retries, and its attempt limit and waits (seconds).
-HOURLY_RETRY = (429, 500, 502, 503, 504)
-HOURLY_WAITS = (2.0, 4.0, 6.0)
-HOURLY_MAX_ATTEMPTS = 3
+class RequestFailedError(RuntimeError):
+    """Raised with ``on_failure=stop`` when a request ends on neither a 200 nor a rate limit."""
 
 
 class CoinPartition(InputPartition):
@@ -84,11 +90,14 @@ class MarketApiReader(DataSourceReader):
         self.vs_currency = options.get("vs_currency", "usd")
         self.days = int(options.get("days", "730" if self.endpoint == "market_chart" else "180"))
         self.policy = options.get("policy", "hourly" if self.days == 1 else "daily")
+        daily_chart = self.endpoint == "market_chart" and self.days != 1
+        self.interval = options.get("interval", "daily" if daily_chart else "")
+        self.stop = options.get("on_failure", "report") == "stop"
         # Requests landed by separate reads must never share an id.
         self.first_request = int(options.get("first_request_id") or secrets.randbits(36) << 20)
         scale = float(options.get("wait_scale", "1"))
         self.pace = float(options.get("pace", "5")) * scale
-        self.rate_limit_wait = float(options.get("rate_limit_wait", "20")) * scale
+        self.rate_limit_wait = float(options.get("rate_limit_wait", DAILY_WAITS[0])) * scale
         self.retry_waits = [w * scale for w in HOURLY_WAITS]
         self.parallel = max(1, int(options.get("partitions", "4")))
 
@@ -108,8 +117,8 @@ class MarketApiReader(DataSourceReader):
 
         def get(coin: str, endpoint: str) -> tuple[int, str | None]:
             query = {"vs_currency": self.vs_currency, "days": str(self.days)}
-            if "interval" in self.options:
-                query["interval"] = self.options["interval"]
+            if self.interval:
+                query["interval"] = self.interval
             headers = {}
             if key and "api_key_header" in self.options:  # keeps the key out of logged addresses
                 headers[self.options["api_key_header"]] = key
@@ -132,7 +141,7 @@ class MarketApiReader(DataSourceReader):
                     time.sleep(self.rate_limit_wait)
                     continue
                 return
-            if status in HOURLY_RETRY and attempt < HOURLY_MAX_ATTEMPTS:
+            if status in HOURLY_RETRY_STATUSES and attempt < HOURLY_MAX_ATTEMPTS:
                 time.sleep(self.retry_waits[attempt - 1])
                 continue
             return
@@ -153,9 +162,37 @@ class MarketApiReader(DataSourceReader):
                     status,
                     body,
                 )
+            skipped = self.policy == "daily" and status == DAILY_SKIP_STATUS
+            if self.stop and status != 200 and not skipped:
+                raise RequestFailedError(f"{self.endpoint} of {coin} ended on status {status}")
             time.sleep(self.pace)
 
 
+class HourlyPollReader(MarketApiReader, DataSourceStreamReader):
+    """One poll of every coin for each scheduled hour; the hour is the offset and names the requests."""
+
+    def __init__(self, options: dict[str, str]):
+        super().__init__({"days": "1", **options})
+
+    def _this_hour(self) -> int:
+        return int(self.options.get("last_hour") or time.time() // 3600)
+
+    def initialOffset(self) -> dict[str, int]:
+        return {"next_hour": int(self.options.get("first_hour") or self._this_hour())}
+
+    def latestOffset(self) -> dict[str, int]:
+        return {"next_hour": self._this_hour() + 1}
+
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[InputPartition]:
+        hours = range(start["next_hour"], end["next_hour"])
+        polls = [(hour * 1_000_000 + i, coin) for hour in hours for i, coin in enumerate(self.coins)]
+        n = min(self.parallel, len(polls))
+        return [CoinPartition(i, polls[i::n]) for i in range(n)]
+
+    def commit(self, end: dict[str, int]) -> None:
+        """The checkpoint keeps the offsets; nothing is held outside it."""
+
+
 class MarketApiSource(DataSource):
     """``format("market_api")``: one landed row per API request attempt."""
 
@@ -169,6 +206,9 @@ class MarketApiSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return MarketApiReader(self.options)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return HourlyPollReader(self.options)
+
 
 def register(spark: SparkSession) -> None:
     """Register the source with a session; its code ships with each task."""

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from tickwise.sources import payloads
 
-#: Seconds waited before the second call of a daily request, and before the second and third of an hourly one.
-DAILY_WAITS = (20,)
-HOURLY_WAITS = (2, 4)
-
 LANDED_COLUMNS = [
     "landing_id", "request_id", "run_at", "coin_id", "endpoint", "vs_currency", "days_requested", "attempt",
     "requested_at", "http_status", "payload",
@@ -54,7 +50,7 @@ def land(requests: DataFrame) -> DataFrame:
 
     made = requests.withColumn("_made", F.slice("replies", F.lit(1), calls_made()))
     calls = made.select(*[c for c in requests.columns if c != "replies"], F.posexplode("_made").alias("_place", "_reply"))
-    seconds = F.when(_hourly(), waited(HOURLY_WAITS)).otherwise(waited(DAILY_WAITS))
+    seconds = F.when(_hourly(), waited(payloads.HOURLY_WAITS)).otherwise(waited(payloads.DAILY_WAITS))
     return (
         calls.withColumn("attempt", F.col("_place") + 1)
         .withColumns(
@@ -69,6 +65,13 @@ def land(requests: DataFrame) -> DataFrame:
     )
 
 
+def not_loaded(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """The requests that were ``skipped`` after rate limiting or ``failed``; one without any reply has failed."""
+    outcomes = payloads.fetch_outcomes(landed).select("request_id", "final_status", "outcome")
+    asked = requests.select("request_id", "coin_id", "endpoint", "days_requested").join(outcomes, "request_id", "left")
+    return asked.withColumn("outcome", F.coalesce("outcome", F.lit("failed"))).where("outcome <> 'loaded'")
+
+
 def hourly_run_audit(requests: DataFrame) -> DataFrame:
     """Runs of the hourly job per coin: how many failed, and hours without a good run or with several.
 
