@@ -67,10 +67,51 @@ def test_resampling_rejects_junk(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(0, 200, 2)] + [(None, 1), (200, 0)], "doc_id long, quality int")
     kept = {r.doc_id for r in resampling.resample(docs, labels).where("kept").collect()}
     assert kept >= set(range(200)) and not kept & set(range(200, 220))
-    assert resampling.resample(docs, labels, share=0.1).where("kept").count() == 22
+    assert resampling.resample(docs, labels, share=0.1).where("kept").count() == 22  # of 223
     assert resampling.resample(docs.limit(0), labels).count() == 0
 
 
+def test_draws_the_largest_noisy_weights(spark):
+    draw = np.random.default_rng(2)
+    texts = [" ".join(draw.choice(["river", "mill", "élan", "junk", "spam"], n)) for n in draw.integers(0, 40, 150)] + [None, "", "abc"]
+    good = {i for i in range(0, 150, 3) if "spam" not in texts[i]}
+    labels = spark.createDataFrame([(i, int(i in good)) for i in range(0, 150, 3)], "doc_id long, quality int")
+    rows = resampling.resample(frame(spark, texts), labels, share=0.4).collect()
+    learnt = {r.doc_id for r in labels.where(F.pmod(F.xxhash64("doc_id", F.lit(resampling.SEED)), F.lit(resampling.HELD_OUT)) != 0).collect()} & good
+    grams = lambda text, at: [text[at : at + n] for n in resampling.ORDERS if at + n <= len(text)]
+    bucket = lambda gram: int(resampling.ngram_buckets(np.frombuffer(gram, np.uint8), len(gram))[0])
+    raw, target = Counter(), Counter()
+    encoded = [(t or "").encode() for t in texts]
+    for i, text in enumerate(encoded):
+        found = [bucket(g) for at in range(len(text)) for g in grams(text, at)]
+        raw.update(found)
+        target.update(found if i in learnt else [])
+    ratio = lambda b: np.log((target[b] + resampling.PRIOR) / (raw[b] * target.total() / raw.total() + resampling.PRIOR))
+    for row in rows:
+        each = [sum(ratio(bucket(g)) for g in grams(encoded[row.doc_id], at)) for at in range(len(encoded[row.doc_id]))]
+        passages = [sum(each[at : at + resampling.PASSAGE]) for at in range(max(1, len(each) - resampling.PASSAGE + 1))]
+        assert row.log_weight == pytest.approx(min(passages), abs=1e-9)
+    noise = [r.score - r.log_weight for r in rows]
+    assert 0.3 < np.mean(noise) < 0.9 and 0.9 < np.std(noise) < 1.7  # Gumbel noise has 0.58 and 1.28
+    assert {r.doc_id for r in rows if r.kept} == {r.doc_id for r in sorted(rows, key=lambda r: -r.score)[: round(0.4 * len(rows))]}
+
+
+def test_stages_leave_other_columns_alone(spark):
+    # Made-up documents and address; the other columns have the names of those that the stages add.
+    names = ["kept", "spans", "_key", "n_words", "_id", "score", "print", "a.b", "_others"]
+    texts = [f"{PROSE.format(i)} {' '.join(f'w{i}x{k}' for k in range(60))} write to me{i}@mail.org" for i in range(30)] + [None, ""]
+    rows = [(i, text, "host", "en", *[f"{name} {i}" for name in names]) for i, text in enumerate(texts)]
+    schema = "doc_id long, text string, source string, lang string, " + ", ".join(f"`{name}` string" for name in names)
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
+    for docs in (spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)):
+        for stage in (quality_rules.clean, lambda d: resampling.draw(d, labels), simhash.keep_one, personal_data.redact):
+            result = stage(docs)
+            assert result.columns == docs.columns
+            found = result.collect()
+            assert len(found) >= (25 if docs.count() else 0)
+            assert all(tuple(r)[2:] == rows[r.doc_id][2:] for r in found)
+
+
 def test_resampling_rejects_insults_in_well_written_text(spark):
     # Made-up insults.
     texts = [PROSE.format(i) for i in range(200)] + [f"You are a pathetic clown and a worthless moron, number {i} of all idiots" for i in range(60)]

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.documents import folded, unfolded
 from tickwise.session import work_dir
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -157,7 +158,10 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with each piece of personal data replaced by its kind, as in ``<email>``; columns stay as they are."""
+    """``docs`` with each piece of personal data replaced by its kind, as in ``<email>``; other columns stay as they are.
+
+    A null text stays null. Repeated rows change alike. An empty table gives no rows.
+    """
 
     def add(done: Column, span: Column) -> Column:
         between = F.substr("text", done["at"] + 1, span["start"] - done["at"])
@@ -166,5 +170,5 @@ def redact(docs: DataFrame) -> DataFrame:
 
     order = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     text = F.aggregate(order, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add, lambda done: F.concat(done["text"], F.substr("text", done["at"] + 1)))
-    found = find_personal_data(docs)
-    return found.withColumn("text", F.when(F.size("spans") == 0, F.col("text")).otherwise(text)).select(*docs.columns)
+    found = find_personal_data(folded(docs, "doc_id", "text"))
+    return unfolded(found.withColumn("text", F.when(F.size("spans") == 0, F.col("text")).otherwise(text)), docs, "doc_id", "text")

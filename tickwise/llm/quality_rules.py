@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.documents import folded, unfolded
 from tickwise.session import work_dir
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
@@ -169,8 +170,12 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
 
 def clean(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`judge` keeps, without their common lines; columns stay as they are."""
-    judged = judge(docs).where("kept").withColumn("_hashes", _even_lines(F.col("text")))
+    """The documents that :func:`judge` keeps, without their common lines; other columns stay as they are.
+
+    A null or empty text fails the rules. Repeated rows get the same verdict and all stay. An empty table gives no rows.
+    """
+    used = ("doc_id", "text", "source")
+    judged = judge(folded(docs, *used)).where("kept").withColumn("_hashes", _even_lines(F.col("text")))
     left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("common_lines", F.get("_hashes", i)))
     text = F.when(F.size("common_lines") == 0, F.col("text")).otherwise(F.array_join(left, "\n"))
-    return judged.withColumn("text", text).select(*docs.columns)
+    return unfolded(judged.withColumn("text", text), docs, *used)

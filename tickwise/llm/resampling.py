@@ -1,13 +1,12 @@
 """Choosing documents by importance: how much better a model of good text explains them than one of all text.
 
 Both models draw character n-grams independently, hashed into a fixed number of
-buckets, so each is a table of bucket counts. A document's weight is the ratio
-of its probabilities under the two. Adding Gumbel noise to the logarithms and taking
+buckets, so each is a table of bucket counts. The weight of a passage is the ratio
+of its probabilities under the two. A bad passage spoils a text but hardly moves the ratio of a long one, so a
+document weighs as much as its worst passage. Adding Gumbel noise to the logarithms and taking
 the largest sums draws documents in proportion to their weights, without replacement.
 
-A short bad passage hardly moves the weight of a long text. So each passage is weighed too,
-and a text whose worst one is below a limit weighs nothing. The limit is the one that best
-parts good from bad among labelled documents that the model has not learnt from.
+Unless told, as many are drawn as best part good from bad among labelled documents that the models have not learnt from.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.documents import folded, unfolded
 from tickwise.llm.simhash import text_key
 from tickwise.session import work_dir
 
@@ -32,14 +32,10 @@ LABELLED = 100_000
 HELD_OUT = 5
 #: Bytes at which the n-grams of a passage begin.
 PASSAGE = 24
-#: N-grams of a text that count in full; they depend on each other, so more of them say little more.
-EVIDENCE = 200
 #: N-grams added to a bucket on both sides, so that rare ones tell nothing either way.
 PRIOR = 10.0
-#: Logarithm of the least weight of a passage where no labelled documents can tell.
-LEAST_LOG_WEIGHT = -30.0
-#: Added to the logarithm of a text's weight if a passage is below the limit; more than any text reaches.
-NOTHING = -10_000.0
+#: The least score of a document that is drawn where no labelled documents can tell.
+LEAST_SCORE = -30.0
 SEED = 11
 
 
@@ -52,7 +48,8 @@ def ngram_buckets(data: np.ndarray, order: int) -> np.ndarray:
 
 
 def _texts(texts: pa.Array) -> Iterator[np.ndarray]:
-    ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset).tolist()
+    texts = texts.cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset).tolist()
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     for a, b in zip(ends, ends[1:]):
         yield data[a:b]
@@ -114,38 +111,36 @@ def kth_largest(scores: DataFrame, column: str, k: int) -> float:
     return high
 
 
-def weigh(data: np.ndarray, ratios: np.ndarray) -> tuple[float, float]:
-    """Logarithms of the weights of a whole text, scaled to :data:`EVIDENCE`, and of its worst passage."""
-    at, number = np.zeros(len(data) + 1), 0
+def weigh(data: np.ndarray, ratios: np.ndarray) -> float:
+    """Logarithm of the weight of a text's worst passage; that of the whole text if it is no longer than one."""
+    at = np.zeros(len(data) + 1)
     for order in ORDERS:
         if len(data) >= order:
             found = ratios[ngram_buckets(data, order)]
             at[1 : len(found) + 1] += found
-            number += len(found)
     sums = np.cumsum(at)
-    worst = (sums[PASSAGE:] - sums[:-PASSAGE]).min() if len(data) > PASSAGE else sums[-1]
-    return float(sums[-1]) * min(1.0, EVIDENCE / max(1, number)), float(worst)
+    return float((sums[PASSAGE:] - sums[:-PASSAGE]).min() if len(data) > PASSAGE else sums[-1])
 
 
-def best_limit(worst: np.ndarray, good: np.ndarray) -> float:
+def best_limit(scores: np.ndarray, good: np.ndarray) -> float:
     """The limit with the greatest share of bad texts below it less that of good ones; halfway between two texts."""
     if good.all() or not good.any():
-        return LEAST_LOG_WEIGHT
-    order = np.argsort(worst)
-    worst, good = worst[order], good[order]
+        return LEAST_SCORE
+    order = np.argsort(scores)
+    scores, good = scores[order], good[order]
     gain = np.cumsum(np.where(good, -1 / good.sum(), 1 / (~good).sum()))
-    gain[:-1][worst[:-1] == worst[1:]] = 0  # no limit parts equal texts
+    gain[:-1][scores[:-1] == scores[1:]] = 0  # no limit parts equal texts
     best = int(np.argmax(gain[:-1]))
-    return float(worst[best] + worst[best + 1]) / 2 if gain[best] > 0 else LEAST_LOG_WEIGHT
+    return float(scores[best] + scores[best + 1]) / 2 if gain[best] > 0 else LEAST_SCORE
 
 
 def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, labelled: int = LABELLED) -> DataFrame:
     """``doc_id``, ``text_key``, ``log_weight``, ``score`` (with noise) and ``kept`` of every row of ``docs``.
 
     The good model learns from the documents that ``labels`` (``doc_id``, ``quality``, perhaps ``toxic``) calls 1 and not toxic, at most
-    ``labelled`` of them; the raw one from all. ``share`` of the documents are drawn, by default all without a bad passage; those
-    with one never are. Texts shorter than an n-gram weigh 1. Without good labels all documents weigh 1. Rows that tie at
-    the limit are all kept.
+    ``labelled`` of them; the raw one from all. Those with the largest scores are drawn: ``share`` of all, or by default as many as best part
+    the labelled documents held out. Null texts and those shorter than an n-gram weigh 1. Without good labels all documents weigh
+    1. Rows that tie at the limit are all kept, so repeated rows share their fate. An empty table gives no rows.
     """
     spark = docs.sparkSession
     fine = F.col("quality") == 1
@@ -162,28 +157,24 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, lab
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = np.array([weigh(data, ratios) for data in _texts(batch.column(2))]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(weights[:, 0]), pa.array(weights[:, 1])], ["doc_id", "text_key", "whole", "worst"])
+            weights = pa.array([weigh(data, ratios) for data in _texts(batch.column(2))], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], weights], ["doc_id", "text_key", "log_weight"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_key(), F.coalesce("text", F.lit("")).alias("text"))
     folder = work_dir(spark, "weights")
-    texts.mapInArrow(run, "doc_id bigint, text_key bigint, whole double, worst double").write.parquet(f"{folder}/weights")
-    weights = spark.read.parquet(f"{folder}/weights")
-    known = weights.join(F.broadcast(held), "doc_id").select("worst", "good").toPandas()  # at most twice ``labelled`` documents
-    least = best_limit(known["worst"].to_numpy(np.float64), known["good"].to_numpy(bool))
-    passes = F.col("worst") >= least
-    scores = weights.withColumn("log_weight", F.col("whole") + F.when(passes, 0.0).otherwise(NOTHING))
-    scores = scores.withColumn("score", F.col("log_weight") + gumbel(F.struct("doc_id", "text_key")))
+    texts.mapInArrow(run, "doc_id bigint, text_key bigint, log_weight double").write.parquet(f"{folder}/weights")
+    scores = spark.read.parquet(f"{folder}/weights").withColumn("score", F.col("log_weight") + gumbel(F.struct("doc_id", "text_key")))
     if share is None:
-        kept = passes
+        known = scores.join(F.broadcast(held), "doc_id").select("score", "good").toPandas()  # at most twice ``labelled`` documents
+        least = best_limit(known["score"].to_numpy(np.float64), known["good"].to_numpy(bool))
     else:
-        size, good_ones = scores.agg(F.count("*"), F.count_if(passes)).first()
-        k = min(good_ones, round(share * size))
-        kept = F.col("score") >= (kth_largest(scores, "score", k) if k else float("inf"))
-    return scores.withColumn("kept", kept).drop("whole", "worst")
+        k = round(share * scores.count())
+        least = kth_largest(scores, "score", k) if k else float("inf")
+    return scores.withColumn("kept", F.col("score") >= least)
 
 
 def draw(docs: DataFrame, labels: DataFrame, share: float | None = None) -> DataFrame:
-    """The rows of ``docs`` that :func:`resample` keeps; columns stay as they are."""
+    """The rows of ``docs`` that :func:`resample` draws; columns stay as they are."""
     drawn = resample(docs, labels, share).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    return docs.withColumn("_key", text_key()).join(drawn, F.expr("_key = _text AND doc_id <=> _id"), "left_semi").drop("_key")
+    rows = folded(docs, "doc_id", "text").withColumn("_key", text_key())
+    return unfolded(rows.join(drawn, F.expr("_key = _text AND doc_id <=> _id"), "left_semi"), docs, "doc_id", "text")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
+from tickwise.llm.documents import folded, unfolded
 from tickwise.session import work_dir
 
 SEGMENTS, SEGMENT_BITS = 4, 16
@@ -154,10 +155,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id"
 def keep_one(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """The rows of ``docs`` without near copies: one row of each component, that with the smallest ``doc_id``.
 
-    A row without an id stays only if its component has no id at all. Columns stay as they are.
+    A row without an id stays only if its component has no id at all. Null and empty texts are near copies of each other.
+    Of repeated rows one stays. Columns stay as they are. An empty table gives no rows.
     """
     row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
     first = near_duplicates(docs, shingle).groupBy("component_id", F.when(F.isnull("component_id"), F.col("print"))).agg(F.min(row).alias("row"))
     first = first.select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_text"))
-    kept = docs.withColumn("_key", text_key()).join(first, F.expr("_key = _text AND doc_id <=> _id"), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key")
+    kept = folded(docs, "doc_id", "text").withColumn("_key", text_key()).join(first, F.expr("_key = _text AND doc_id <=> _id"), "left_semi")
+    return unfolded(kept.dropDuplicates(["doc_id", "_key"]), docs, "doc_id", "text")
