@@ -216,6 +216,8 @@ def _feature_sign(s_mat: np.ndarray, h: np.ndarray, lam: float, start: np.ndarra
         d[idx] = best_x
         active = d != 0
         theta = np.sign(d)
+    else:
+        raise ArithmeticError("the trend's coefficients did not settle")
     return d
 
 
