@@ -34,6 +34,8 @@ HELD_OUT = 5
 PASSAGE = 24
 #: N-grams added to a bucket on both sides, so that rare ones tell nothing either way.
 PRIOR = 10.0
+#: How much worse it is to lose a share of the good texts than to keep the same share of the bad ones.
+GOOD_COUNTS = 2
 #: The least score of a document that is drawn where no labelled documents can tell.
 LEAST_SCORE = -30.0
 SEED = 11
@@ -123,12 +125,12 @@ def weigh(data: np.ndarray, ratios: np.ndarray) -> float:
 
 
 def best_limit(scores: np.ndarray, good: np.ndarray) -> float:
-    """The limit with the greatest share of bad texts below it less that of good ones; halfway between two texts."""
+    """The limit with the greatest share of bad texts below it less :data:`GOOD_COUNTS` times that of good ones; halfway between two texts."""
     if good.all() or not good.any():
         return LEAST_SCORE
     order = np.argsort(scores)
     scores, good = scores[order], good[order]
-    gain = np.cumsum(np.where(good, -1 / good.sum(), 1 / (~good).sum()))
+    gain = np.cumsum(np.where(good, -GOOD_COUNTS / good.sum(), 1 / (~good).sum()))
     gain[:-1][scores[:-1] == scores[1:]] = 0  # no limit parts equal texts
     best = int(np.argmax(gain[:-1]))
     return float(scores[best] + scores[best + 1]) / 2 if gain[best] > 0 else LEAST_SCORE
