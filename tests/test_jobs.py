@@ -29,6 +29,30 @@ def test_publish_keeps_old_version_readable_on_failure(spark):
     assert sinks.read_published(spark, root, first.schema).collect() == first.collect()
 
 
+def test_version_counts_only_once_its_name_is_whole(spark, scratch):
+    root = f"{scratch}/t"
+    first = sinks.publish(spark.range(3), root, "0001")
+    sinks.stage(spark.range(5), root, "0002")  # stopped before the version got a name
+    with open(f"{root}/_versions/0003", "w"):  # stopped while the name was written
+        pass
+    assert first.rows == 3 and sinks.published(spark, root) == [first]
+    assert sinks.read_published(spark, root, spark.range(1).schema).count() == 3
+
+
+def test_log_has_a_folder_for_each_day(spark, scratch):
+    log = f"{scratch}/log"
+    schema = "at timestamp_ntz, n long"
+    for day in (1, 2):
+        rows = [(dt.datetime(2024, 1, day, 3), n) for n in range(day)]
+        assert sinks.append(spark.createDataFrame(rows, schema), log, "at") == day
+    assert sinks.append(spark.createDataFrame([], schema), log, "at") == 0
+    schema = spark.createDataFrame([], schema).schema
+    assert sinks.read_log(spark, log, schema).count() == 3
+    recent = sinks.read_log(spark, log, schema, since=dt.date(2024, 1, 2))
+    assert recent.columns == ["at", "n"] and recent.count() == 2
+    assert "PartitionFilters: [isnotnull(day" in recent._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_run_writes_every_stage(spark, sf001):
     wh = tempfile.mkdtemp(prefix="warehouse-")
     out = {r.stage: (r.outcome, r.rows) for r in queries.daily_run(spark, sf001, warehouse=wh, run_ts=RUN).collect()}
@@ -38,7 +62,7 @@ def test_daily_run_writes_every_stage(spark, sf001):
     w = jobs.Warehouse(wh)
     alerts = sinks.read_log(spark, w.path("alert_runs"), schemas.ALERTS)
     assert alerts.where(F.col("alert_run_ts") == F.lit(RUN).cast("timestamp_ntz")).count() == out["alerts"][1]
-    hist = sinks.read_published(spark, w.path("market_history"), schemas.MARKET_HISTORY)
+    hist = jobs.history_store(spark, "market_history", w).read()
     from tickwise.operators.history import integrity
 
     assert integrity(hist).isEmpty()

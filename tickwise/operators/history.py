@@ -29,27 +29,36 @@ class SnapshotTimeError(ValueError):
 
 
 def _check_time(history: DataFrame, snapshot_ts: dt.datetime) -> None:
-    latest = history.agg(
-        F.greatest(F.max("updated_at"), F.max("valid_from"), F.max("valid_to")).alias("m")
-    ).first()["m"]
+    require_later(snapshot_ts, history.agg(latest_time().alias("m")).first()["m"])
+
+
+def latest_time() -> Column:
+    """Aggregate: the latest time that a history holds."""
+    return F.greatest(F.max("updated_at"), F.max("valid_from"), F.max("valid_to"))
+
+
+def require_later(snapshot_ts: dt.datetime, latest: dt.datetime | None) -> None:
+    """Raise unless a snapshot's time is later than every stored time."""
     if latest is not None and snapshot_ts <= latest:
         raise SnapshotTimeError(f"snapshot time {snapshot_ts} is not later than stored time {latest}")
 
 
-def source_versions(source: DataFrame, check_cols: tuple[str, ...]) -> DataFrame:
+def source_versions(source: DataFrame, check_cols: tuple[str, ...], buckets: int | None = None) -> DataFrame:
     """One row per source key with its value and the number of distinct versions.
 
     Exact repeats count once; a key with more than one distinct value
     (compared null-safely, NaN equal to NaN) is marked for quarantine. Rows
     whose key cannot be formed (null coin or timestamp) are left out: they
-    cannot be versioned.
+    cannot be versioned. With ``buckets``, the rows are spread like a history
+    stored in so many buckets.
     """
     cols = source.columns
     values = F.struct(*[canonical_double(c).alias(c) for c in check_cols])
+    keyed = source.withColumn("business_key", business_key()).where(F.col("business_key").isNotNull())
+    if buckets:
+        keyed = keyed.repartition(buckets, "business_key")
     return (
-        source.withColumn("business_key", business_key())
-        .where(F.col("business_key").isNotNull())
-        .groupBy("business_key")
+        keyed.groupBy("business_key")
         .agg(
             F.size(F.collect_set(values)).alias("_versions"),
             F.first(F.struct(*cols)).alias("_row"),
@@ -73,14 +82,20 @@ def snapshot_merge(
     """
     if validate_time:
         _check_time(history, snapshot_ts)
+    closed_rows = history.where(F.col("valid_to").isNotNull()).select(*source.columns, *HISTORY_EXTRA)
+    return closed_rows.unionByName(merge_open(history.where(F.col("valid_to").isNull()), source, snapshot_ts, check_cols))
+
+
+def merge_open(
+    open_versions: DataFrame, source: DataFrame, snapshot_ts: dt.datetime, check_cols: tuple[str, ...], buckets: int | None = None
+) -> DataFrame:
+    """What becomes of the open versions when ``source`` is merged: those still open, those closed now, and new ones."""
     cols = source.columns
     out_cols = cols + HISTORY_EXTRA
     ts = ts_literal(snapshot_ts)
-    closed_rows = history.where(F.col("valid_to").isNotNull()).select(*out_cols)
     # A key has one open version in a sound history; a damaged one may have more, so they travel as a list.
-    open_rows = history.where(F.col("valid_to").isNull()).groupBy("business_key")
-    open_rows = open_rows.agg(F.collect_list(F.struct(*out_cols)).alias("_open"))
-    joined = open_rows.join(source_versions(source, check_cols), "business_key", "full")
+    open_rows = open_versions.groupBy("business_key").agg(F.collect_list(F.struct(*out_cols)).alias("_open"))
+    joined = open_rows.join(source_versions(source, check_cols, buckets), "business_key", "full")
 
     def differs(version: Column) -> Column:
         return F.array_contains(F.array(*[version[c].eqNullSafe(F.col(c)) for c in check_cols]), False)
@@ -97,8 +112,7 @@ def snapshot_merge(
         version_id(F.col("business_key"), snapshot_ts).alias("scd_id"),
     )
     added = F.when(usable & (F.col("_open").isNull() | F.exists("_open", differs)), F.array(new))
-    merged = joined.select(F.inline(F.flatten(F.array_compact(F.array(kept, added)))))
-    return closed_rows.unionByName(merged)
+    return joined.select(F.inline(F.flatten(F.array_compact(F.array(kept, added)))))
 
 
 def snapshot_market(history: DataFrame, market: DataFrame, snapshot_ts: dt.datetime) -> DataFrame:

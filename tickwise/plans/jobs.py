@@ -21,6 +21,7 @@ from tickwise.operators import alerts as alert_ops
 from tickwise.operators import forecast as forecast_ops
 from tickwise.operators import history, incremental, indicators, ingest, quality
 from tickwise.plans import sinks
+from tickwise.plans.history_store import HistoryStore
 
 
 @dataclass
@@ -46,8 +47,13 @@ class RunReport:
 def write_request_report(rows: DataFrame, wh: Warehouse, stage: str) -> int:
     """Append the requests a stage skipped or failed to the load report table; return how many."""
     tagged = rows.select(F.lit(stage).alias("stage"), "request_id", "coin_id", "endpoint", "outcome")
-    tagged.write.mode("append").parquet(wh.path("load_reports"))
-    return tagged.count()
+    return sinks.append(tagged, wh.path("load_reports"))
+
+
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a replaced table, as counted when it was written."""
+    versions = sinks.published(spark, path)
+    return versions[-1].rows if versions else 0
 
 
 def load_market(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
@@ -59,9 +65,8 @@ def load_market(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: R
     if result.wrote:
         sinks.publish(result.table, wh.path("market_daily"), schema=schemas.MARKET_DAILY)
         result.table.unpersist()
-    table = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
-    report.add("ingest_market_daily", "replaced" if result.wrote else "unchanged", table.count())
-    return table
+    report.add("ingest_market_daily", "replaced" if result.wrote else "unchanged", stored_rows(spark, wh.path("market_daily")))
+    return sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
 
 
 def load_candles(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
@@ -73,9 +78,8 @@ def load_candles(spark: SparkSession, landed: DataFrame, wh: Warehouse, report:
     if result.wrote:
         sinks.publish(result.table, wh.path("ohlc"), schema=schemas.OHLC)
         result.table.unpersist()
-    table = sinks.read_published(spark, wh.path("ohlc"), schemas.OHLC)
-    report.add("ingest_ohlc", "replaced" if result.wrote else "unchanged", table.count())
-    return table
+    report.add("ingest_ohlc", "replaced" if result.wrote else "unchanged", stored_rows(spark, wh.path("ohlc")))
+    return sinks.read_published(spark, wh.path("ohlc"), schemas.OHLC)
 
 
 def quarantine_malformed(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> None:
@@ -83,8 +87,7 @@ def quarantine_malformed(spark: SparkSession, landed: DataFrame, wh: Warehouse,
     from tickwise.sources import payloads
 
     bad = payloads.malformed_payloads(landed)
-    bad.write.mode("append").parquet(wh.path("quarantined_payloads"))
-    report.add("quarantine", "appended", bad.count())
+    report.add("quarantine", "appended", sinks.append(bad, wh.path("quarantined_payloads")))
 
 
 def refresh_per_coin(
@@ -106,33 +109,37 @@ def refresh_per_coin(
     replaced = new_rows.select("coin_id").distinct()
     kept = current.select("coin_id").distinct().join(replaced, "coin_id", "left_anti")
     coins = replaced.withColumn("action", F.lit("replaced")).unionByName(kept.withColumn("action", F.lit("kept")))
-    coins.withColumn("table", F.lit(table)).write.mode("append").parquet(wh.path("coin_reports"))
-    counts = {r["action"]: r["count"] for r in coins.groupBy("action").count().collect()}
-    report.add(f"refresh_{table}", f"replaced {counts.get('replaced', 0)}, kept {counts.get('kept', 0)}", counts.get("replaced", 0))
+    figures = sinks.count_while(
+        lambda rows: rows.write.mode("append").parquet(wh.path("coin_reports")),
+        coins.withColumn("table", F.lit(table)),
+        replaced=F.count_if(F.col("action") == "replaced"),
+    )
+    report.add(f"refresh_{table}", f"replaced {figures['replaced']}, kept {figures['rows'] - figures['replaced']}", figures["replaced"])
     return replaced, kept
 
 
 def load_hourly(spark: SparkSession, landed: DataFrame, wh: Warehouse, report: RunReport) -> None:
     """Hourly job: append the bars of every loaded poll; failed polls are reported, not fatal."""
     bars, runs = ingest.hourly_runs(landed)
-    bars.drop("request_id").write.mode("append").partitionBy("date").parquet(wh.path("market_hourly"))
+    appended = sinks.count_while(
+        lambda rows: rows.write.mode("append").partitionBy("date").parquet(wh.path("market_hourly")), bars.drop("request_id")
+    )
     failed = runs.where(F.col("run_status") == "failed").withColumn("endpoint", F.lit("market_chart"))
     report.add("hourly_runs_failed", "reported", write_request_report(failed, wh, "ingest_hourly"))
-    report.add("ingest_hourly", "appended", bars.count())
+    report.add("ingest_hourly", "appended", appended["rows"])
 
 
 def build_indicators(spark: SparkSession, market: DataFrame, ohlc: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
     """Rebuild the indicator table, test it while staged, and publish it only if the tests pass."""
     staged = sinks.stage(indicators.indicators(market, ohlc), wh.path("indicators"), schema=schemas.INDICATORS)
-    staged_rows = spark.read.schema(schemas.INDICATORS).parquet(staged)
+    staged_rows = spark.read.schema(schemas.INDICATORS).parquet(staged.path)
     gate = quality.quality_report(staged_rows)
     failures = sum(r["failures"] for r in gate.collect())
     report.add("quality_gate", "passed" if failures == 0 else "failed", failures)
     quality.enforce(gate)
     sinks.promote(spark, staged)
-    table = sinks.read_published(spark, wh.path("indicators"), schemas.INDICATORS)
-    report.add("indicators", "replaced", table.count())
-    return table
+    report.add("indicators", "replaced", staged.rows)
+    return staged_rows
 
 
 def refresh_indicators(
@@ -158,12 +165,20 @@ def refresh_indicators(
         rows = (market, ohlc) if load == now else (history.as_of(market_history, load), history.as_of(ohlc_history, load))
         table = sinks.read_published(spark, wh.path("indicators"), incremental.REFRESHED)
         daily = indicators.daily_rows(*rows).persist(StorageLevel.MEMORY_AND_DISK)
-        sinks.publish(incremental.refresh(table, daily, load), wh.path("indicators"), f"{name}-{sinks.new_version_id()}", incremental.REFRESHED)
+        version = f"{name}-{sinks.new_version_id()}"
+        written = sinks.publish(incremental.refresh(table, daily, load), wh.path("indicators"), version, incremental.REFRESHED)
         daily.unpersist()
-        report.add(f"load {name}", "refreshed", 0)
+        report.add(f"load {name}", "refreshed", written.rows)
     return sinks.read_published(spark, wh.path("indicators"), incremental.REFRESHED)
 
 
+def history_store(spark: SparkSession, name: str, wh: Warehouse) -> HistoryStore:
+    """The stored history named ``market_history`` or ``ohlc_history``."""
+    if name == "market_history":
+        return HistoryStore(spark, wh.path(name), schemas.MARKET_HISTORY, history.MARKET_CHECK_COLUMNS)
+    return HistoryStore(spark, wh.path(name), schemas.OHLC_HISTORY, history.CANDLE_CHECK_COLUMNS)
+
+
 def snapshot(
     spark: SparkSession,
     name: str,
@@ -173,14 +188,11 @@ def snapshot(
     wh: Warehouse,
     report: RunReport,
 ) -> None:
-    """Merge a raw table into its stored history and publish the new history all at once."""
-    schema = schemas.MARKET_HISTORY if name == "market_history" else schemas.OHLC_HISTORY
-    current = sinks.read_published(spark, wh.path(name), schema)
-    if not sinks.complete_versions(spark, wh.path(name)):
-        current = stored
-    merge = history.snapshot_market if name == "market_history" else history.snapshot_ohlc
-    sinks.publish(merge(current, source, snapshot_ts), wh.path(name), schema=schema)
-    report.add(name, "merged", sinks.read_published(spark, wh.path(name), schema).count())
+    """Merge a raw table into its stored history, which begins with ``stored`` if the warehouse has none yet."""
+    store = history_store(spark, name, wh)
+    if not sinks.published(spark, store.root):
+        store.start(stored)
+    report.add(name, "merged", store.merge(source, snapshot_ts).rows)
 
 
 def backfill_history(spark: SparkSession, requests: DataFrame, wh: Warehouse, report: RunReport) -> DataFrame:
@@ -193,14 +205,15 @@ def backfill_history(spark: SparkSession, requests: DataFrame, wh: Warehouse, re
 
     daily = requests.where((F.col("endpoint") == "market_chart") & (F.col("days_requested") == ingest.DAILY_RETENTION))
     runs = sorted(r["run_at"] for r in daily.where(F.col("run_at").isNotNull()).select("run_at").distinct().collect())  # one a day
-    done = {v.split("-")[0] for v in sinks.complete_versions(spark, wh.path("market_history"))}
+    store = history_store(spark, "market_history", wh)
+    done = {v.split("-")[0] for v in sinks.complete_versions(spark, store.root)}
     for run_at in runs:
         load = run_at.strftime("%Y%m%dT%H%M%S")
         if load in done:
             continue
         version = f"{load}-{sinks.new_version_id()}"
         wanted = daily.where(F.col("run_at") == stamp_run(run_at))
-        landed = spark.read.parquet(sinks.publish(recorded.land(wanted), wh.path("landed_runs"), version)).drop("run_at")
+        landed = spark.read.parquet(sinks.publish(recorded.land(wanted), wh.path("landed_runs"), version).path).drop("run_at")
         outcomes = payloads.fetch_outcomes(landed)
         unanswered = wanted.join(landed.select("request_id"), "request_id", "left_anti")
         malformed = payloads.malformed_payloads(landed)
@@ -214,20 +227,16 @@ def backfill_history(spark: SparkSession, requests: DataFrame, wh: Warehouse, re
             sinks.publish(result.table, wh.path("market_daily"), version, schemas.MARKET_DAILY)
             result.table.unpersist()
         market = sinks.read_published(spark, wh.path("market_daily"), schemas.MARKET_DAILY)
-        stored = sinks.read_published(spark, wh.path("market_history"), schemas.MARKET_HISTORY)
-        merged = history.snapshot_market(stored, market, run_at + dt.timedelta(minutes=30))
-        sinks.publish(merged, wh.path("market_history"), version, schemas.MARKET_HISTORY)
+        store.merge(market, run_at + dt.timedelta(minutes=30), version)
         report.add(f"load {load}", "merged, coins skipped", skipped)
-    return sinks.read_published(spark, wh.path("market_history"), schemas.MARKET_HISTORY)
+    return store.read()
 
 
 def run_forecast(spark: SparkSession, table: DataFrame, run_ts: dt.datetime, wh: Warehouse, report: RunReport) -> None:
     """Forecast every coin with enough history and append the run; skipped coins write nothing."""
     training = forecast_ops.training_set(forecast_ops.price_history(table))
     predicted = forecast_ops.forecast(training, run_ts)
-    sinks.append(predicted, wh.path("forecast_runs"), schema=schemas.FORECAST)
-    written = sinks.read_log(spark, wh.path("forecast_runs"), schemas.FORECAST)
-    report.add("forecast", "appended", written.where(F.col("forecast_run_ts") == stamp_run(run_ts)).count())
+    report.add("forecast", "appended", sinks.append(predicted, wh.path("forecast_runs"), "forecast_run_ts", schemas.FORECAST))
 
 
 def run_alerts(spark: SparkSession, table: DataFrame, run_ts: dt.datetime, wh: Warehouse, report: RunReport) -> None:
@@ -239,9 +248,7 @@ def run_alerts(spark: SparkSession, table: DataFrame, run_ts: dt.datetime, wh: W
     if found.isEmpty():
         report.add("alerts", "nothing to write", 0)
         return
-    sinks.append(found, wh.path("alert_runs"), schema=schemas.ALERTS)
-    written = sinks.read_log(spark, wh.path("alert_runs"), schemas.ALERTS)
-    report.add("alerts", "appended", written.where(F.col("alert_run_ts") == stamp_run(run_ts)).count())
+    report.add("alerts", "appended", sinks.append(found, wh.path("alert_runs"), "alert_run_ts", schemas.ALERTS))
 
 
 def daily_run(

@@ -1,11 +1,14 @@
 """Writing tables: replace all at once, or append.
 
-A replaced table is a folder of versions, ``<root>/version=<id>``. A new
-version is written by one Spark job and is complete once the job commit has
-written its ``_SUCCESS`` marker; readers take the newest complete version, so
-they never see a partial table and a failed write leaves the previous version
-readable. A version that must pass checks first is written under
-``<root>/_staging`` and renamed into place after the checks pass.
+A replaced table is a folder of versions, ``<root>/version=<id>``. Spark writes
+the files of a version where they stay; then one small file,
+``<root>/_versions/<id>``, names the version as complete. Readers take the newest
+named version, so a write that stops at any point leaves the table as it was.
+Nothing is renamed to publish a version, so this holds on object stores too. A
+version that must pass checks first is named only after they pass.
+
+Rows are counted while they are written, and the counts are kept with the name
+of the version.
 
 Append logs (hourly bars, forecasts, alerts) take new files per run.
 """
@@ -13,11 +16,32 @@ Append logs (hourly bars, forecasts, alerts) take new files per run.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+@dataclass(frozen=True)
+class Version:
+    """A written version: its table, its id, and what was counted while it was written."""
+
+    root: str
+    name: str
+    figures: dict
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/version={self.name}"
+
+    @property
+    def rows(self) -> int:
+        return self.figures["rows"]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,19 +54,33 @@ def new_version_id(now: dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%dT%H%M%S%f")
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version ids under ``root`` whose write committed, oldest first."""
-    fs, hroot = _fs(spark, root)
-    if not fs.exists(hroot):
+def count_while(write: Callable[[DataFrame], None], df: DataFrame, **figures: Column) -> dict:
+    """Write ``df`` and return its number of rows, and any other aggregates, from the same pass over it."""
+    seen = Observation()
+    columns = {"rows": F.count(F.lit(1)), **figures}
+    write(df.observe(seen, *[c.alias(name) for name, c in columns.items()]))
+    return dict(seen.get)
+
+
+def published(spark: SparkSession, root: str) -> list[Version]:
+    """The complete versions of a table, oldest first. A name whose own write was cut short does not count."""
+    root = root.rstrip("/")
+    fs, names = _fs(spark, f"{root}/_versions")
+    if not fs.exists(names):
         return []
-    out = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(name.split("=", 1)[1])
-    return sorted(out)
+    found = []
+    for status in fs.listStatus(names):
+        stream = fs.open(status.getPath())
+        text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        if text.endswith("\n"):
+            found.append(Version(root, status.getPath().getName(), json.loads(text)))
+    return sorted(found, key=lambda v: v.name)
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Ids of the complete versions under ``root``, oldest first."""
+    return [v.name for v in published(spark, root)]
 
 
 def conform(df: DataFrame, schema: StructType | None) -> DataFrame:
@@ -50,51 +88,58 @@ def conform(df: DataFrame, schema: StructType | None) -> DataFrame:
     return df if schema is None else df.to(schema)
 
 
-def publish(df: DataFrame, root: str, version: str | None = None, schema: StructType | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root``; return the version's path."""
-    path = f"{root.rstrip('/')}/version={version or new_version_id()}"
-    conform(df, schema).write.mode("errorifexists").parquet(path)
-    return path
+def stage(df: DataFrame, root: str, version: str | None = None, schema: StructType | None = None) -> Version:
+    """Write ``df`` as a version that readers do not see until :func:`promote`."""
+    target = Version(root.rstrip("/"), version or new_version_id(), {})
+    target.figures.update(count_while(lambda rows: rows.write.mode("errorifexists").parquet(target.path), conform(df, schema)))
+    return target
 
 
-def stage(df: DataFrame, root: str, version: str | None = None, schema: StructType | None = None) -> str:
-    """Write ``df`` as a staged version, invisible to readers until :func:`promote`."""
-    path = f"{root.rstrip('/')}/_staging/version={version or new_version_id()}"
-    conform(df, schema).write.mode("errorifexists").parquet(path)
-    return path
+def promote(spark: SparkSession, staged: Version) -> Version:
+    """Name a staged version as complete, which makes it the table's current one if it is the newest."""
+    fs, name = _fs(spark, f"{staged.root}/_versions/{staged.name}")
+    out = fs.create(name, False)
+    out.write((json.dumps(staged.figures) + "\n").encode())
+    out.close()
+    return staged
 
 
-def promote(spark: SparkSession, staged_path: str) -> str:
-    """Move a staged version into place with one directory rename."""
-    root, name = staged_path.rstrip("/").rsplit("/_staging/", 1)
-    fs, src = _fs(spark, staged_path)
-    dst = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish {staged_path}")
-    return f"{root}/{name}"
+def publish(df: DataFrame, root: str, version: str | None = None, schema: StructType | None = None) -> Version:
+    """Write ``df`` as the new version of the table at ``root``."""
+    return promote(df.sparkSession, stage(df, root, version, schema))
 
 
 def read_published(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The newest complete version of a replaced table (an empty frame if there is none)."""
-    versions = complete_versions(spark, root)
+    versions = published(spark, root)
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+    return spark.read.schema(schema).parquet(versions[-1].path)
+
+
+def append(df: DataFrame, root: str, partition_by: str | None = None, schema: StructType | None = None) -> int:
+    """Append the rows of one run to a log table and return how many there were.
+
+    ``partition_by`` names a time column: the log gets one folder for each of its days, ``day=<date>``.
+    """
+    rows = conform(df, schema)
+
+    def write(counted: DataFrame) -> None:
+        if partition_by:
+            counted.withColumn("day", F.to_date(partition_by)).write.mode("append").partitionBy("day").parquet(root)
+        else:
+            counted.write.mode("append").parquet(root)
 
+    return count_while(write, rows)["rows"]
 
-def append(
-    df: DataFrame, root: str, partition_by: list[str] | None = None, schema: StructType | None = None
-) -> None:
-    """Append the rows of one run to a log table."""
-    writer = conform(df, schema).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(root)
 
+def read_log(spark: SparkSession, root: str, schema: StructType, since: dt.date | None = None) -> DataFrame:
+    """The rows of an append log (an empty frame if nothing was appended yet).
 
-def read_log(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All rows of an append log (an empty frame if nothing was appended yet)."""
+    ``since`` leaves out the folders of earlier days, in a log that is written with ``partition_by``.
+    """
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    log = spark.read.schema(schema).parquet(root)
+    return (log if since is None else log.where(F.col("day") >= F.lit(since))).select(*schema.names)
