@@ -213,6 +213,38 @@ def test_numbers_before_an_identifier_are_part_of_its_context(spark):
     assert found.where("_id = 12 AND seed").select("name", "pattern").collect() == [("4041894974608795", "0 ueadoos")]
 
 
+def test_context_finds_planted_identifiers_and_little_else(spark):
+    # Invented numbers and addresses. Two phrases introduce personal data, mostly of known forms; the other two introduce harmless numbers.
+    code = lambda i: f"QX-{i:03d}-{'z' * (i % 5 * 40)}{7 * i}"
+    texts, planted = [], {}
+    for i in range(400):
+        known = f"p{i}@mail.org" if i % 2 else f"10.0.{i % 200}.{i // 2}"
+        secret = code(i // 4 * 4)
+        kind = i % 10
+        phrase, word = [
+            ("the member code", known), ("the member code", known), ("the member code", known), ("the member code", known), ("his private login", known),
+            ("his private login", known), ("the member code", secret), ("his private login", secret), ("in order number", f"A{i}5550"), ("on page range", f"{i}-10{i}"),
+        ][kind]
+        texts.append(f"Line {'abcdefghij'[kind]} says {phrase} {word} and goes on")
+        if kind in (6, 7):
+            planted[i] = word
+    found = personal_data.find_personal_data(frame(spark, texts)).select("doc_id", F.explode("spans").alias("s")).where("s.kind = 'context'")
+    hits = {(r.doc_id, texts[r.doc_id][r.s.start : r.s.end]) for r in found.collect()}
+    right = len(hits & set(planted.items()))
+    assert right >= 0.95 * len(planted)  # recall
+    assert right >= 0.95 * len(hits)  # precision
+
+
+def test_long_words_are_searched_whole(spark):
+    # Made-up text: long runs without a space, with and without digits.
+    texts = ["(a" * 200_000, "x" * 300_000, "\"key\":\"value\"," * 20_000, "our long code " + "ab-" * 5000 + "7"]
+    rows = frame(spark, texts).select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), F.col("text").alias("_text"))
+    assert personal_data.candidates(rows).select("_id", "start", "end").collect() == []
+    rows = rows.withColumn("_text", F.concat(F.lit("our long code 7"), "_text"))
+    found = {r._id: (r.start, r.end) for r in personal_data.candidates(rows).collect()}
+    assert found[1] == (14, 14 + 300_001) and set(found) == {0, 1, 2}
+
+
 def test_secrets(spark):
     # Invented credentials.
     texts = [None, "", "Password = 'abcdef123456' token: short", "AKIA" + "Q" * 16 + " AKIAQ", "0123456789abcdef0 deadbeef", "-----BEGIN RSA PRIVATE KEY-----", "API_KEY=" + "x" * 12, "pass"]

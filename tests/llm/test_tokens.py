@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -51,6 +52,21 @@ def test_any_range_of_a_segment_reads_back(values):
         assert token_store.read_range(*packed, start, end).tolist() == values[start:end]
 
 
+def test_one_token_is_read_without_the_rest(spark, scratch):
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda k: F.hex(F.xxhash64("id", k) % 4096)))
+    path = f"{scratch}/store"
+    token_store.write_tokens(spark.range(100).select(F.col("id").alias("doc_id"), text.alias("text")).coalesce(1), path, word_bpe.tokenizer_path(BYTES), 2)
+    row = token_store.read_documents(spark, path).where("doc_id = 57").first()
+    size = sum(f.stat().st_size for f in Path(path, "segments").glob("*.parquet"))
+
+    def bytes_read() -> int:
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    assert token_store.read_token(spark, path, row.start + 1234) == array("I", bytes(row.ids))[1234]
+    assert bytes_read() - before < size / 10
+
+
 def test_store_returns_every_document_and_token(spark, docs, scratch):
     path = f"{scratch}/store"
     token_store.write_tokens(docs, path, word_bpe.tokenizer_path(BYTES), 2)

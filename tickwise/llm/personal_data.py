@@ -29,8 +29,9 @@ ADDRESS = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: Words that may be identifiers: they have a digit and at least six characters, without marks around them.
-CANDIDATE = r"(?<![^\s(\"'])(?=[^\s]{0,40}[0-9])[A-Za-z0-9][^\s]{4,62}[A-Za-z0-9](?![A-Za-z0-9])"
+#: Words that may be identifiers: at least six characters of any number, without marks around them, with a digit among the
+#: first thousand. That bound keeps the search fast on long runs without digits or spaces.
+CANDIDATE = r"(?<![^\s(\"'])(?=[^\s0-9]{0,999}+[0-9])[A-Za-z0-9][^\s]{4,}[A-Za-z0-9](?![A-Za-z0-9])"
 CONTEXT_WORDS = 2
 #: Different personal identifiers that a pattern must introduce, and the share of all that it introduces.
 MIN_SEEDS = 5

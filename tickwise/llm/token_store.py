@@ -8,8 +8,9 @@ what lies before it.
 
 The store is a Parquet table, so it lives wherever Spark can write and a lost
 task is written again as a whole. A row is a segment: the ids of some documents
-in ascending order of their ids. A small table beside it holds the number of ids
-before each part.
+in ascending order of their ids. Segments are not compressed, and each has pages of its
+own, so reading a token unpacks nothing and leaves the other segments on disk. A small
+table beside it holds the number of ids before each part.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ from pyspark.sql import functions as F
 from tickwise.llm.word_bpe import split_words, word_table
 
 #: A segment ends with the document that brings it to so many ids.
-SEGMENT_IDS = 1_000_000
+SEGMENT_IDS = 100_000
 #: Bits of a bitmap that share an entry of its directory.
 RANK_BITS = 512
+#: Parquet settings that let a reader find a segment by its place and fetch only that.
+ADDRESSABLE = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.row.count.limit": "1"}
 
 SEGMENT = "part int, segment int, first bigint, n bigint, doc_ids array<bigint>, doc_ends array<bigint>, levels array<binary>, bitmaps array<binary>, ranks array<binary>"
 
@@ -103,7 +106,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     small = {"part": pa.int32(), "segment": pa.int32(), "first": pa.int64(), "n": pa.int64()}
     schema = pa.schema([*small.items(), *large.items()])
     ordered = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
-    ordered.select("id", split_words("text", keep_space=True)).mapInArrow(run, SEGMENT).write.option("compression", "zstd").parquet(f"{path}/segments")
+    ordered.select("id", split_words("text", keep_space=True)).mapInArrow(run, SEGMENT).write.options(**ADDRESSABLE).parquet(f"{path}/segments")
     parts = docs.sparkSession.read.parquet(f"{path}/segments").groupBy("part").agg(F.sum("n").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each written part
     parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"), "n").write.parquet(f"{path}/parts")
