@@ -96,9 +96,12 @@ def stage(df: DataFrame, root: str, version: str | None = None, schema: StructTy
 
 
 def promote(spark: SparkSession, staged: Version) -> Version:
-    """Name a staged version as complete, which makes it the table's current one if it is the newest."""
+    """Name a staged version as complete, which makes it the table's current one if it is the newest.
+
+    A name that an earlier try left half written is written anew.
+    """
     fs, name = _fs(spark, f"{staged.root}/_versions/{staged.name}")
-    out = fs.create(name, False)
+    out = fs.create(name, True)
     out.write((json.dumps(staged.figures) + "\n").encode())
     out.close()
     return staged
