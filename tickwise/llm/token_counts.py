@@ -3,8 +3,8 @@
 A ledger holds, for each batch, what it changed: a document that comes adds a
 row, one that goes takes its row back, and a revised one does both. Totals are sums
 over the changes and never need the corpus again. A batch counts once its totals are
-completely written; committing it again does nothing, and one that broke off
-is written anew.
+written and named as complete; committing it again does nothing, and one that broke
+off is written anew.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.word_bpe import split_words, word_table
-from tickwise.plans.sinks import complete_versions
+from tickwise.plans.sinks import Version, complete_versions, count_while, promote
 
 KEYS = ["source", "lang", "tokenizer"]
 
@@ -61,7 +61,8 @@ def commit_batch(spark: SparkSession, root: str, batch: str, changes: DataFrame)
     come.write.mode("overwrite").parquet(f"{root}/ledger/version={batch}")
     written = spark.read.parquet(f"{root}/ledger/version={batch}")
     totals = written.groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
-    totals.write.mode("overwrite").parquet(f"{root}/totals/version={batch}")
+    figures = count_while(lambda rows: rows.write.mode("overwrite").parquet(f"{root}/totals/version={batch}"), totals)
+    promote(spark, Version(f"{root}/totals", batch, figures))
     return True
 
 
