@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from array import array
 from pathlib import Path
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwise.llm import packing, token_counts, token_store, word_bpe
+from tickwise.llm import distinct_words, packing, token_counts, token_store, word_bpe
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -33,9 +34,11 @@ def docs(spark):
     return spark.createDataFrame([(i if i else None, t, "s", "en", "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, source string, lang string, ids string")
 
 
-def test_words_encode_and_decode_as_whole_texts(docs):
+@pytest.mark.parametrize("block_words", [1, 5, distinct_words.BLOCK_WORDS])
+def test_words_encode_and_decode_as_whole_texts(docs, monkeypatch, block_words):
+    monkeypatch.setattr(distinct_words, "BLOCK_WORDS", block_words)
     tokenizer = Tokenizer.from_file(word_bpe.tokenizer_path(WORDS))
-    rows = word_bpe.encode_decode(docs, word_bpe.tokenizer_path(WORDS)).collect()
+    rows = distinct_words.encode_decode(docs, word_bpe.tokenizer_path(WORDS)).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         want = ids(WORDS, TEXTS[row.doc_id or 0])
@@ -43,6 +46,19 @@ def test_words_encode_and_decode_as_whole_texts(docs):
         assert row.decoded == tokenizer.decode(want, skip_special_tokens=False)
 
 
+def test_digests_are_those_of_ids_and_text(docs):
+    path = word_bpe.tokenizer_path(WORDS)
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    plain = [(r.doc_id, r.n_tokens, sha(bytes(r.ids)), sha(r.decoded.encode())) for r in distinct_words.encode_decode(docs, path).collect()]
+    assert sorted(map(str, plain)) == sorted(str(tuple(r)) for r in distinct_words.digests(docs, path).collect())
+
+
+def test_each_distinct_word_is_encoded_once(docs):
+    held = docs.select(F.explode(word_bpe.split_words("text", keep_space=False)).alias("word"))
+    words = [r.word for r in distinct_words._distinct_encoded(held, word_bpe.tokenizer_path(WORDS)).collect()]
+    assert len(words) == len(set(words)) == held.distinct().count()
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=1500))
 def test_any_range_of_a_segment_reads_back(values):
@@ -124,6 +140,10 @@ def test_token_totals_follow_changes_and_ignore_repeated_batches(spark, scratch)
     want = {("s", "en", "v1", 2, 12), ("s", "en", "v2", 1, 4), (None, "fr", "v1", 1, 1)}
     assert totals() == want
     assert not token_counts.commit_batch(spark, scratch, "1", first) and totals() == want
+    # A batch that broke off before its totals were complete does not count, and is committed anew.
+    first.write.parquet(f"{scratch}/ledger/version=2")
+    Path(scratch, "totals/_versions/2").write_text('{"rows"')
+    assert totals() == want
     second = change(("a", "t", "en", "v1", 6), ("b", None, None, "v1", None), ("unknown", None, None, "v1", None))
     assert token_counts.commit_batch(spark, scratch, "2", second)
     assert totals() == {("t", "en", "v1", 1, 6), ("s", "en", "v2", 1, 4), (None, "fr", "v1", 1, 1)}
@@ -139,7 +159,7 @@ def test_equal_texts_without_ids_all_count(spark, scratch):
 
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
-    assert word_bpe.digests(none, word_bpe.tokenizer_path(WORDS)).count() == 0
+    assert distinct_words.digests(none, word_bpe.tokenizer_path(WORDS)).count() == 0
     token_store.write_tokens(none, f"{scratch}/empty", word_bpe.tokenizer_path(BYTES), 2)
     assert token_store.read_documents(spark, f"{scratch}/empty").count() == 0
     packing.cut_documents(none, word_bpe.tokenizer_path(WORDS), 0, 64).write.parquet(f"{scratch}/none")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import (
+    distinct_words,
     embeddings,
     filter_audit,
     packing,
@@ -91,7 +92,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
-    return word_bpe.digests(_documents(spark, data_dir), word_bpe.tokenizer_path(WORD_BPE))
+    return distinct_words.digests(_documents(spark, data_dir), word_bpe.tokenizer_path(WORD_BPE))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,24 @@
-"""Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
+"""Byte-pair encoding of texts word by word, for steps that use the ids where they are made.
 
 Spark splits each text at places that no token of the supported vocabularies
 reaches across, so a text's ids are its words' ids in order. In each task Arrow
 turns the words of a batch into a table of distinct words and positions into
 it; the tokenizer sees a word only when the task's table lacks it, and the ids
 are joined back by position. Nothing is shuffled, and a task holds one batch and
-a table of bounded size.
+a table of bounded size. :mod:`tickwise.llm.distinct_words` encodes each word once
+for the whole corpus instead, and decodes.
 """
 
 from __future__ import annotations
 
 import functools
-import hashlib
 import os
 import re
 from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -113,56 +113,3 @@ def word_table(path: str) -> WordTable:
     """The worker's table for a vocabulary; it stays from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
     return WordTable(path)
-
-
-@functools.lru_cache(maxsize=2)
-def pieces(path: str) -> list[bytes]:
-    """The piece of each id, in UTF-8."""
-    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
-    out = [b""] * (max(vocabulary.values()) + 1)
-    for piece, i in vocabulary.items():
-        out[i] = piece.encode()
-    return out
-
-
-def decode(ids: bytes, path: str) -> bytes:
-    """The decoded text in UTF-8, for vocabularies without a decoder: the ids' pieces, joined by spaces."""
-    table = pieces(path)
-    return b" ".join([table[i] for i in memoryview(ids).cast("I").tolist()])
-
-
-def encode_decode(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Each document's ids (little-endian 32-bit) and its decoded text.
-
-    Returns ``id_column``, ``n_tokens``, ``ids`` and ``decoded``, one row per input row. A null
-    or empty text has no ids and decodes to an empty text; repeated rows stay; other columns are dropped.
-    """
-    kind = docs.schema[id_column].dataType.simpleString()
-    return _map_words(docs, path, id_column, text_column, f"id {kind}, n_tokens bigint, ids binary, decoded string", False).withColumnRenamed("id", id_column)
-
-
-def digests(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """As :func:`encode_decode`, with SHA-256 digests in place of the ids and the decoded text.
-
-    For comparing encodings of whole corpora without moving their ids out of the tasks.
-    """
-    kind = docs.schema[id_column].dataType.simpleString()
-    return _map_words(docs, path, id_column, text_column, f"id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string", True).withColumnRenamed("id", id_column)
-
-
-def _map_words(docs: DataFrame, path: str, id_column: str, text_column: str, schema: str, digest: bool) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(path)
-        for batch in batches:
-            counts, first, second = [], [], []
-            for ids in table.encode(batch.column(1)):
-                text = decode(ids, path)
-                counts.append(len(ids) // 4)
-                first.append(hashlib.sha256(ids).hexdigest() if digest else ids)
-                second.append(hashlib.sha256(text).hexdigest() if digest else text.decode())
-            kind = pa.string() if digest else pa.binary()
-            names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"] if digest else ["id", "n_tokens", "ids", "decoded"]
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(first, kind), pa.array(second, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    return docs.select(F.col(id_column).alias("id"), split_words(text_column, keep_space=False)).mapInArrow(run, schema)
