@@ -3,7 +3,7 @@
 Documents are stored in blocks: the block's distinct words, and for each word of
 its texts the place in that list. Each distinct word of the corpus is encoded
 once, and its ids become text through a join with the vocabulary's pieces. Ids
-and text then return to the blocks, by place. Texts themselves are never
+and text then return to the blocks, by place. Texts and blocks are never
 shuffled: a word travels once for each block that holds it, however often it
 occurs there, so frequent words make no large groups.
 """
@@ -11,6 +11,7 @@ occurs there, so frequent words make no large groups.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from tickwise.llm.word_bpe import split_words, word_table
 from tickwise.session import work_dir
 
 #: Words after which a block ends; the text that reaches this number is still a part of it.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 8_000_000
 
 
 def encode_decode(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -46,23 +47,32 @@ def digests(docs: DataFrame, path: str, id_column: str = "doc_id", text_column:
 
 def _encoded(docs: DataFrame, path: str, id_column: str, text_column: str, digest: bool) -> DataFrame:
     spark = docs.sparkSession
-    folder = f"{work_dir(spark, 'word-blocks')}/blocks"
-    held = stored(_blocks(docs, id_column, text_column), folder).select("block", F.posexplode("words").alias("place", "word"))
-    found = held.join(_decoded(_distinct_encoded(held, path), _pieces(spark, path)), "word").select("block", "place", "ids", "decoded")
-
-    # An explicit number keeps small blocks from being put together into few tasks.
+    folder = work_dir(spark, "distinct-words")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = spark.read.parquet(folder).drop("words").repartition(tasks, "block").groupBy("block")
+    texts = _bucketed(_blocks(docs, id_column, text_column), f"{folder}/blocks", tasks)
+    held = spark.read.parquet(f"{folder}/blocks").select("block", F.posexplode("words").alias("place", "word"))
+    found = held.join(_decoded(_distinct_encoded(held, path), _pieces(spark, path)), "word").select("block", "place", "ids", "decoded")
+    found = stored(found, f"{folder}/found").repartition(tasks, "block")
     kind = docs.schema[id_column].dataType.simpleString()
     values = "ids_sha256 string, decoded_sha256 string" if digest else "ids binary, decoded string"
 
     def restore(words: pa.Table, block: pa.Table) -> pa.Table:
         return _restore(words, block, digest)
 
-    restored = found.repartition(tasks, "block").groupBy("block").cogroup(texts).applyInArrow(restore, f"id {kind}, n_tokens bigint, {values}")
+    restored = found.groupBy("block").cogroup(texts.drop("words").groupBy("block")).applyInArrow(restore, f"id {kind}, n_tokens bigint, {values}")
     return restored.withColumnRenamed("id", id_column)
 
 
+def _bucketed(blocks: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Writes ``blocks`` to ``path`` in buckets, so that words can come to them without moving them."""
+    spark, name = blocks.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    blocks.write.format("parquet").option("compression", "zstd").bucketBy(buckets, "block").option("path", path).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+
+
 def _blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Blocks of documents: their ids and numbers of words, all distinct words, and each word's place among these."""
 
@@ -76,7 +86,9 @@ def _blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                     continue
                 part = batch.slice(start, end - start)
                 flat = part.column(1).flatten().dictionary_encode()
-                places = pa.compress(flat.indices.to_numpy().astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+                # First bytes, second bytes and so on stand together, which packs far better.
+                planes = flat.indices.to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T
+                places = pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
                 columns = [
                     pa.array([block], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), part.column(0)),
@@ -136,7 +148,8 @@ def _restore(words: pa.Table, block: pa.Table, digest: bool) -> pa.Table:
     column = lambda table, name: table[name].chunk(0)
     lengths = column(row, "lengths").flatten().to_numpy()
     ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    places = np.frombuffer(pa.decompress(column(row, "places")[0].as_buffer(), int(ends[-1]) * 4, codec="zstd"), np.int32)
+    planes = np.frombuffer(pa.decompress(column(row, "places")[0].as_buffer(), int(ends[-1]) * 4, codec="zstd"), np.uint8)
+    places = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
 
     each = column(words, "ids").take(pa.array(places))
     sizes = each.value_lengths().to_numpy(zero_copy_only=False)
