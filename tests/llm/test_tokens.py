@@ -37,6 +37,7 @@ def docs(spark):
 @pytest.mark.parametrize("block_words", [1, 5, distinct_words.BLOCK_WORDS])
 def test_words_encode_and_decode_as_whole_texts(docs, monkeypatch, block_words):
     monkeypatch.setattr(distinct_words, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(distinct_words, "STEP_WORDS", 7)
     tokenizer = Tokenizer.from_file(word_bpe.tokenizer_path(WORDS))
     rows = distinct_words.encode_decode(docs, word_bpe.tokenizer_path(WORDS)).collect()
     assert len(rows) == len(TEXTS)

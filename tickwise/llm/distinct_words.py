@@ -28,6 +28,8 @@ from tickwise.session import work_dir
 
 #: Words after which a block ends; the text that reaches this number is still a part of it.
 BLOCK_WORDS = 8_000_000
+#: Words of a block whose ids and texts are put together at once.
+STEP_WORDS = 500_000
 
 
 def encode_decode(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -50,7 +52,7 @@ def _encoded(docs: DataFrame, path: str, id_column: str, text_column: str, diges
     folder = work_dir(spark, "distinct-words")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = _bucketed(_blocks(docs, id_column, text_column), f"{folder}/blocks", tasks)
-    held = spark.read.parquet(f"{folder}/blocks").select("block", F.posexplode("words").alias("place", "word"))
+    held = spark.read.schema(texts.schema).parquet(f"{folder}/blocks").select("block", F.posexplode("words").alias("place", "word"))
     found = held.join(_decoded(_distinct_encoded(held, path), _pieces(spark, path)), "word").select("block", "place", "ids", "decoded")
     found = stored(found, f"{folder}/found").repartition(tasks, "block")
     kind = docs.schema[id_column].dataType.simpleString()
@@ -151,22 +153,29 @@ def _restore(words: pa.Table, block: pa.Table, digest: bool) -> pa.Table:
     planes = np.frombuffer(pa.decompress(column(row, "places")[0].as_buffer(), int(ends[-1]) * 4, codec="zstd"), np.uint8)
     places = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
 
-    each = column(words, "ids").take(pa.array(places))
+    ids, texts = column(words, "ids"), column(words, "decoded").cast(pa.large_string())
+    cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // STEP_WORDS)) + 1).tolist(), len(lengths)]
+    parts = [_documents(ids, texts, places[ends[a] : ends[b]], ends[a : b + 1] - ends[a], digest) for a, b in zip(cuts, cuts[1:])]
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digest else ["n_tokens", "ids", "decoded"]
+    values = [pa.chunked_array(list(c)).combine_chunks() for c in zip(*parts)]
+    return pa.Table.from_arrays([column(row, "doc_ids").flatten(), *values], names=["id", *names])
+
+
+def _documents(ids: pa.ListArray, texts: pa.Array, places: np.ndarray, ends: np.ndarray, digest: bool) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Number of tokens, ids and text of documents whose words stand at ``places`` and end at ``ends``."""
+    each = ids.take(pa.array(places))
     sizes = each.value_lengths().to_numpy(zero_copy_only=False)
-    ids = each.flatten().to_numpy().astype("<u4")
+    flat = each.flatten().to_numpy().astype("<u4", copy=False)
     id_ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[ends]
-    documents = [ids[a:b].tobytes() for a, b in zip(id_ends.tolist(), id_ends[1:].tolist())]
+    documents = (flat[a:b].tobytes() for a, b in zip(id_ends.tolist(), id_ends[1:].tolist()))
 
     spoken = sizes > 0
     text_ends = np.concatenate([[0], np.cumsum(spoken, dtype=np.int64)])[ends]
-    texts = column(words, "decoded").cast(pa.large_string()).take(pa.array(places[spoken]))
-    joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(text_ends), texts), pa.scalar(" ", pa.large_string()))
-
-    if digest:
-        first = pa.array([hashlib.sha256(d).hexdigest() for d in documents], pa.string())
-        second = pa.array([hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in joined], pa.string())
-        names = ["ids_sha256", "decoded_sha256"]
-    else:
-        first, second, names = pa.array(documents, pa.binary()), joined.cast(pa.string()), ["ids", "decoded"]
+    pieces = pa.LargeListArray.from_arrays(pa.array(text_ends), texts.take(pa.array(places[spoken])))
+    joined = pc.binary_join(pieces, pa.scalar(" ", pa.large_string()))
+
     counts = pa.array(np.diff(id_ends), pa.int64())
-    return pa.Table.from_arrays([column(row, "doc_ids").flatten(), counts, first, second], names=["id", "n_tokens", *names])
+    if not digest:
+        return counts, pa.array(documents, pa.binary()), joined.cast(pa.string())
+    texts_sha256 = [hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in joined]
+    return counts, pa.array([hashlib.sha256(d).hexdigest() for d in documents], pa.string()), pa.array(texts_sha256, pa.string())
