@@ -151,6 +151,12 @@ def test_close_fingerprints_are_all_found_once(spark):
     assert got == Counter(want)
 
 
+def test_fingerprint_keys_stay_off_the_driver(spark):
+    pairs = simhash.close_pairs(spark.range(1000).select(F.col("id").alias("print")))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_near_copies_leave_one(spark):
     long = " ".join(f"word{i}" for i in range(400))
     docs = frame(spark, [long, long, long + " end", "another text entirely, with words of its own", None, ""])

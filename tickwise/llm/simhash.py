@@ -125,10 +125,14 @@ def _first_segments() -> str:
 
 
 def close_pairs(prints: DataFrame) -> DataFrame:
-    """All pairs of different fingerprints (``print``, distinct) within three bits: ``a`` < ``b``, each pair once."""
+    """All pairs of different fingerprints (``print``, distinct) within three bits: ``a`` < ``b``, each pair once.
+
+    A fingerprint has many keys, which Spark's estimate of their size leaves out. Both sides are
+    therefore always shuffled; a broadcast would bring all keys to the driver.
+    """
     same_key = "a.key = b.key AND a.print < b.print"
     close = f"bit_count(a.print ^ b.print) <= {MAX_BITS} AND shiftright(a.key, 28) = {_first_segments()}"
-    pairs = _keys(prints, close=False).alias("a").join(_keys(prints, close=True).alias("b"), F.expr(f"{same_key} AND {close}"))
+    pairs = _keys(prints, close=False).alias("a").hint("merge").join(_keys(prints, close=True).alias("b"), F.expr(f"{same_key} AND {close}"))
     return pairs.select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 
