@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tickwise.plans import queries as q
+from tickwise.sources.tables import read_table
+from tickwise.streaming.ticks import first_arrivals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -90,3 +94,9 @@ def test_snapshot_shuffles_only_open_versions(spark, sf001):
     # The closed-version scan feeds the union directly: no exchange sits above it on its own branch.
     shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(business_key" in line]
     assert len(shuffles) <= 2
+
+
+def test_first_arrivals_are_found_by_one_sort(spark, sf001):
+    plan = _plan(first_arrivals(read_table(spark, sf001, "market_ticks")))
+    assert "HashAggregate" not in plan
+    assert len(re.findall(r"\bSort \[", plan)) == 1

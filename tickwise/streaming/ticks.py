@@ -76,8 +76,9 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     Where a poll repeats a point, each value is the largest among its copies. Applied to results of its own it gives what it would for all
     copies at once, so deliveries can be merged in any pieces.
     """
+    # Spark groups by sorting where it compares structs. One sort then serves both groupings, and no task holds tables of all its points.
     copies = rows.repartition("coin_id", "timestamp").groupBy("coin_id", "timestamp", "received_at", "poll_id").agg(
-        *[F.max(c).alias(c) for c in ("price", "market_cap", "volume")]
+        *[F.max(F.struct(c))[c].alias(c) for c in ("price", "market_cap", "volume")]
     )
     first = F.min(F.struct("received_at", "poll_id", "price", "market_cap", "volume")).alias("_first")
     return copies.groupBy("coin_id", "timestamp").agg(first).select("coin_id", "timestamp", "_first.*").select(*POINT_COLUMNS)
