@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 
@@ -58,3 +59,11 @@ def test_computes_only_rows_within_reach(spark):
     stale = {(r.date - START).days for r in rows if r.stale}
     assert {r.coin_id for r in rows} == {"a"}
     assert stale == {*range(21, 51), *range(60, 90)} and {(r.date - START).days for r in rows} == {*range(0, 90)} - {20}
+
+
+def test_old_values_are_not_gathered_by_coin(spark):
+    daily = daily_rows(_market(spark, {("a", 1): 1.0}), spark.createDataFrame([], schemas.OHLC))
+    rows = incremental.rows_to_compute(spark.createDataFrame([], incremental.REFRESHED), daily)
+    lines = rows._jdf.queryExecution().executedPlan().toString().split("\n")
+    moved = [below for line, below in zip(lines, lines[1:]) if re.search(r"Exchange hashpartitioning\(coin_id#\d+, \d+\)", line)]
+    assert moved and not any(re.search(r"[\[,] ?_before#\d+", below) for below in moved)

@@ -40,13 +40,15 @@ def rows_to_compute(stored: DataFrame, daily: DataFrame) -> DataFrame:
     ``stored`` is the indicator table, ``daily`` the daily values as they are now.
     """
     before = stored.select(*KEYS, F.struct(*DAILY).alias("_before"))
-    now = daily.select(*KEYS, *DAILY, F.struct(*DAILY).alias("_now"))
-    both = before.join(now, KEYS, "full")
-    here = F.col("_now").isNotNull()
+    both = before.join(daily.select(*KEYS, *DAILY, F.lit(True).alias("_here")), KEYS, "full")
+    # The old values go no further than this comparison, so the rows that are gathered by coin stay narrow.
+    here = F.col("_here").isNotNull()
+    now = F.when(here, F.struct(*DAILY))
+    both = both.select(*KEYS, *DAILY, "_here", (~now.eqNullSafe(F.col("_before"))).alias("_differs"))
     so_far = by_coin().rowsBetween(Window.unboundedPreceding, 0)
     # Rows are numbered as they are now; a day that has vanished counts as a change of the next row.
-    numbered = both.withColumn("_number", F.count("_now").over(so_far))
-    changed = F.when(~F.col("_now").eqNullSafe(F.col("_before")), F.col("_number") + F.when(here, 0).otherwise(1))
+    numbered = both.withColumn("_number", F.count("_here").over(so_far))
+    changed = F.when(F.col("_differs"), F.col("_number") + F.when(here, 0).otherwise(1))
     near = F.col("_number") - F.max(changed).over(so_far) <= REACH
     marked = numbered.withColumn("stale", F.coalesce(near, F.lit(False))).where(here)
     needed = F.max("stale").over(by_coin().rowsBetween(0, REACH))
