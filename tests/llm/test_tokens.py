@@ -60,6 +60,13 @@ def test_each_distinct_word_is_encoded_once(docs):
     assert len(words) == len(set(words)) == held.distinct().count()
 
 
+def test_words_are_shuffled_once_with_their_places(docs):
+    held = docs.select(F.lit(1).alias("block"), F.posexplode(word_bpe.split_words("text", keep_space=False)).alias("place", "word"))
+    encoded = distinct_words._distinct_encoded(held, word_bpe.tokenizer_path(WORDS))
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.word, *place) for r in encoded.collect() for place in r["at"]) == sorted((r.word, r.block, r.place) for r in held.collect())
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=1500))
 def test_any_range_of_a_segment_reads_back(values):

@@ -1,11 +1,12 @@
 """Encoding and decoding whole corpora through one table of their distinct words.
 
 Documents are stored in blocks: the block's distinct words, and for each word of
-its texts the place in that list. Each distinct word of the corpus is encoded
-once, and its ids become text through a join with the vocabulary's pieces. Ids
-and text then return to the blocks, by place. Texts and blocks are never
-shuffled: a word travels once for each block that holds it, however often it
-occurs there, so frequent words make no large groups.
+its texts the place in that list. Words are grouped with their places, each
+distinct word of the corpus is encoded once, and its ids return to the blocks, by
+place. The ids that occur become text through a join with the vocabulary's pieces,
+which every block gets. Texts and blocks are never shuffled: a word travels once
+for each block that holds it, however often it occurs there, so frequent words make
+no large groups, and only its ids travel back.
 """
 
 from __future__ import annotations
@@ -53,15 +54,16 @@ def _encoded(docs: DataFrame, path: str, id_column: str, text_column: str, diges
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = _bucketed(_blocks(docs, id_column, text_column), f"{folder}/blocks", tasks)
     held = spark.read.schema(texts.schema).parquet(f"{folder}/blocks").select("block", F.posexplode("words").alias("place", "word"))
-    found = held.join(_decoded(_distinct_encoded(held, path), _pieces(spark, path)), "word").select("block", "place", "ids", "decoded")
-    found = stored(found, f"{folder}/found").repartition(tasks, "block")
+    words = stored(_distinct_encoded(held, path).drop("word"), f"{folder}/words")
+    found = words.select(F.inline("at"), "ids").repartition(tasks, "block")
+    texts = texts.drop("words").crossJoin(F.broadcast(_used_pieces(words, _pieces(spark, path))))
     kind = docs.schema[id_column].dataType.simpleString()
     values = "ids_sha256 string, decoded_sha256 string" if digest else "ids binary, decoded string"
 
     def restore(words: pa.Table, block: pa.Table) -> pa.Table:
         return _restore(words, block, digest)
 
-    restored = found.groupBy("block").cogroup(texts.drop("words").groupBy("block")).applyInArrow(restore, f"id {kind}, n_tokens bigint, {values}")
+    restored = found.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(restore, f"id {kind}, n_tokens bigint, {values}")
     return restored.withColumnRenamed("id", id_column)
 
 
@@ -107,7 +109,7 @@ def _blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _distinct_encoded(held: DataFrame, path: str) -> DataFrame:
-    """Each distinct ``word`` once, with its ``ids``."""
+    """Each distinct ``word`` once, with its ``ids`` and, as ``at``, the other columns of all rows that hold it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(path)
@@ -115,9 +117,12 @@ def _distinct_encoded(held: DataFrame, path: str) -> DataFrame:
             ids = table.lookup(batch.column(0).to_pylist())
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["word", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, batch.column(1)], ["word", "ids", "at"])
 
-    return held.select("word").distinct().mapInArrow(run, "word string, ids array<int>")
+    at = F.collect_list(F.struct(*[c for c in held.columns if c != "word"])).alias("at")
+    # A block names a word once, so grouping before the shuffle would only make its rows larger.
+    words = held.repartition("word").groupBy("word").agg(at)
+    return words.mapInArrow(run, f"word string, ids array<int>, at {words.schema['at'].dataType.simpleString()}")
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -131,20 +136,14 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     return spark.range(0, 1, 1, 1).mapInArrow(run, "id int, piece string")
 
 
-def _decoded(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``words`` with the text that their ``ids`` decode to; null where there are no ids.
-
-    The table of pieces is as large as the vocabulary, whatever the corpus, so every task gets it whole.
-    """
-    tokens = words.select("word", F.posexplode_outer("ids").alias("n", "id")).join(F.broadcast(pieces), "id", "left")
-    token = F.when(F.col("id").isNotNull(), F.struct("n", "id", "piece"))
-    lists = tokens.groupBy("word").agg(F.sort_array(F.collect_list(token)).alias("tokens"))
-    text = F.when(F.size("tokens") > 0, F.array_join("tokens.piece", " "))
-    return lists.select("word", F.col("tokens.id").alias("ids"), text.alias("decoded"))
+def _used_pieces(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """One row: all ids that ``words`` use with their pieces, by id. It is never larger than the vocabulary, whatever the corpus."""
+    used = words.select(F.explode("ids").alias("id")).distinct().join(F.broadcast(pieces), "id")
+    return used.agg(F.sort_array(F.collect_list(F.struct("id", "piece"))).alias("pieces"))
 
 
 def _restore(words: pa.Table, block: pa.Table, digest: bool) -> pa.Table:
-    """The documents of one block, from its words with their ids and texts."""
+    """The documents of one block, from its words with their ids and the pieces of all ids."""
     words = words.sort_by("place").combine_chunks()
     row = block.combine_chunks()
     column = lambda table, name: table[name].chunk(0)
@@ -153,15 +152,18 @@ def _restore(words: pa.Table, block: pa.Table, digest: bool) -> pa.Table:
     planes = np.frombuffer(pa.decompress(column(row, "places")[0].as_buffer(), int(ends[-1]) * 4, codec="zstd"), np.uint8)
     places = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
 
-    ids, texts = column(words, "ids"), column(words, "decoded").cast(pa.large_string())
+    known, pieces = column(row, "pieces").flatten().flatten()
+    known = known.to_numpy()
+    by_id = np.searchsorted(known, np.arange(known.max(initial=-1) + 1))  # ids that do not occur get a neighbour's piece
+    ids, pieces = column(words, "ids"), pieces.cast(pa.large_string()).take(pa.array(by_id))
     cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // STEP_WORDS)) + 1).tolist(), len(lengths)]
-    parts = [_documents(ids, texts, places[ends[a] : ends[b]], ends[a : b + 1] - ends[a], digest) for a, b in zip(cuts, cuts[1:])]
+    parts = [_documents(ids, pieces, places[ends[a] : ends[b]], ends[a : b + 1] - ends[a], digest) for a, b in zip(cuts, cuts[1:])]
     names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digest else ["n_tokens", "ids", "decoded"]
     values = [pa.chunked_array(list(c)).combine_chunks() for c in zip(*parts)]
     return pa.Table.from_arrays([column(row, "doc_ids").flatten(), *values], names=["id", *names])
 
 
-def _documents(ids: pa.ListArray, texts: pa.Array, places: np.ndarray, ends: np.ndarray, digest: bool) -> tuple[pa.Array, pa.Array, pa.Array]:
+def _documents(ids: pa.ListArray, pieces: pa.Array, places: np.ndarray, ends: np.ndarray, digest: bool) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Number of tokens, ids and text of documents whose words stand at ``places`` and end at ``ends``."""
     each = ids.take(pa.array(places))
     sizes = each.value_lengths().to_numpy(zero_copy_only=False)
@@ -169,10 +171,8 @@ def _documents(ids: pa.ListArray, texts: pa.Array, places: np.ndarray, ends: np.
     id_ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[ends]
     documents = (flat[a:b].tobytes() for a, b in zip(id_ends.tolist(), id_ends[1:].tolist()))
 
-    spoken = sizes > 0
-    text_ends = np.concatenate([[0], np.cumsum(spoken, dtype=np.int64)])[ends]
-    pieces = pa.LargeListArray.from_arrays(pa.array(text_ends), texts.take(pa.array(places[spoken])))
-    joined = pc.binary_join(pieces, pa.scalar(" ", pa.large_string()))
+    texts = pa.LargeListArray.from_arrays(pa.array(id_ends), pieces.take(pa.array(flat)))
+    joined = pc.binary_join(texts, pa.scalar(" ", pa.large_string()))
 
     counts = pa.array(np.diff(id_ends), pa.int64())
     if not digest:
