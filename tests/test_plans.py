@@ -100,3 +100,9 @@ def test_first_arrivals_are_found_by_one_sort(spark, sf001):
     plan = _plan(first_arrivals(read_table(spark, sf001, "market_ticks")))
     assert "HashAggregate" not in plan
     assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_charts_and_hourly_forecasts_move_only_prices(spark, sf001):
+    for query in (q.tick_chart, q.intraday_forecast):
+        plan = _plan(query(spark, sf001))
+        assert "price" in plan and "market_cap" not in plan and "volume" not in plan

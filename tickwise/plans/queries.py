@@ -648,7 +648,7 @@ def stream_hourly_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwise.streaming.ticks import first_arrivals
 
-    return first_arrivals(read_table(spark, data_dir, "market_ticks"))
+    return first_arrivals(read_table(spark, data_dir, "market_ticks"), values=("price",))
 
 
 def tick_chart(spark: SparkSession, data_dir: str, max_points: int = 500) -> DataFrame:

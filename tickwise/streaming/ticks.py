@@ -70,18 +70,18 @@ def _store(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.option("basePath", path).parquet(path)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
+def first_arrivals(rows: DataFrame, values: tuple[str, ...] = ("price", "market_cap", "volume")) -> DataFrame:
     """Each point as first delivered: its copy with the smallest ``received_at``, then the smallest ``poll_id``.
 
     Where a poll repeats a point, each value is the largest among its copies. Applied to results of its own it gives what it would for all
-    copies at once, so deliveries can be merged in any pieces.
+    copies at once, so deliveries can be merged in any pieces. Only the ``values`` named are read and returned.
     """
     # Spark groups by sorting where it compares structs. One sort then serves both groupings, and no task holds tables of all its points.
     copies = rows.repartition("coin_id", "timestamp").groupBy("coin_id", "timestamp", "received_at", "poll_id").agg(
-        *[F.max(F.struct(c))[c].alias(c) for c in ("price", "market_cap", "volume")]
+        *[F.max(F.struct(c))[c].alias(c) for c in values]
     )
-    first = F.min(F.struct("received_at", "poll_id", "price", "market_cap", "volume")).alias("_first")
-    return copies.groupBy("coin_id", "timestamp").agg(first).select("coin_id", "timestamp", "_first.*").select(*POINT_COLUMNS)
+    first = F.min(F.struct("received_at", "poll_id", *values)).alias("_first")
+    return copies.groupBy("coin_id", "timestamp").agg(first).select("coin_id", "timestamp", "_first.*").select("coin_id", "timestamp", *values, "poll_id", "received_at")
 
 
 def newest(store: DataFrame, *keys: str) -> DataFrame:
