@@ -157,6 +157,14 @@ def test_fingerprint_keys_stay_off_the_driver(spark):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_near_copies_are_dropped_without_a_broadcast(spark):
+    docs = frame(spark, [PROSE.format(i) for i in range(20)])
+    for result in (simhash.near_duplicates(docs), simhash.keep_one(docs)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    assert plan.count("Exchange hashpartitioning(_key") == 2  # each side of the last join once
+
+
 def test_near_copies_leave_one(spark):
     long = " ".join(f"word{i}" for i in range(400))
     docs = frame(spark, [long, long, long + " end", "another text entirely, with words of its own", None, ""])

@@ -153,6 +153,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id"
     names = linked.groupBy("component").agg(F.min("least").alias("component_id"))
     grouped = linked.join(names, "component").select("print", "component_id")
     classes = distinct.join(grouped, "print", "left").select("print", F.coalesce("component_id", "least").alias("component_id"))
+    classes.write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes").hint("merge")  # grows with the documents, so it is never broadcast
     return prints.join(classes, "print").select("doc_id", "text_key", "print", "component_id")
 
 
@@ -161,9 +163,14 @@ def keep_one(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     A row without an id stays only if its component has no id at all. Null and empty texts are near copies of each other.
     Of repeated rows one stays. Columns stay as they are. An empty table gives no rows.
+
+    The ids that stay are shuffled, not broadcast, as they grow with the documents. Repeated rows are
+    told by the keys of that join, so texts are shuffled once.
     """
     row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
     first = near_duplicates(docs, shingle).groupBy("component_id", F.when(F.isnull("component_id"), F.col("print"))).agg(F.min(row).alias("row"))
-    first = first.select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_text"))
-    kept = folded(docs, "doc_id", "text").withColumn("_key", text_key()).join(first, F.expr("_key = _text AND doc_id <=> _id"), "left_semi")
-    return unfolded(kept.dropDuplicates(["doc_id", "_key"]), docs, "doc_id", "text")
+    name = lambda column: {"_id": F.coalesce(column, F.lit(0)), "_unnamed": F.isnull(column)}
+    first = first.select(F.col("row.text_key").alias("_key"), *[v.alias(k) for k, v in name(F.col("row.doc_id")).items()])
+    rows = folded(docs, "doc_id", "text").withColumns({"_key": text_key(), **name(F.col("doc_id").cast("bigint"))})
+    kept = rows.join(first.hint("merge"), first.columns, "left_semi").dropDuplicates(first.columns)
+    return unfolded(kept, docs, "doc_id", "text")
